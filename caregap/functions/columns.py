@@ -91,14 +91,24 @@ def year_boundaries(as_of: _dt.date, birth: Column) -> Column:
     return (F.lit(as_of.year) - F.year(birth)).cast("int")
 
 
+def ratio_half_up(num: Column, den: Column, decimals: int = 1) -> Column:
+    """num / den rounded half up to ``decimals`` places, exactly: floor((2 * 10^k * num + den) / (2 * den)).
+
+    The integer quotient is taken through a double division, which is exact for any count below 10^12.
+    NULL when den is 0 or NULL.
+    """
+    scale = 10 ** decimals
+    num = num.cast("long")
+    den = den.cast("long")
+    q = F.floor((F.lit(2 * scale) * num + den).cast("double") / (F.lit(2) * den).cast("double"))
+    return F.when(den != 0, q.cast("double") / F.lit(float(scale)))
+
+
 def pct(n: Column, d: Column, zero: float | None = None) -> Column:
-    """100 * n / d rounded half up to one decimal, computed exactly; ``zero`` when d is 0."""
-    n = n.cast("long")
-    d = d.cast("long")
-    tenths = F.floor((F.lit(2000) * n + d).cast("decimal(38,0)") / (F.lit(2) * d).cast("decimal(38,0)"))
-    out = F.when(d > 0, (tenths.cast("double") / F.lit(10.0)))
+    """100 * n / d rounded half up to one decimal, computed exactly; ``zero`` (else NULL) when d is 0."""
+    out = ratio_half_up(n.cast("long") * F.lit(100), d, 1)
     if zero is not None:
-        out = out.otherwise(F.lit(float(zero)))
+        out = F.coalesce(out, F.lit(float(zero)))
     return out
 
 
