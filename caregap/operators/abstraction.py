@@ -138,6 +138,9 @@ def abstract_notes(notes: DataFrame, model: Callable[[str], str], condition: str
     The calls are checkpointed (written to the shared checkpoint folder) right away, so any number of
     later actions reuse the stored replies instead of calling the model again.
     """
+    from caregap.session import checkpoint_root
+
+    checkpoint_root(notes.sparkSession)
     prompts = build_prompts(notes.dropDuplicates(["note_id"]), condition, measure_name)
     calls = call_model(prompts, model).checkpoint(eager=True)
     return abstract_replies(prompts, calls).drop("called_at")

@@ -8,6 +8,7 @@ caller sets it when the cluster does not.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,11 +36,18 @@ def build_session(master: str | None = None, app_name: str = "caregap",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is configured."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``, a folder every executor reaches). Only a
+    local-mode session without one gets a fresh folder of its own, since there driver and executors
+    share one machine.
+    """
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir (a folder every executor can reach) before running jobs "
-                           "that write results")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir (a folder every executor can reach) before running "
+                               "jobs that write results")
+        d = tempfile.mkdtemp(prefix="caregap-checkpoints-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
     return d

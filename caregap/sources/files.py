@@ -2,9 +2,8 @@
 
 Readers declare every column as text (no schema inference) and keep values byte for byte; writers
 produce exactly one headered CSV file where a downstream tool expects one. Part files are written in
-parallel by the executors and then joined into the final file with the Hadoop FileSystem API
-(``concat`` where the file system supports it, else a streamed copy), so no task or driver holds the
-whole table in memory.
+parallel by the executors and then appended in order into the final file with the Hadoop FileSystem
+API, a streamed byte copy with a fixed buffer, so no task or driver holds the table in memory.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caregap.functions.columns import NA_TOKENS, na_to_null
+from caregap.functions.columns import na_to_null
 
 CSV_READ_OPTIONS = {
     "header": "true", "multiLine": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
@@ -58,32 +57,31 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 def load_raw_tables(spark: SparkSession, src: str, dest: str,
                     tables: tuple[str, ...] = ("patients", "encounters", "conditions", "medications",
                                                "observations", "procedures", "allergies", "careplans")) -> DataFrame:
-    """Load every present ``<table>.csv`` of ``src`` into ``dest/<table>`` (Parquet, replacing it).
+    """Load every present ``<table>.csv`` of ``src`` as raw all-text tables published under ``dest``.
 
-    A missing file is skipped; a missing folder is an error. Returns one row per loaded table with the
-    row count read back from the written table and the column count.
+    Headers are normalized and NA tokens become NULL. All loaded tables form one new published version
+    (see ``caregap.sources.published``), which replaces the earlier load for readers once complete. A
+    missing file is skipped; a missing folder is an error. Returns one row per loaded table with its row
+    count (read back from the written table) and column count.
     """
-    jvm_fs, jpath = _fs(spark, src)
-    if not jvm_fs.exists(jpath):
+    from caregap.sources.published import publish_tables
+
+    fs, jpath = _fs(spark, src)
+    if not fs.exists(jpath) or not fs.getFileStatus(jpath).isDirectory():
         raise FileNotFoundError(f"no export folder {src}")
     present = {os.path.splitext(st.getPath().getName())[0].lower(): st.getPath().toString()
-               for st in jvm_fs.listStatus(jpath) if st.getPath().getName().lower().endswith(".csv")}
-    counts = []
-    for table in tables:
-        if table not in present:
-            continue
-        df = normalize_headers(read_raw_csv(spark, present[table]))
-        out = os.path.join(dest, table)
-        df.write.mode("overwrite").parquet(out)
-        back = spark.read.parquet(out)
-        counts.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(table).alias("table_name"), "row_count", F.lit(len(back.columns)).alias("column_count")))
-    if not counts:
+               for st in fs.listStatus(jpath) if st.getPath().getName().lower().endswith(".csv")}
+    frames = {t: normalize_headers(read_raw_csv(spark, present[t])) for t in tables if t in present}
+    if not frames:
         return spark.createDataFrame([], "table_name string, row_count bigint, column_count int")
-    out_df = counts[0]
-    for c in counts[1:]:
-        out_df = out_df.unionByName(c)
-    return out_df
+    version = publish_tables(spark, dest, frames)
+    counts = None
+    for table in frames:
+        back = spark.read.parquet(f"{version}/{table}")
+        c = back.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(table).alias("table_name"), "row_count", F.lit(len(back.columns)).alias("column_count"))
+        counts = c if counts is None else counts.unionByName(c)
+    return counts
 
 
 def _fs(spark: SparkSession, path: str):
@@ -96,7 +94,8 @@ def _csv_field(value: str) -> str:
     return '"' + value.replace('"', '""') + '"' if re.search(r'[",\r\n]', value) else value
 
 
-def write_single_csv(df: DataFrame, target: str) -> str:
+def write_single_csv(df: DataFrame, target: str,
+                     timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss'Z'") -> str:
     """Write ``df`` as one headered CSV file at ``target``, keeping the row order of ``df``.
 
     Executors write header-less part files in parallel into a fresh staging folder beside the target;
@@ -106,14 +105,12 @@ def write_single_csv(df: DataFrame, target: str) -> str:
     """
     spark = df.sparkSession
     staging = f"{target}._parts-{uuid.uuid4().hex}"
-    df.write.options(**CSV_WRITE_OPTIONS).csv(staging)
+    df.write.options(**{**CSV_WRITE_OPTIONS, "timestampFormat": timestamp_format}).csv(staging)
     fs, _ = _fs(spark, staging)
     jvm = spark.sparkContext._jvm
     parts = sorted((st.getPath() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging))
                     if st.getPath().getName().startswith("part-")), key=lambda p: p.getName())
     target_path = jvm.org.apache.hadoop.fs.Path(target)
-    if fs.exists(target_path):
-        fs.delete(target_path, False)
     header = ",".join(_csv_field(c) for c in df.columns) + "\n"
     out = fs.create(target_path, True)
     try:
@@ -127,6 +124,7 @@ def write_single_csv(df: DataFrame, target: str) -> str:
                 stream.close()
     finally:
         out.close()
+    # The staging folder was created above by this call, so removing it removes nothing else.
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
     return target
 
@@ -203,7 +201,3 @@ def audit_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
     j = tagged.join(F.broadcast(offsets), ["log_file", "_p"])
     return j.select("log_file", (F.col("_o") + F.col("_mid") - F.col("_first") + 1).cast("long").alias("line_no"),
                     "line")
-
-
-def is_na_token(value: str | None) -> bool:
-    return value is None or value in NA_TOKENS
