@@ -105,13 +105,16 @@ def write_single_csv(df: DataFrame, target: str,
     """
     spark = df.sparkSession
     staging = f"{target}._parts-{uuid.uuid4().hex}"
+    if len(df.columns) == 1 and dict(df.dtypes)[df.columns[0]] == "string":
+        # A lone empty field would be a blank line, which CSV readers skip; write it quoted instead.
+        df = df.select(F.coalesce(F.col(f"`{df.columns[0]}`"), F.lit("")).alias(df.columns[0]))
+    header = ",".join(_csv_field(c) for c in df.columns) + "\n"
     df.write.options(**{**CSV_WRITE_OPTIONS, "timestampFormat": timestamp_format}).csv(staging)
     fs, _ = _fs(spark, staging)
     jvm = spark.sparkContext._jvm
     parts = sorted((st.getPath() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging))
                     if st.getPath().getName().startswith("part-")), key=lambda p: p.getName())
     target_path = jvm.org.apache.hadoop.fs.Path(target)
-    header = ",".join(_csv_field(c) for c in df.columns) + "\n"
     out = fs.create(target_path, True)
     try:
         out.write(bytearray(header.encode("utf-8")))
