@@ -22,37 +22,66 @@ TRIM_CHARS = " \t\r\n"
 
 ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ISO_INSTANT_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-ISO_INSTANT_FRACTION_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
-MONEY_RE = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-PLAIN_NUMBER_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+ISO_INSTANT_FRACTION_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z$"
+MONEY_RE = r"^-?[0-9]+([.][0-9]{1,2})?$"
+PLAIN_NUMBER_RE = r"^[+-]?[0-9]+([.][0-9]+)?$"
 
 
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def quote(name: str) -> str:
+    """A column name (``a`` or ``a.b``) as a quoted SQL reference."""
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
+_NA_SQL = "(" + ", ".join("'" + t + "'" for t in NA_TOKENS) + ")"
+_WS_SQL = "concat(' ', char(9), char(13), char(10))"
+
+
+def trim_sql(x: str) -> str:
+    return f"btrim({x}, {_WS_SQL})"
+
+
+def date_sql(x: str) -> str:
+    t = trim_sql(x)
+    return f"CASE WHEN {t} RLIKE '{ISO_DATE_RE}' THEN try_to_date({t}, 'yyyy-MM-dd') END"
+
+
+def _expr(sql: str) -> Column:
+    """Column from SQL text: one parser call in the JVM instead of one round trip per function."""
+    return F.expr(sql)
+
+
 def na_to_null(c: str | Column) -> Column:
     """NULL when the text is one of the NA tokens, else the text unchanged."""
-    c = col_of(c)
+    if isinstance(c, str):
+        q = quote(c)
+        return _expr(f"CASE WHEN {q} IN {_NA_SQL} THEN NULL ELSE {q} END")
     return F.when(~c.isin(*NA_TOKENS), c)
 
 
 def trim_ws(c: str | Column) -> Column:
     """Remove leading and trailing spaces, tabs, CR and LF."""
-    return F.btrim(col_of(c), F.lit(TRIM_CHARS))
+    if isinstance(c, str):
+        return _expr(trim_sql(quote(c)))
+    return F.btrim(c, F.lit(TRIM_CHARS))
 
 
 def strict_date(c: str | Column) -> Column:
     """Date from trimmed ``YYYY-MM-DD`` text naming a real day, else NULL."""
+    if isinstance(c, str):
+        return _expr(date_sql(quote(c)))
     t = trim_ws(c)
     return F.when(t.rlike(ISO_DATE_RE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
-def lenient_visit_date(c: str | Column) -> Column:
+def lenient_visit_date(c: str) -> Column:
     """Date part of trimmed ``YYYY-MM-DD`` text, optionally followed by ``THH:MM:SSZ``."""
-    t = trim_ws(c)
-    ok = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}Z)?$")
-    return F.when(ok, F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+    t = trim_sql(quote(c))
+    return _expr(f"CASE WHEN {t} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z)?$' "
+                 f"THEN try_to_date(substring({t}, 1, 10), 'yyyy-MM-dd') END")
 
 
 def utc_instant(c: str | Column, allow_fraction: bool = False) -> Column:
@@ -60,23 +89,25 @@ def utc_instant(c: str | Column, allow_fraction: bool = False) -> Column:
 
     The zone is read from the trailing ``Z`` so the result does not depend on the session time zone.
     """
+    rx = ISO_INSTANT_FRACTION_RE if allow_fraction else ISO_INSTANT_RE
+    fmt = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X" if allow_fraction else "yyyy-MM-dd'T'HH:mm:ssX"
+    if isinstance(c, str):
+        t = trim_sql(quote(c))
+        return _expr(f"CASE WHEN {t} RLIKE '{rx}' THEN try_to_timestamp({t}, \"{fmt}\") END")
     t = trim_ws(c)
-    if allow_fraction:
-        ok = t.rlike(ISO_INSTANT_FRACTION_RE)
-        return F.when(ok, F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X")))
-    return F.when(t.rlike(ISO_INSTANT_RE), F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
+    return F.when(t.rlike(rx), F.try_to_timestamp(t, F.lit(fmt)))
 
 
-def money(c: str | Column) -> Column:
+def money(c: str) -> Column:
     """decimal(18,2) from trimmed text of an optional minus, digits and up to two decimals."""
-    t = trim_ws(c)
-    return F.when(t.rlike(MONEY_RE), t.try_cast("decimal(18,2)"))
+    t = trim_sql(quote(c))
+    return _expr(f"CASE WHEN {t} RLIKE '{MONEY_RE}' THEN try_cast({t} AS decimal(18,2)) END")
 
 
-def plain_decimal(c: str | Column, precision: int, scale: int) -> Column:
+def plain_decimal(c: str, precision: int, scale: int) -> Column:
     """Decimal from a trimmed plain number, rounded half up; NULL when unreadable or too large."""
-    t = trim_ws(c)
-    return F.when(t.rlike(PLAIN_NUMBER_RE), t.try_cast(f"decimal({precision},{scale})"))
+    t = trim_sql(quote(c))
+    return _expr(f"CASE WHEN {t} RLIKE '{PLAIN_NUMBER_RE}' THEN try_cast({t} AS decimal({precision},{scale})) END")
 
 
 def days_between(later: Column | _dt.date, earlier: Column) -> Column:

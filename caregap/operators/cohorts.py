@@ -15,29 +15,36 @@ from pyspark.sql import functions as F
 from caregap.operators.specs import MAX_BROADCAST_CODE_ROWS
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_CODE_ROWS) -> DataFrame:
-    """``broadcast(df)`` when the table has at most ``max_rows`` rows, else ``df`` for a shuffle join.
+def is_small(definitions: DataFrame, max_rows: int = MAX_BROADCAST_CODE_ROWS) -> bool:
+    """Whether a definition table (code sets, spec settings) has at most ``max_rows`` rows.
 
-    Used only for definition tables (code sets, spec settings, run parameters): counting them reads the
-    small spec table, never the facts.
+    The check reads only the spec table, never the facts, and is done once per job; the answer decides
+    whether definition tables are broadcast or joined with a shuffle.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return definitions.limit(max_rows + 1).count() <= max_rows
+
+
+def code_side(df: DataFrame, small: bool | None = None) -> DataFrame:
+    """A definition table as a join side: broadcast when known (or checked) to be small."""
+    if small is None:
+        small = is_small(df)
+    return F.broadcast(df) if small else df
 
 
 def kind_codes(code_sets: DataFrame, kind: str) -> DataFrame:
     return code_sets.filter(F.col("kind") == kind).drop("kind")
 
 
-def diagnosed_pairs(conditions: DataFrame, code_sets: DataFrame) -> DataFrame:
+def diagnosed_pairs(conditions: DataFrame, code_sets: DataFrame, small: bool | None = None) -> DataFrame:
     """Distinct (measure_name, patient_id) with an active staged row whose undotted code is listed."""
-    dx = bounded_broadcast(kind_codes(code_sets, "diagnosis").select("measure_name", F.col("code").alias("icd10_code")))
+    dx = code_side(kind_codes(code_sets, "diagnosis").select("measure_name", F.col("code").alias("icd10_code")),
+                   small)
     return (conditions.filter(F.col("is_active")).select("patient_id", "icd10_code")
             .join(dx, "icd10_code").select("measure_name", "patient_id").distinct())
 
 
 def treated_pairs(medications: DataFrame, code_sets: DataFrame, params: DataFrame,
-                  lookback_days: int | None = None) -> DataFrame:
+                  lookback_days: int | None = None, small: bool | None = None) -> DataFrame:
     """Distinct (measure_name, patient_id) with a listed drug started within the lookback.
 
     Stopped drugs and future starts count; rows without a start do not. ``lookback_days`` overrides
@@ -45,7 +52,7 @@ def treated_pairs(medications: DataFrame, code_sets: DataFrame, params: DataFram
     """
     med = kind_codes(code_sets, "medication").select("measure_name", F.col("code").alias("rxnorm_code"))
     lb = params.select("measure_name", F.col("lookback_days").alias("_lookback"))
-    codes = bounded_broadcast(med.join(lb, "measure_name"))
+    codes = code_side(med.join(lb, "measure_name"), small)
     limit = F.lit(lookback_days) if lookback_days is not None else F.col("_lookback")
     return (medications.filter(F.col("days_since_start").isNotNull())
             .select("patient_id", "rxnorm_code", "days_since_start")
@@ -66,21 +73,22 @@ def lab_targets(code_sets: DataFrame, params: DataFrame) -> DataFrame:
 
 
 def _window_readings(observations: DataFrame, targets: DataFrame, as_of: dt.date,
-                     lookback_days: int | None) -> DataFrame:
+                     lookback_days: int | None, small: bool | None = None) -> DataFrame:
     """Readings of a target's LOINC code on or after ``as_of - lookback`` (no upper bound)."""
     limit = F.lit(lookback_days) if lookback_days is not None else F.col("_lookback")
     return (observations.select("patient_id", "loinc_code", "observation_date", "observation_value_numeric")
-            .join(bounded_broadcast(targets), "loinc_code")
+            .join(code_side(targets, small), "loinc_code")
             .filter(F.col("observation_date") >= F.date_sub(F.lit(as_of), limit)))
 
 
-def lab_gap_pairs(observations: DataFrame, diagnosed: DataFrame, code_sets: DataFrame, params: DataFrame,
-                  as_of: dt.date, lookback_days: int | None = None) -> DataFrame:
-    """Diagnosed (measure_name, patient_id) pairs with any failing reading in the lookback window."""
-    readings = _window_readings(observations, lab_targets(code_sets, params), as_of, lookback_days)
+def lab_gap_pairs(observations: DataFrame, diagnosed: DataFrame | None, code_sets: DataFrame, params: DataFrame,
+                  as_of: dt.date, lookback_days: int | None = None, small: bool | None = None) -> DataFrame:
+    """(measure_name, patient_id) pairs with any failing reading in the lookback window, limited to
+    ``diagnosed`` when given (callers that left-join to the cohort anyway pass None)."""
+    readings = _window_readings(observations, lab_targets(code_sets, params), as_of, lookback_days, small)
     fails = (readings.filter(failing(F.col("observation_value_numeric"), F.col("threshold"), F.col("direction")))
              .select("measure_name", "patient_id").distinct())
-    return fails.join(diagnosed, ["measure_name", "patient_id"], "left_semi")
+    return fails if diagnosed is None else fails.join(diagnosed, ["measure_name", "patient_id"], "left_semi")
 
 
 def latest_lab_pairs(observations: DataFrame, diagnosed: DataFrame, code_sets: DataFrame, params: DataFrame,

@@ -48,7 +48,7 @@ def lenient_patients(raw: DataFrame, as_of: dt.date) -> DataFrame:
         F.col("k.state").alias("state"),
         F.col("k.zip").alias("zip"),
         F.col("k.birthdate").alias("birthdate"),
-        year_boundaries(as_of, strict_date(F.col("k.birthdate"))).alias("age"),
+        year_boundaries(as_of, strict_date("k.birthdate")).alias("age"),
     )
 
 

@@ -72,8 +72,8 @@ def gap_registry(cohort: DataFrame, medications: DataFrame, run_ts: dt.datetime,
     """
     seen = cohort.filter(F.col("has_qualifying_encounter"))
     within = F.coalesce(F.col("days_since_start") <= lookback_days, F.lit(False))
-    flags = cohorts.class_flags(medications.join(seen.select("patient_id"), "patient_id", "left_semi"),
-                                HF_CLASSES, within)
+    # Reduced to one row per patient on a listed drug before the join; no second pass over the cohort.
+    flags = cohorts.class_flags(medications, HF_CLASSES, within)
     j = seen.join(flags, "patient_id", "left")
     on_bb = F.coalesce(F.col("on_beta_blocker"), F.lit(False))
     on_ace = F.coalesce(F.col("on_ace_arb"), F.lit(False))
@@ -103,15 +103,18 @@ def config_registry(specs: DataFrame, patients: DataFrame, conditions: DataFrame
     """
     codes = measure_code_sets(specs)
     params = measure_params(specs)
-    dx = cohorts.diagnosed_pairs(conditions, codes)
-    treated = cohorts.treated_pairs(medications, codes, params).withColumn("_treated", F.lit(True))
+    small = cohorts.is_small(codes)
+    dx = cohorts.diagnosed_pairs(conditions, codes, small)
+    treated = cohorts.treated_pairs(medications, codes, params, small=small).withColumn("_treated", F.lit(True))
     reg = dx.join(treated, ["measure_name", "patient_id"], "left")
     if with_labs and observations is not None:
-        lab = cohorts.lab_gap_pairs(observations, dx, codes, params, as_of).withColumn("_lab", F.lit(True))
+        # The left join to the diagnosed pairs already limits lab gaps to the cohort.
+        lab = cohorts.lab_gap_pairs(observations, None, codes, params, as_of, small=small).withColumn(
+            "_lab", F.lit(True))
         reg = reg.join(lab, ["measure_name", "patient_id"], "left")
     else:
         reg = reg.withColumn("_lab", F.lit(None).cast("boolean"))
-    reg = reg.join(cohorts.bounded_broadcast(params.select("measure_name", "condition_name")), "measure_name", "left")
+    reg = reg.join(cohorts.code_side(params.select("measure_name", "condition_name"), small), "measure_name", "left")
     demo = patients.select("patient_id", "gender", "race", "age", "state", "zip")
     reg = reg.join(demo, "patient_id", "left")
     treated_c = F.coalesce(F.col("_treated"), F.lit(False))
@@ -164,7 +167,8 @@ def encounter_gated_registry(specs, patients, conditions, medications, observati
     """
     spec = one_measure(specs, measure_name)
     base = config_registry(spec, patients, conditions, medications, observations, as_of, run_ts)
-    p = cohorts.bounded_broadcast(measure_params(spec).withColumnRenamed("measure_name", "quality_measure"))
+    p = cohorts.code_side(measure_params(spec).withColumnRenamed("measure_name", "quality_measure"),
+                          cohorts.is_small(spec))
     visits = (encounters.select("patient_id", "encounter_date")
               .filter(F.col("encounter_date") <= F.lit(as_of)))
     spec_visits = visits.join(p.select("quality_measure", "lookback_days"), how="inner",
@@ -201,9 +205,10 @@ def active_therapy_registry(specs, patients, conditions, medications, measure_na
     spec = one_measure(specs, measure_name)
     codes = measure_code_sets(spec)
     params = measure_params(spec)
-    dx = cohorts.for_measure(cohorts.diagnosed_pairs(conditions, codes), measure_name)
+    small = cohorts.is_small(codes)
+    dx = cohorts.for_measure(cohorts.diagnosed_pairs(conditions, codes, small), measure_name)
     active = cohorts.for_measure(
-        cohorts.treated_pairs(medications.filter(F.col("is_active")), codes, params), measure_name)
+        cohorts.treated_pairs(medications.filter(F.col("is_active")), codes, params, small=small), measure_name)
     r = dx.join(active.withColumn("_r", F.lit(True)), "patient_id", "left").join(
         patients.select("patient_id", "gender", "race", "birth_date", "age"), "patient_id", "left")
     rec = F.coalesce(F.col("_r"), F.lit(False))

@@ -28,7 +28,7 @@ class Staged:
 
     @property
     def raw(self) -> Tables:
-        return Tables(self.spark, self.folder)
+        return self._get("raw", lambda: Tables(self.spark, self.folder))
 
     def _get(self, key, build):
         if key not in self._cache:

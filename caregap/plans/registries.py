@@ -11,11 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregap.operators import cohorts, enrich, registry, staging
+from caregap.operators import cohorts, registry
 from caregap.operators.specs import (
     HF_MEASURE, measure_code_sets, measure_params, validate_measure_specs,
 )
-from caregap.plans.defaults import AS_OF, RUN_TS, Staged
+from caregap.plans.defaults import RUN_TS, Staged
 
 
 def hf_cohort(s: Staged, run_ts: dt.datetime = RUN_TS) -> DataFrame:

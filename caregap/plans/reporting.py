@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caregap.operators import abstraction, cohorts, quality, reports, summary
 from caregap.operators.registry import one_measure

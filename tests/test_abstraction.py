@@ -5,9 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from caregap.operators import abstraction, reports
+from caregap.sources import files
 from caregap.streaming.notes import abstract_notes_batch
 
 GOOD = {"has_qualifying_diagnosis": True, "qualifying_icd10_codes_found": ["I50.9"],
@@ -76,7 +75,7 @@ def test_batch_abstraction_is_exactly_once(spark, tmp_path):
     again = abstract_notes_batch(_notes(spark), counting_model, log, store, "run-a", "test-model")
     assert calls.value == 3
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)
-    events = abstraction.read_audit(__import__("caregap.sources.files", fromlist=["x"]).audit_log_lines(spark, log))
+    events = abstraction.read_audit(files.audit_log_lines(spark, log))
     assert events.count() == 3
     lengths = {r.note_id: r.note_length_chars for r in first.collect()}
     assert lengths == {1: len("HF I50.9 carvedilol"), 2: 4, 3: 0}
@@ -119,4 +118,3 @@ def test_review_queue_flags(spark):
     assert (rows[2].band, rows[2].quote_not_in_note, rows[2].needs_review) == ("inferred", True, True)
     assert (rows[3].band, rows[3].quote_missing, rows[3].quote_not_in_note) == ("review", True, False)
     assert rows[4].quote_not_in_note is True
-    assert F is not None

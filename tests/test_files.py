@@ -20,6 +20,10 @@ AWKWARD = [
 COLS = ["start", "stop", "patient", "encounter", "code", "description"]
 
 
+def row_key(r):
+    return repr(tuple(r))
+
+
 def _na(v):
     return None if v is None or v in NA_TOKENS else v
 
@@ -56,9 +60,9 @@ def test_read_notes_positions_and_fallback_ids(spark, tmp_path):
 
 
 def _events(spark, sf001):
-    raw = lambda n: spark.read.parquet(os.path.join(sf001, f"{n}.parquet"))
-    replies = raw("model_replies")
-    return abstraction.audit_entries(abstraction.parse_abstractions(replies), replies, raw("clinical_notes"), "r1")
+    replies = spark.read.parquet(os.path.join(sf001, "model_replies.parquet"))
+    notes = spark.read.parquet(os.path.join(sf001, "clinical_notes.parquet"))
+    return abstraction.audit_entries(abstraction.parse_abstractions(replies), replies, notes, "r1")
 
 
 def test_audit_append_order_does_not_matter(spark, sf001, tmp_path):
@@ -71,8 +75,7 @@ def test_audit_append_order_does_not_matter(spark, sf001, tmp_path):
         for part in order:
             files.append_audit(abstraction.audit_event_struct(part), log)
         logs.append(abstraction.read_audit(files.audit_log_lines(spark, log)).drop("log_file", "line_no"))
-    key = lambda r: repr(tuple(r))
-    first, second = (sorted(x.collect(), key=key) for x in logs)
+    first, second = (sorted(x.collect(), key=row_key) for x in logs)
     assert first == second
     assert len(first) == events.count()
     written = {r.audit_id: r for r in events.collect()}
