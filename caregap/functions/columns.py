@@ -143,6 +143,14 @@ def pct(n: Column, d: Column, zero: float | None = None) -> Column:
     return out
 
 
+def decimal_mean_half_up(total: Column, n: Column, decimals: int) -> Column:
+    """total / n rounded half up to ``decimals`` places for an exact decimal ``total`` and a count ``n``:
+    floor((2 * 10^k * total + n) / (2n)) / 10^k, NULL when n is 0."""
+    scale = 10 ** decimals
+    q = F.floor((total * F.lit(2 * scale) + n).cast("double") / (F.lit(2) * n).cast("double"))
+    return F.when(n > 0, q.cast("double") / F.lit(float(scale)))
+
+
 def complement_pct(rate: Column) -> Column:
     """100 minus a one-decimal rate, kept exact in tenths."""
     return ((F.lit(1000) - F.round(rate * 10).cast("long")).cast("double") / F.lit(10.0))

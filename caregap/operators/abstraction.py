@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from caregap.functions.abstraction_json import (
     ABSTRACTION_COLUMNS, abstraction_fields, as_int, as_string, field, is_object, parse_object, unfence,
 )
-from caregap.functions.columns import empty_if_null, pct, trim_ws, utc_instant
+from caregap.functions.columns import decimal_mean_half_up, empty_if_null, pct, trim_ws, utc_instant
 
 API_ERROR_REASON = "API error"
 PARSE_ERROR_REASON = "Parse error — model returned non-JSON"
@@ -256,9 +256,7 @@ def audit_stats_agg(events: DataFrame, *group: str) -> DataFrame:
     return g.select(
         *group, "total_abstractions", "gaps_identified",
         pct(F.col("gaps_identified"), F.col("total_abstractions")).alias("gap_rate_pct"),
-        F.when(F.col("total_abstractions") > 0,
-               F.round(F.col("_conf_sum") / F.col("total_abstractions"), 3).cast("double"))
-        .alias("avg_confidence_score"),
+        decimal_mean_half_up(F.col("_conf_sum"), F.col("total_abstractions"), 3).alias("avg_confidence_score"),
         "low_confidence_flags", "last_abstracted_at")
 
 

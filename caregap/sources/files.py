@@ -19,9 +19,13 @@ from pyspark.sql import types as T
 
 from caregap.functions.columns import na_to_null
 
+# A quoted empty field ("") is an empty string and an unquoted empty field is NULL. The reader marks the
+# former with a control character that text exports do not contain and turns it back into "".
+EMPTY_MARK = "\u0001"
 CSV_READ_OPTIONS = {
     "header": "true", "multiLine": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "FAILFAST",
+    "emptyValue": EMPTY_MARK,
 }
 CSV_WRITE_OPTIONS = {
     "header": "false", "quote": '"', "escape": '"', "encoding": "UTF-8", "nullValue": "",
@@ -46,12 +50,17 @@ def _header_names(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**CSV_READ_OPTIONS).csv(path).limit(0).columns
 
 
+def _text_fields(df: DataFrame) -> DataFrame:
+    """Restore quoted empty fields to the empty string."""
+    return df.select(*[F.regexp_replace(F.col(f"`{n}`"), f"^{EMPTY_MARK}$", "").alias(n) for n in df.columns])
+
+
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headered raw export as all-text columns with NA tokens as NULL and everything else exact."""
     names = _header_names(spark, path)
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
-    return df.select(*[na_to_null(F.col(f"`{n}`")).alias(n) for n in names])
+    df = _text_fields(spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path))
+    return df.select(*[na_to_null(n).alias(n) for n in names])
 
 
 def load_raw_tables(spark: SparkSession, src: str, dest: str,
@@ -137,10 +146,11 @@ def dated_export_name(condition: str, as_of: dt.date) -> str:
 
 
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV read back with every column as text; empty fields stay NULL."""
+    """A headered CSV read back with every column as text: an empty field is NULL, a quoted empty field
+    the empty string."""
     names = _header_names(spark, path)
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return _text_fields(spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path))
 
 
 def with_file_position(df: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregap.functions.columns import pct
+from caregap.functions.columns import decimal_mean_half_up, pct
 from caregap.operators import abstraction
 
 BATCH = "_batch"
@@ -49,7 +49,7 @@ def stats_from_partials(partials: DataFrame) -> DataFrame:
     return g.select(
         "measure_name", F.col("total_abstractions").cast("long"), F.col("gaps_identified").cast("long"),
         pct(F.col("gaps_identified"), F.col("total_abstractions")).alias("gap_rate_pct"),
-        F.round(F.col("_conf") / F.col("total_abstractions"), 3).cast("double").alias("avg_confidence_score"),
+        decimal_mean_half_up(F.col("_conf"), F.col("total_abstractions"), 3).alias("avg_confidence_score"),
         F.col("low_confidence_flags").cast("long"), "last_abstracted_at")
 
 
