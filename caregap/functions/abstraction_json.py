@@ -71,12 +71,10 @@ def as_string_array(v: Column) -> Column:
 
 
 def abstraction_fields(obj: Column) -> list[Column]:
-    """The thirteen abstraction columns read from an abstraction object variant (NULL when no object)."""
-    ok = is_object(obj)
-
-    def g(c: Column) -> Column:
-        return F.when(ok, c)
+    """The thirteen abstraction columns read from an abstraction object variant (NULL when no object).
 
+    ``obj`` must be an object or NULL; a key lookup on NULL is NULL, so no per-field object test is needed.
+    """
     cols = {
         "has_qualifying_diagnosis": as_boolean(field(obj, "has_qualifying_diagnosis")),
         "qualifying_icd10_codes_found": as_string_array(field(obj, "qualifying_icd10_codes_found")),
@@ -89,7 +87,7 @@ def abstraction_fields(obj: Column) -> list[Column]:
         "abstractor_notes": as_string(field(obj, "abstractor_notes")),
     }
     cols.update(lab_columns(as_array(field(obj, "lab_values_found"))))
-    return [g(cols[n]).cast(ABSTRACTION_TYPES[n]).alias(n) for n in ABSTRACTION_COLUMNS]
+    return [cols[n].cast(ABSTRACTION_TYPES[n]).alias(n) for n in ABSTRACTION_COLUMNS]
 
 
 def lab_columns(items: Column) -> dict[str, Column]:

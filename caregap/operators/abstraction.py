@@ -40,13 +40,23 @@ def build_prompts(notes: DataFrame, condition: str = "heart_failure",
     return notes.select("note_id", pid.alias("patient_id"), prompt.alias("prompt"))
 
 
+REPLY_OBJECT = "_reply_object"
+
+
+def with_reply_object(df: DataFrame, reply_col: str = "reply_text") -> DataFrame:
+    """Add the parsed reply object as its own column, so the JSON is parsed once per row rather than once
+    per field (the optimizer keeps a costly expression used many times in its own projection)."""
+    return df.withColumn(REPLY_OBJECT, parse_object(unfence(F.col(reply_col))))
+
+
 def parsed_reply(reply_text: Column, error: Column) -> list[Column]:
     """``parse_status``, the thirteen abstraction columns and ``error`` from a reply and its error.
 
-    A NULL reply is an API failure; a reply that is no JSON object (after unwrapping a code fence) is a
-    parse failure. Both give a fallback record with NULL flags and confidence 0.
+    Expects the ``with_reply_object`` column. A NULL reply is an API failure; a reply that is no JSON
+    object (after unwrapping a code fence) is a parse failure. Both give a fallback record with NULL
+    flags and confidence 0.
     """
-    obj = parse_object(unfence(reply_text))
+    obj = F.col(REPLY_OBJECT)
     status = (F.when(reply_text.isNull(), F.lit("api_error"))
               .when(obj.isNotNull(), F.lit("ok")).otherwise(F.lit("parse_error")))
     fields = abstraction_fields(obj)
@@ -69,8 +79,8 @@ def parsed_reply(reply_text: Column, error: Column) -> list[Column]:
 
 def parse_abstractions(replies: DataFrame) -> DataFrame:
     """One parsed record per model reply, failures included."""
-    return replies.select("reply_id", "note_id", "patient_id", "condition", "measure_name",
-                          *parsed_reply(F.col("reply_text"), F.col("error")))
+    return with_reply_object(replies).select("reply_id", "note_id", "patient_id", "condition", "measure_name",
+                                             *parsed_reply(F.col("reply_text"), F.col("error")))
 
 
 def _register_model(model: Callable) -> None:
@@ -126,7 +136,7 @@ def call_model(prompts: DataFrame, model: Callable[[str], str]) -> DataFrame:
 
 def abstract_replies(prompts: DataFrame, calls: DataFrame) -> DataFrame:
     """Join stored model calls back to their prompts and parse them."""
-    j = prompts.select("note_id", "patient_id").join(calls, "note_id", "inner")
+    j = with_reply_object(prompts.select("note_id", "patient_id").join(calls, "note_id", "inner"))
     return j.select("note_id", "patient_id", "reply_text", *parsed_reply(F.col("reply_text"), F.col("error")),
                     "called_at")
 
@@ -192,14 +202,16 @@ def audit_event_struct(events: DataFrame) -> DataFrame:
 def read_audit(lines: DataFrame) -> DataFrame:
     """Typed events from raw log lines ``(log_file, line_no, line)``; unusable lines are skipped."""
     v = lines.select("log_file", "line_no", parse_object(F.col("line")).alias("v")).filter(F.col("v").isNotNull())
-    res = field(F.col("v"), "abstraction_result")
+    result = field(F.col("v"), "abstraction_result")
+    v = v.withColumn("_result", F.when(is_object(result), result))
+    res = F.col("_result")
     return v.select(
         "log_file", "line_no",
         as_string(field(F.col("v"), "audit_id")).alias("audit_id"),
         as_string(field(F.col("v"), "patient_id")).alias("patient_id"),
         as_string(field(F.col("v"), "condition")).alias("condition"),
         as_string(field(F.col("v"), "measure_name")).alias("measure_name"),
-        *abstraction_fields(F.when(is_object(res), res)),
+        *abstraction_fields(res),
         as_string(field(F.col("v"), "model_used")).alias("model_used"),
         utc_instant(as_string(field(F.col("v"), "abstracted_at")), allow_fraction=True).alias("abstracted_at"),
         as_int(field(F.col("v"), "note_length_chars")).alias("note_length_chars"),

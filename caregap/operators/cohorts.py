@@ -92,12 +92,12 @@ def lab_gap_pairs(observations: DataFrame, diagnosed: DataFrame | None, code_set
 
 
 def latest_lab_pairs(observations: DataFrame, diagnosed: DataFrame, code_sets: DataFrame, params: DataFrame,
-                     as_of: dt.date, lookback_days: int | None = None) -> DataFrame:
+                     as_of: dt.date, lookback_days: int | None = None, small: bool | None = None) -> DataFrame:
     """Last numeric reading per (measure, patient, target code) in the window, worse value on a tie day.
 
     Reduced with ``max`` over (date, badness) so the per-patient choice is a partial aggregate.
     """
-    readings = _window_readings(observations, lab_targets(code_sets, params), as_of, lookback_days).filter(
+    readings = _window_readings(observations, lab_targets(code_sets, params), as_of, lookback_days, small).filter(
         F.col("observation_value_numeric").isNotNull())
     readings = readings.join(diagnosed, ["measure_name", "patient_id"], "left_semi")
     value = F.col("observation_value_numeric")

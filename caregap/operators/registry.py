@@ -95,15 +95,16 @@ CONFIG_COLUMNS = ["patient_id", "gender", "race", "age", "state", "zip", "is_tre
 
 def config_registry(specs: DataFrame, patients: DataFrame, conditions: DataFrame, medications: DataFrame,
                     observations: DataFrame | None, as_of: dt.date, run_ts: dt.datetime,
-                    with_labs: bool = True) -> DataFrame:
+                    with_labs: bool = True, small: bool | None = None) -> DataFrame:
     """Registries of every spec in ``specs`` at once, keyed by (quality_measure, patient_id).
 
     Diagnosed patients (orphans kept) left-joined to treated and lab-gap pairs, then to demographics.
-    Restrict ``specs`` to one measure for a single registry.
+    Restrict ``specs`` to one measure for a single registry. ``small`` says whether the code sets may be
+    broadcast; when not given it is checked here.
     """
     codes = measure_code_sets(specs)
     params = measure_params(specs)
-    small = cohorts.is_small(codes)
+    small = cohorts.is_small(codes) if small is None else small
     dx = cohorts.diagnosed_pairs(conditions, codes, small)
     treated = cohorts.treated_pairs(medications, codes, params, small=small).withColumn("_treated", F.lit(True))
     reg = dx.join(treated, ["measure_name", "patient_id"], "left")
@@ -137,38 +138,39 @@ def one_measure(specs: DataFrame, measure_name: str) -> DataFrame:
 
 def measure_registry(specs, patients, conditions, medications, measure_name: str, as_of: dt.date,
                      run_ts: dt.datetime, observations: DataFrame | None = None,
-                     with_labs: bool = False) -> DataFrame:
+                     with_labs: bool = False, small: bool | None = None) -> DataFrame:
     """One measure's registry ordered by gap first, then patient_id; labs only with ``with_labs``."""
     reg = config_registry(one_measure(specs, measure_name), patients, conditions, medications, observations,
-                          as_of, run_ts, with_labs=with_labs)
+                          as_of, run_ts, with_labs=with_labs, small=small)
     return reg.select(*CONFIG_COLUMNS).orderBy(F.col("has_gap").desc(), F.col("patient_id").asc_nulls_last())
 
 
 def measure_registry_labs(specs, patients, conditions, medications, observations, measure_name: str,
-                          as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
+                          as_of: dt.date, run_ts: dt.datetime, small: bool | None = None) -> DataFrame:
     return measure_registry(specs, patients, conditions, medications, measure_name, as_of, run_ts,
-                            observations=observations, with_labs=True)
+                            observations=observations, with_labs=True, small=small)
 
 
 def all_measures_registry(specs, patients, conditions, medications, observations, as_of: dt.date,
-                          run_ts: dt.datetime) -> DataFrame:
+                          run_ts: dt.datetime, small: bool | None = None) -> DataFrame:
     """Lab-aware registries of every spec stacked in one job (one scan of each fact table)."""
-    reg = config_registry(specs, patients, conditions, medications, observations, as_of, run_ts)
+    reg = config_registry(specs, patients, conditions, medications, observations, as_of, run_ts, small=small)
     return reg.select("quality_measure", "patient_id", "condition", "gender", "race", "age", "state", "zip",
                       "is_treated", "has_gap", "gap_reason", "identified_at")
 
 
 def encounter_gated_registry(specs, patients, conditions, medications, observations, encounters,
-                             measure_name: str, as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
+                             measure_name: str, as_of: dt.date, run_ts: dt.datetime,
+                             small: bool | None = None) -> DataFrame:
     """measure_registry_labs limited, when the spec requires it, to patients with enough recent visits.
 
     Visits count within [as_of - lookback, as_of]; the spec's flag is applied as a column so the decision
     needs no driver round trip.
     """
     spec = one_measure(specs, measure_name)
-    base = config_registry(spec, patients, conditions, medications, observations, as_of, run_ts)
-    p = cohorts.code_side(measure_params(spec).withColumnRenamed("measure_name", "quality_measure"),
-                          cohorts.is_small(spec))
+    small = cohorts.is_small(measure_code_sets(spec)) if small is None else small
+    base = config_registry(spec, patients, conditions, medications, observations, as_of, run_ts, small=small)
+    p = cohorts.code_side(measure_params(spec).withColumnRenamed("measure_name", "quality_measure"), small)
     visits = (encounters.select("patient_id", "encounter_date")
               .filter(F.col("encounter_date") <= F.lit(as_of)))
     spec_visits = visits.join(p.select("quality_measure", "lookback_days"), how="inner",
@@ -200,12 +202,12 @@ def detect_gaps(conditions: DataFrame, med_recency: DataFrame, run_ts: dt.dateti
 
 
 def active_therapy_registry(specs, patients, conditions, medications, measure_name: str,
-                            run_ts: dt.datetime) -> DataFrame:
+                            run_ts: dt.datetime, small: bool | None = None) -> DataFrame:
     """Config registry where a listed drug treats only if started within the lookback and still active."""
     spec = one_measure(specs, measure_name)
     codes = measure_code_sets(spec)
     params = measure_params(spec)
-    small = cohorts.is_small(codes)
+    small = cohorts.is_small(codes) if small is None else small
     dx = cohorts.for_measure(cohorts.diagnosed_pairs(conditions, codes, small), measure_name)
     active = cohorts.for_measure(
         cohorts.treated_pairs(medications.filter(F.col("is_active")), codes, params, small=small), measure_name)

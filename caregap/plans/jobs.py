@@ -138,7 +138,7 @@ def run_measure_gap_analysis(spark: SparkSession, folder: str, out_dir: str | No
     spec = one_measure(s.specs, measure_name)
     condition = spec.select("condition_name").first()["condition_name"]
     reg = registry.measure_registry_labs(s.specs, s.patients, s.conditions, s.medications, s.observations,
-                                         measure_name, as_of, run_ts).checkpoint()
+                                         measure_name, as_of, run_ts, small=s.codes_small).checkpoint()
     out_dir = _out(spark, out_dir, "measure_exports")
     path = files.write_single_csv(reg, os.path.join(out_dir, files.dated_export_name(condition, as_of)))
     return MeasureRun(reg, summary.run_summary(reg, spec), path)

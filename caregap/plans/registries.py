@@ -102,7 +102,7 @@ def _one(s: Staged, measure_name: str):
 def diagnosed_patients(spark: SparkSession, folder: str, measure_name: str = HF_MEASURE) -> DataFrame:
     s = Staged(spark, folder)
     codes, _ = _one(s, measure_name)
-    return cohorts.for_measure(cohorts.diagnosed_pairs(s.conditions, codes), measure_name)
+    return cohorts.for_measure(cohorts.diagnosed_pairs(s.conditions, codes, s.codes_small), measure_name)
 
 
 def treated_patients(spark: SparkSession, folder: str, measure_name: str = HF_MEASURE,
@@ -111,25 +111,27 @@ def treated_patients(spark: SparkSession, folder: str, measure_name: str = HF_ME
     codes, params = _one(s, measure_name)
     if class_name is not None:
         codes = codes.filter((F.col("kind") != "medication") | (F.col("class_name") == class_name))
-    return cohorts.for_measure(cohorts.treated_pairs(s.medications, codes, params, lookback_days), measure_name)
+    return cohorts.for_measure(
+        cohorts.treated_pairs(s.medications, codes, params, lookback_days, s.codes_small), measure_name)
 
 
 def lab_gap_patients(spark: SparkSession, folder: str, measure_name: str = "DM_CONTROL_GAP",
                      lookback_days: int | None = None) -> DataFrame:
     s = Staged(spark, folder)
     codes, params = _one(s, measure_name)
-    dx = cohorts.diagnosed_pairs(s.conditions, codes)
+    dx = cohorts.diagnosed_pairs(s.conditions, codes, s.codes_small)
     return cohorts.for_measure(
-        cohorts.lab_gap_pairs(s.observations, dx, codes, params, s.as_of, lookback_days), measure_name)
+        cohorts.lab_gap_pairs(s.observations, dx, codes, params, s.as_of, lookback_days, s.codes_small), measure_name)
 
 
 def latest_lab_status(spark: SparkSession, folder: str, measure_name: str = "DM_CONTROL_GAP",
                       lookback_days: int | None = None) -> DataFrame:
     s = Staged(spark, folder)
     codes, params = _one(s, measure_name)
-    dx = cohorts.diagnosed_pairs(s.conditions, codes)
+    dx = cohorts.diagnosed_pairs(s.conditions, codes, s.codes_small)
     return cohorts.for_measure(
-        cohorts.latest_lab_pairs(s.observations, dx, codes, params, s.as_of, lookback_days), measure_name)
+        cohorts.latest_lab_pairs(s.observations, dx, codes, params, s.as_of, lookback_days, s.codes_small),
+        measure_name)
 
 
 def recently_seen_patients(spark: SparkSession, folder: str, days: int = 365) -> DataFrame:
@@ -150,25 +152,25 @@ def gap_registry(spark: SparkSession, folder: str) -> DataFrame:
 def measure_registry(spark: SparkSession, folder: str, measure_name: str = HF_MEASURE) -> DataFrame:
     s = Staged(spark, folder)
     return registry.measure_registry(s.specs, s.patients, s.conditions, s.medications, measure_name,
-                                     s.as_of, RUN_TS)
+                                     s.as_of, RUN_TS, small=s.codes_small)
 
 
 def measure_registry_labs(spark: SparkSession, folder: str, measure_name: str = "DM_CONTROL_GAP") -> DataFrame:
     s = Staged(spark, folder)
     return registry.measure_registry_labs(s.specs, s.patients, s.conditions, s.medications, s.observations,
-                                          measure_name, s.as_of, RUN_TS)
+                                          measure_name, s.as_of, RUN_TS, small=s.codes_small)
 
 
 def all_measures_registry(spark: SparkSession, folder: str) -> DataFrame:
     s = Staged(spark, folder)
     return registry.all_measures_registry(s.specs, s.patients, s.conditions, s.medications, s.observations,
-                                          s.as_of, RUN_TS)
+                                          s.as_of, RUN_TS, small=s.codes_small)
 
 
 def encounter_gated_registry(spark: SparkSession, folder: str, measure_name: str = HF_MEASURE) -> DataFrame:
     s = Staged(spark, folder)
     return registry.encounter_gated_registry(s.specs, s.patients, s.conditions, s.medications, s.observations,
-                                             s.encounters, measure_name, s.as_of, RUN_TS)
+                                             s.encounters, measure_name, s.as_of, RUN_TS, small=s.codes_small)
 
 
 def detect_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,7 +181,7 @@ def detect_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def active_therapy_registry(spark: SparkSession, folder: str, measure_name: str = HF_MEASURE) -> DataFrame:
     s = Staged(spark, folder)
     return registry.active_therapy_registry(s.specs, s.patients, s.conditions, s.medications, measure_name,
-                                            RUN_TS)
+                                            RUN_TS, small=s.codes_small)
 
 
 def runner_registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,9 +197,9 @@ def gap_definition_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return registry.gap_definition_comparison({
         "mart_gap": v(hf_gap_registry(s), "has_care_gap"),
         "config_gap": v(registry.measure_registry(s.specs, s.patients, s.conditions, s.medications, HF_MEASURE,
-                                                  s.as_of, RUN_TS), "has_gap"),
+                                                  s.as_of, RUN_TS, small=s.codes_small), "has_gap"),
         "macro_gap": v(registry.detect_gaps(s.conditions, s.medication_recency, RUN_TS), "has_gap"),
         "runner_gap": v(hf_runner_registry(s), "has_care_gap"),
         "active_gap": v(registry.active_therapy_registry(s.specs, s.patients, s.conditions, s.medications,
-                                                         HF_MEASURE, RUN_TS), "has_care_gap"),
+                                                         HF_MEASURE, RUN_TS, small=s.codes_small), "has_care_gap"),
     })

@@ -26,13 +26,14 @@ def measure_summary(spark: SparkSession, folder: str) -> DataFrame:
 def measure_rates(spark: SparkSession, folder: str) -> DataFrame:
     s = Staged(spark, folder)
     allreg = reg_ops.all_measures_registry(s.specs, s.patients, s.conditions, s.medications, s.observations,
-                                           s.as_of, RUN_TS)
+                                           s.as_of, RUN_TS, small=s.codes_small)
     return summary.measure_rates(allreg, s.as_of)
 
 
 def run_summary_for(s: Staged, measure_name: str) -> DataFrame:
     spec = one_measure(s.specs, measure_name)
-    reg = reg_ops.config_registry(spec, s.patients, s.conditions, s.medications, s.observations, s.as_of, RUN_TS)
+    reg = reg_ops.config_registry(spec, s.patients, s.conditions, s.medications, s.observations, s.as_of, RUN_TS,
+                                  small=s.codes_small)
     return summary.run_summary(reg, spec)
 
 
@@ -111,7 +112,7 @@ def spot_check_gaps(spark: SparkSession, folder: str, n: int = 10, seed: int = 4
 
 def approx_cohort_sizes(spark: SparkSession, folder: str) -> DataFrame:
     s = Staged(spark, folder)
-    dx = cohorts.diagnosed_pairs(s.conditions, measure_code_sets(s.specs))
+    dx = cohorts.diagnosed_pairs(s.conditions, measure_code_sets(s.specs), s.codes_small)
     return reports.approx_cohort_sizes(dx, s.patients)
 
 
@@ -177,7 +178,7 @@ def confidence_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def abstraction_agreement(spark: SparkSession, folder: str) -> DataFrame:
     s = Staged(spark, folder)
     rules = reg_ops.all_measures_registry(s.specs, s.patients, s.conditions, s.medications, s.observations,
-                                          s.as_of, RUN_TS)
+                                          s.as_of, RUN_TS, small=s.codes_small)
     return abstraction.abstraction_agreement(read_audit(spark, folder), rules)
 
 
