@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import sys
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,6 +97,26 @@ def _register_model(model: Callable) -> None:
         pass
 
 
+# Notes can be tens of kilobytes; a few hundred per Arrow batch keeps a Python worker's batch small.
+MODEL_BATCH_ROWS = 256
+
+
+@contextmanager
+def arrow_batch_rows(spark, rows: int = MODEL_BATCH_ROWS):
+    """Run the enclosed (eager) actions with at most ``rows`` rows per Arrow batch, then restore the
+    session's setting."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 CALL_SCHEMA = T.StructType([
     T.StructField("note_id", T.LongType()),
     T.StructField("reply_text", T.StringType()),
@@ -142,17 +163,23 @@ def abstract_replies(prompts: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def abstract_notes(notes: DataFrame, model: Callable[[str], str], condition: str = "heart_failure",
-                   measure_name: str = "HF_GDMT_GAP") -> DataFrame:
+                   measure_name: str = "HF_GDMT_GAP", partitions: int | None = None) -> DataFrame:
     """Call the model once per note and return the parsed abstraction of each reply.
 
     The calls are checkpointed (written to the shared checkpoint folder) right away, so any number of
-    later actions reuse the stored replies instead of calling the model again.
+    later actions reuse the stored replies instead of calling the model again. ``partitions`` spreads
+    the calls over that many tasks (model calls wait on the network, so more tasks mean more calls in
+    flight).
     """
     from caregap.session import checkpoint_root
 
-    checkpoint_root(notes.sparkSession)
+    spark = notes.sparkSession
+    checkpoint_root(spark)
     prompts = build_prompts(notes.dropDuplicates(["note_id"]), condition, measure_name)
-    calls = call_model(prompts, model).checkpoint(eager=True)
+    if partitions:
+        prompts = prompts.repartition(partitions, "note_id")
+    with arrow_batch_rows(spark):
+        calls = call_model(prompts, model).checkpoint(eager=True)
     return abstract_replies(prompts, calls).drop("called_at")
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregap.operators.specs import MAX_BROADCAST_CODE_ROWS
+from caregap.operators.specs import MAX_BROADCAST_CODE_ROWS, code_rows_bound
 
 
 def is_small(definitions: DataFrame, max_rows: int = MAX_BROADCAST_CODE_ROWS) -> bool:
@@ -24,6 +24,12 @@ def is_small(definitions: DataFrame, max_rows: int = MAX_BROADCAST_CODE_ROWS) ->
     return definitions.limit(max_rows + 1).count() <= max_rows
 
 
+def specs_small(specs: DataFrame, max_rows: int = MAX_BROADCAST_CODE_ROWS) -> bool:
+    """Whether every code set derived from ``specs`` has at most ``max_rows`` rows, from an upper bound
+    (the summed lengths of the code lists) that one small aggregate over the spec table computes."""
+    return code_rows_bound(specs).first()["n"] <= max_rows
+
+
 def code_side(df: DataFrame, small: bool | None = None) -> DataFrame:
     """A definition table as a join side: broadcast when known (or checked) to be small."""
     if small is None:

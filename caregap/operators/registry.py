@@ -104,7 +104,7 @@ def config_registry(specs: DataFrame, patients: DataFrame, conditions: DataFrame
     """
     codes = measure_code_sets(specs)
     params = measure_params(specs)
-    small = cohorts.is_small(codes) if small is None else small
+    small = cohorts.specs_small(specs) if small is None else small
     dx = cohorts.diagnosed_pairs(conditions, codes, small)
     treated = cohorts.treated_pairs(medications, codes, params, small=small).withColumn("_treated", F.lit(True))
     reg = dx.join(treated, ["measure_name", "patient_id"], "left")
@@ -168,7 +168,7 @@ def encounter_gated_registry(specs, patients, conditions, medications, observati
     needs no driver round trip.
     """
     spec = one_measure(specs, measure_name)
-    small = cohorts.is_small(measure_code_sets(spec)) if small is None else small
+    small = cohorts.specs_small(spec) if small is None else small
     base = config_registry(spec, patients, conditions, medications, observations, as_of, run_ts, small=small)
     p = cohorts.code_side(measure_params(spec).withColumnRenamed("measure_name", "quality_measure"), small)
     visits = (encounters.select("patient_id", "encounter_date")
@@ -207,7 +207,7 @@ def active_therapy_registry(specs, patients, conditions, medications, measure_na
     spec = one_measure(specs, measure_name)
     codes = measure_code_sets(spec)
     params = measure_params(spec)
-    small = cohorts.is_small(codes) if small is None else small
+    small = cohorts.specs_small(spec) if small is None else small
     dx = cohorts.for_measure(cohorts.diagnosed_pairs(conditions, codes, small), measure_name)
     active = cohorts.for_measure(
         cohorts.treated_pairs(medications.filter(F.col("is_active")), codes, params, small=small), measure_name)

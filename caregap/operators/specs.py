@@ -56,6 +56,18 @@ def measure_code_sets(specs: DataFrame) -> DataFrame:
     return dx.unionByName(med).unionByName(lab).dropDuplicates(["measure_name", "kind", "class_name", "code"])
 
 
+def code_rows_bound(specs: DataFrame) -> DataFrame:
+    """One row, ``n``: the number of code-set rows ``measure_code_sets`` can produce at most (the lengths
+    of all code lists added up), computed without the de-duplicating shuffle."""
+    def size0(c):
+        return F.coalesce(F.size(c), F.lit(0))
+
+    per_spec = (size0("icd10_codes") + size0("lab_targets")
+                + F.coalesce(F.aggregate(F.transform("medication_classes", lambda c: size0(c["rxnorm_codes"])),
+                                         F.lit(0), lambda a, b: a + b), F.lit(0)))
+    return specs.select(per_spec.cast("long").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+
+
 def measure_params(specs: DataFrame) -> DataFrame:
     """Scalar settings of each measure, one row per measure."""
     return specs.select(

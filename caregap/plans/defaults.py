@@ -8,7 +8,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from caregap.operators import cohorts, enrich, lenient, staging
-from caregap.operators.specs import measure_code_sets
 from caregap.sources.tables import Tables
 
 AS_OF = dt.date(2026, 7, 1)
@@ -63,7 +62,7 @@ class Staged:
     @property
     def codes_small(self) -> bool:
         """Whether all measures' code sets together are small enough to broadcast (checked once)."""
-        return self._get("codes_small", lambda: cohorts.is_small(measure_code_sets(self.specs)))
+        return self._get("codes_small", lambda: cohorts.specs_small(self.specs))
 
     @property
     def patient_conditions(self) -> DataFrame:

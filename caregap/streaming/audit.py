@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from caregap.functions.columns import decimal_mean_half_up, pct
 from caregap.operators import abstraction
+from caregap.session import checkpoint_root
 
 BATCH = "_batch"
 
@@ -77,6 +78,7 @@ class AuditIngest:
          .partitionBy(BATCH).parquet(self.partials_dir))
 
     def start(self, lines_stream: DataFrame, available_now: bool = True):
+        checkpoint_root(lines_stream.sparkSession)
         w = (lines_stream.writeStream.foreachBatch(self.process_batch)
              .option("checkpointLocation", self.checkpoint_dir))
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")

@@ -59,7 +59,8 @@ def abstract_and_log(notes: DataFrame, model: Callable[[str], str], log_dir: str
     done = stored_calls(spark, calls_dir).filter(F.col("run_id") == run_id).select("note_id")
     pending = prompts.join(done, "note_id", "left_anti")
     calls = abstraction.call_model(pending, model).select(F.lit(run_id).alias("run_id"), "*")
-    calls.write.mode("append").parquet(calls_dir)
+    with abstraction.arrow_batch_rows(spark):
+        calls.write.mode("append").parquet(calls_dir)
 
     run_calls = stored_calls(spark, calls_dir).filter(F.col("run_id") == run_id).drop("run_id")
     mine = run_calls.join(notes.select("note_id"), "note_id", "left_semi")
