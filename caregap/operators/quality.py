@@ -1,7 +1,7 @@
 """Data tests: each returns its violating rows, so an empty result means the rule passes.
 
-``run_checks`` evaluates any number of tests and reports one violation count per test; the counts of
-all not-null rules of a table come from a single aggregate over that table.
+``caregap.plans.jobs.run_quality_checks`` evaluates every test and reports one violation count per
+test; the counts of all not-null rules of a table come from a single aggregate over that table.
 """
 
 from __future__ import annotations

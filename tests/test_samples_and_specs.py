@@ -1,4 +1,4 @@
-"""Queries without an exact oracle: approximate counts within 5%, seeded samples, spec validation."""
+"""Queries without exact reference SQL: approximate counts within 5%, seeded samples, spec validation."""
 
 from __future__ import annotations
 
