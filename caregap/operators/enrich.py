@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregap.functions.columns import days_between
+from caregap.operators.ranking import group_row_number
 
 
 def _known(df: DataFrame, patients: DataFrame) -> DataFrame:
@@ -78,20 +79,15 @@ def recency_flags(days: F.Column):
 
 def medication_recency(medications: DataFrame, patients: DataFrame) -> DataFrame:
     """Every medication row of a known patient with recency flags and a rank per (patient, code)."""
-    meds = _known(medications, patients)
-    order = Window.partitionBy("patient_id", "rxnorm_code").orderBy(
-        F.col("med_start_date").desc_nulls_first(),
-        F.col("med_end_date").desc_nulls_first(),
-        F.col("encounter_id").asc_nulls_first(),
-        F.col("medication_name").asc_nulls_first(),
-        F.col("is_active"), F.col("days_since_start"),
-    )
-    return meds.select(
+    meds = _known(medications, patients).select(
         "patient_id", "encounter_id", "med_start_date", "med_end_date", "rxnorm_code",
-        "medication_name", "is_active", "days_since_start",
-        *recency_flags(F.col("days_since_start")),
-        F.row_number().over(order).alias("med_recency_rank"),
-    )
+        "medication_name", "is_active", "days_since_start", *recency_flags(F.col("days_since_start")))
+    # Numbered without a window, so a patient with a very large share of one drug's rows is still
+    # spread over many tasks.
+    order = [F.col("med_start_date").desc_nulls_first(), F.col("med_end_date").desc_nulls_first(),
+             F.col("encounter_id").asc_nulls_first(), F.col("medication_name").asc_nulls_first(),
+             F.col("is_active").asc_nulls_first(), F.col("days_since_start").asc_nulls_first()]
+    return group_row_number(meds, ["patient_id", "rxnorm_code"], order, "med_recency_rank")
 
 
 def encounter_summary(encounters: DataFrame, patients: DataFrame, as_of: dt.date) -> DataFrame:

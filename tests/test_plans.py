@@ -23,6 +23,11 @@ def test_no_python_and_no_cartesian(spark, sf001, fn):
     assert "CartesianProduct" not in text
 
 
+def test_medication_rank_uses_no_row_number_window(spark, sf001):
+    # The only window left runs over the per-partition counts, one row per partition.
+    assert "row_number" not in plan_text(registries.medication_recency(spark, sf001))
+
+
 def test_medication_scan_reads_only_needed_columns(spark, sf001):
     text = plan_text(registries.gap_registry(spark, sf001))
     scans = [line for line in text.splitlines() if "medications" in line and "ReadSchema" in line]
