@@ -77,11 +77,16 @@ def recency_flags(days: F.Column):
     ]
 
 
-def medication_recency(medications: DataFrame, patients: DataFrame) -> DataFrame:
-    """Every medication row of a known patient with recency flags and a rank per (patient, code)."""
-    meds = _known(medications, patients).select(
+def known_medications(medications: DataFrame, patients: DataFrame) -> DataFrame:
+    """Every medication row of a known patient with its recency flags (no rank)."""
+    return _known(medications, patients).select(
         "patient_id", "encounter_id", "med_start_date", "med_end_date", "rxnorm_code",
         "medication_name", "is_active", "days_since_start", *recency_flags(F.col("days_since_start")))
+
+
+def medication_recency(medications: DataFrame, patients: DataFrame) -> DataFrame:
+    """Every medication row of a known patient with recency flags and a rank per (patient, code)."""
+    meds = known_medications(medications, patients)
     # Numbered without a window, so a patient with a very large share of one drug's rows is still
     # spread over many tasks.
     order = [F.col("med_start_date").desc_nulls_first(), F.col("med_end_date").desc_nulls_first(),

@@ -184,18 +184,21 @@ def encounter_gated_registry(specs, patients, conditions, medications, observati
             .orderBy(F.col("has_gap").desc(), F.col("patient_id").asc_nulls_last()))
 
 
-def detect_gaps(conditions: DataFrame, med_recency: DataFrame, run_ts: dt.datetime,
+def detect_gaps(conditions: DataFrame, known_medications: DataFrame, run_ts: dt.datetime,
                 icd10_codes=HF_ICD10_CODES, rxnorm_codes=HF_SPEC_RXNORM_CODES,
                 lookback_days: int = 365) -> DataFrame:
-    """Minimal gap test: active diagnosis by caller codes; treated by caller drugs of known patients."""
+    """Minimal gap test: active diagnosis by caller codes; treated by caller drugs of known patients.
+
+    ``known_medications`` are staged medications of known patients (``enrich.known_medications``).
+    """
     dx = (conditions.filter(F.col("is_active") & F.col("icd10_code").isin(*icd10_codes))
           .select("patient_id").distinct())
     rx = list(rxnorm_codes)
     if rx:
-        treated = (med_recency.filter(F.col("rxnorm_code").isin(*rx) & (F.col("days_since_start") <= lookback_days))
+        treated = (known_medications.filter(F.col("rxnorm_code").isin(*rx) & (F.col("days_since_start") <= lookback_days))
                    .select("patient_id").distinct().withColumn("_t", F.lit(True)))
     else:
-        treated = med_recency.limit(0).select("patient_id").withColumn("_t", F.lit(True))
+        treated = known_medications.limit(0).select("patient_id").withColumn("_t", F.lit(True))
     t = F.coalesce(F.col("_t"), F.lit(False))
     return dx.join(treated, "patient_id", "left").select(
         "patient_id", t.alias("is_treated"), (~t).alias("has_gap"), F.lit(run_ts).alias("identified_at"))

@@ -72,6 +72,10 @@ class Staged:
     def medication_recency(self) -> DataFrame:
         return enrich.medication_recency(self.medications, self.patients)
 
+    @property
+    def known_medications(self) -> DataFrame:
+        return enrich.known_medications(self.medications, self.patients)
+
     @property
     def encounter_summary(self) -> DataFrame:
         return self._get("encounter_summary",

@@ -175,7 +175,7 @@ def encounter_gated_registry(spark: SparkSession, folder: str, measure_name: str
 
 def detect_gaps(spark: SparkSession, folder: str) -> DataFrame:
     s = Staged(spark, folder)
-    return registry.detect_gaps(s.conditions, s.medication_recency, RUN_TS)
+    return registry.detect_gaps(s.conditions, s.known_medications, RUN_TS)
 
 
 def active_therapy_registry(spark: SparkSession, folder: str, measure_name: str = HF_MEASURE) -> DataFrame:
@@ -198,7 +198,7 @@ def gap_definition_comparison(spark: SparkSession, folder: str) -> DataFrame:
         "mart_gap": v(hf_gap_registry(s), "has_care_gap"),
         "config_gap": v(registry.measure_registry(s.specs, s.patients, s.conditions, s.medications, HF_MEASURE,
                                                   s.as_of, RUN_TS, small=s.codes_small), "has_gap"),
-        "macro_gap": v(registry.detect_gaps(s.conditions, s.medication_recency, RUN_TS), "has_gap"),
+        "macro_gap": v(registry.detect_gaps(s.conditions, s.known_medications, RUN_TS), "has_gap"),
         "runner_gap": v(hf_runner_registry(s), "has_care_gap"),
         "active_gap": v(registry.active_therapy_registry(s.specs, s.patients, s.conditions, s.medications,
                                                          HF_MEASURE, RUN_TS, small=s.codes_small), "has_care_gap"),
