@@ -222,10 +222,12 @@ def active_therapy_registry(specs, patients, conditions, medications, measure_na
                     F.lit(run_ts).alias("gap_identified_at"))
 
 
-def runner_registry(lenient: dict[str, DataFrame], as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
+def runner_registry(lenient: dict[str, DataFrame], as_of: dt.date, run_ts: dt.datetime,
+                    sort: bool = True) -> DataFrame:
     """Dashboard registry over lenient staging: every active heart-failure patient, NULL id included.
 
-    The 365-day visit is a flag, not a filter. Ordered by gap first, then patient_id.
+    The 365-day visit is a flag, not a filter. Ordered by gap first, then patient_id, unless ``sort`` is
+    false (for callers that aggregate it anyway).
     """
     dx = (lenient["lenient_conditions"].filter(F.col("is_active") & F.col("icd10_code").isin(*HF_ICD10_CODES))
           .select("patient_id").distinct())
@@ -237,7 +239,7 @@ def runner_registry(lenient: dict[str, DataFrame], as_of: dt.date, run_ts: dt.da
     r = dx.join(pats, "patient_id", "left").join(flags, "patient_id", "left").join(seen, "patient_id", "left")
     on_bb = F.coalesce(F.col("on_beta_blocker"), F.lit(False))
     on_ace = F.coalesce(F.col("on_ace_arb"), F.lit(False))
-    return r.select(
+    out = r.select(
         "patient_id", "full_name", "gender", "race", "ethnicity", "age", "state", "zip",
         on_bb.alias("on_beta_blocker"), on_ace.alias("on_ace_arb"),
         F.coalesce(F.col("_seen"), F.lit(False)).alias("has_qualifying_encounter"),
@@ -245,7 +247,8 @@ def runner_registry(lenient: dict[str, DataFrame], as_of: dt.date, run_ts: dt.da
         _two_class_reason(on_bb, on_ace, RUNNER_REASONS).alias("gap_reason"),
         F.lit(HF_MEASURE).alias("quality_measure"), F.lit(HF_CONDITION).alias("condition"),
         F.lit(run_ts).alias("gap_identified_at"),
-    ).orderBy(F.col("has_care_gap").desc(), F.col("patient_id").asc_nulls_last())
+    )
+    return out.orderBy(F.col("has_care_gap").desc(), F.col("patient_id").asc_nulls_last()) if sort else out
 
 
 def gap_definition_comparison(verdicts: dict[str, DataFrame]) -> DataFrame:

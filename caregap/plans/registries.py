@@ -196,10 +196,11 @@ def gap_definition_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
     return registry.gap_definition_comparison({
         "mart_gap": v(hf_gap_registry(s), "has_care_gap"),
-        "config_gap": v(registry.measure_registry(s.specs, s.patients, s.conditions, s.medications, HF_MEASURE,
-                                                  s.as_of, RUN_TS, small=s.codes_small), "has_gap"),
+        "config_gap": v(registry.config_registry(registry.one_measure(s.specs, HF_MEASURE), s.patients,
+                                                 s.conditions, s.medications, None, s.as_of, RUN_TS,
+                                                 with_labs=False, small=s.codes_small), "has_gap"),
         "macro_gap": v(registry.detect_gaps(s.conditions, s.known_medications, RUN_TS), "has_gap"),
-        "runner_gap": v(hf_runner_registry(s), "has_care_gap"),
+        "runner_gap": v(registry.runner_registry(s.lenient, s.as_of, RUN_TS, sort=False), "has_care_gap"),
         "active_gap": v(registry.active_therapy_registry(s.specs, s.patients, s.conditions, s.medications,
                                                          HF_MEASURE, RUN_TS, small=s.codes_small), "has_care_gap"),
     })

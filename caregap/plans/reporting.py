@@ -8,7 +8,7 @@ from caregap.operators import abstraction, cohorts, quality, reports, summary
 from caregap.operators.registry import one_measure
 from caregap.operators.specs import HF_MEASURE, HF_SPEC_RXNORM_CODES, measure_code_sets
 from caregap.plans.defaults import RUN_ID, RUN_TS, Staged
-from caregap.plans.registries import hf_gap_registry, hf_runner_registry
+from caregap.plans.registries import hf_gap_registry
 from caregap.operators import registry as reg_ops
 
 
@@ -20,7 +20,7 @@ def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def measure_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.measure_summary(hf_runner_registry(Staged(spark, folder)))
+    return summary.measure_summary(_runner(spark, folder))
 
 
 def measure_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,9 @@ def run_summary(spark: SparkSession, folder: str, measure_name: str = HF_MEASURE
 # ---- dashboard reports over the runner registry -------------------------------------------------
 
 def _runner(spark, folder) -> DataFrame:
-    return hf_runner_registry(Staged(spark, folder))
+    """The dashboard registry without its display sort; these reports aggregate or filter it."""
+    s = Staged(spark, folder)
+    return reg_ops.runner_registry(s.lenient, s.as_of, RUN_TS, sort=False)
 
 
 def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
