@@ -1,4 +1,4 @@
-"""Row numbers within groups that do not gather a group into one task.
+"""Row numbers within groups that do not gather a large group into one task.
 
 A window ``row_number() OVER (PARTITION BY g ORDER BY o)`` sorts each group in a single task, so one group
 holding a large share of the rows becomes one huge task. Here the rows are range-partitioned on
@@ -18,9 +18,33 @@ from pyspark.sql import functions as F
 from caregap.session import checkpoint_root
 
 
+# Largest group a single task sorts for a window; larger groups take the distributed numbering.
+MAX_WINDOW_GROUP_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, keys: list[str]) -> int:
+    """Rows in the largest ``keys`` group: one aggregate with map-side partial counts."""
+    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("m")).first()
+    return row["m"] or 0
+
+
 def group_row_number(df: DataFrame, keys: list[str], order: list[Column], name: str = "row_number",
-                     partitions: int | None = None) -> DataFrame:
-    """``df`` plus ``name``: 1-based position of each row within its ``keys`` group in ``order``."""
+                     partitions: int | None = None, max_window_rows: int | None = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
+    """``df`` plus ``name``: 1-based position of each row within its ``keys`` group in ``order``.
+
+    When the largest group has at most ``max_window_rows`` rows (checked with one partial aggregate), a
+    plain window numbers the rows; otherwise the range-partitioned numbering below spreads every group
+    over many tasks. ``max_window_rows=None`` always takes the distributed path.
+    """
+    if max_window_rows is not None and largest_group(df, keys) <= max_window_rows:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.select("*", F.row_number().over(w).alias(name))
+    return distributed_row_number(df, keys, order, name, partitions)
+
+
+def distributed_row_number(df: DataFrame, keys: list[str], order: list[Column], name: str = "row_number",
+                           partitions: int | None = None) -> DataFrame:
+    """Row numbers within groups computed over range partitions; no group is sorted by one task."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)

@@ -23,9 +23,16 @@ def test_no_python_and_no_cartesian(spark, sf001, fn):
     assert "CartesianProduct" not in text
 
 
-def test_medication_rank_uses_no_row_number_window(spark, sf001):
+def test_large_groups_are_numbered_without_a_group_window(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from caregap.operators.ranking import group_row_number
+
+    meds = registries.Staged(spark, sf001).known_medications
+    ranked = group_row_number(meds, ["patient_id", "rxnorm_code"], [F.col("med_start_date").desc_nulls_first()],
+                              "rank", max_window_rows=None)
     # The only window left runs over the per-partition counts, one row per partition.
-    assert "row_number" not in plan_text(registries.medication_recency(spark, sf001))
+    assert "row_number" not in plan_text(ranked)
 
 
 def test_medication_scan_reads_only_needed_columns(spark, sf001):

@@ -13,7 +13,11 @@ def test_hot_group_numbering_matches_window(spark):
     rows = [("hot" if i % 3 == 0 else f"g{i % 17}", i % 5, (i * 7) % 11, f"r{i}") for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, a int, b int, tag string")
     order = [F.col("a").desc_nulls_first(), F.col("b").asc_nulls_first(), F.col("tag").asc_nulls_first()]
-    got = group_row_number(df, ["g"], order, "rn", partitions=8)
+    got = group_row_number(df, ["g"], order, "rn", partitions=8, max_window_rows=None)
+    windowed = group_row_number(df, ["g"], order, "rn", partitions=8)
+    assert sorted(map(tuple, windowed.collect())) == sorted(map(tuple, got.collect()))
+    small_limit = group_row_number(df, ["g"], order, "rn", partitions=8, max_window_rows=500)
+    assert sorted(map(tuple, small_limit.collect())) == sorted(map(tuple, got.collect()))
     want = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     spread = (df.repartitionByRange(8, F.col("g").asc_nulls_first(), *order)
@@ -23,7 +27,7 @@ def test_hot_group_numbering_matches_window(spark):
 
 def test_null_keys_and_ties(spark):
     df = spark.createDataFrame([(None, 1), (None, 1), (None, 2), ("a", 1)], "g string, v int")
-    got = group_row_number(df, ["g"], [F.col("v").asc_nulls_first()], "rn", partitions=3)
+    got = group_row_number(df, ["g"], [F.col("v").asc_nulls_first()], "rn", partitions=3, max_window_rows=None)
     ranks = sorted((r.g, r.v, r.rn) for r in got.collect() if r.g is None)
     assert [r[2] for r in ranks] in ([1, 2, 3], [2, 1, 3])
     assert sorted(r.rn for r in got.collect() if r.g is None) == [1, 2, 3]
