@@ -17,8 +17,15 @@ from caregap.functions.columns import (
 )
 
 
-def _na(df: DataFrame, *cols: str) -> DataFrame:
-    return df.select(*[na_to_null(c).alias(c) for c in cols])
+def _na(df: DataFrame, *cols: str, required: tuple[str, ...] = ()) -> DataFrame:
+    """NA tokens as NULL in ``cols``; rows with a NULL ``required`` column dropped (the raw test first,
+    so it reaches the Parquet scan)."""
+    for c in required:
+        df = df.filter(F.col(c).isNotNull())
+    out = df.select(*[na_to_null(c).alias(c) for c in cols])
+    for c in required:
+        out = out.filter(F.col(c).isNotNull())
+    return out
 
 
 def _nulls_last(c: str):
@@ -53,7 +60,7 @@ def lenient_patients(raw: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def lenient_conditions(raw: DataFrame, as_of: dt.date) -> DataFrame:
-    c = _na(raw, "start", "stop", "patient", "encounter", "code", "description").filter(F.col("code").isNotNull())
+    c = _na(raw, "start", "stop", "patient", "encounter", "code", "description", required=("code",))
     onset = strict_date("start")
     return c.select(
         F.col("patient").alias("patient_id"),
@@ -68,7 +75,7 @@ def lenient_conditions(raw: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def lenient_medications(raw: DataFrame, as_of: dt.date) -> DataFrame:
-    m = _na(raw, "start", "stop", "patient", "encounter", "code", "description").filter(F.col("code").isNotNull())
+    m = _na(raw, "start", "stop", "patient", "encounter", "code", "description", required=("code",))
     start = strict_date("start")
     return m.select(
         F.col("patient").alias("patient_id"),
@@ -83,7 +90,7 @@ def lenient_medications(raw: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def lenient_encounters(raw: DataFrame) -> DataFrame:
-    e = _na(raw, "id", "patient", "encounterclass", "start", "description").filter(F.col("id").isNotNull())
+    e = _na(raw, "id", "patient", "encounterclass", "start", "description", required=("id",))
     return e.select(
         F.col("id").alias("encounter_id"),
         F.col("patient").alias("patient_id"),
@@ -94,8 +101,7 @@ def lenient_encounters(raw: DataFrame) -> DataFrame:
 
 
 def lenient_observations(raw: DataFrame) -> DataFrame:
-    o = _na(raw, "date", "patient", "encounter", "code", "description", "value", "units").filter(
-        F.col("code").isNotNull())
+    o = _na(raw, "date", "patient", "encounter", "code", "description", "value", "units", required=("code",))
     return o.select(
         F.col("patient").alias("patient_id"),
         F.col("encounter").alias("encounter_id"),

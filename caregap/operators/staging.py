@@ -16,9 +16,18 @@ from caregap.functions.columns import (
 )
 
 
-def _na(df: DataFrame, *cols: str) -> DataFrame:
-    """Replace NA tokens by NULL in the named columns only, keeping the rest of the row as it is."""
-    return df.select(*[na_to_null(c).alias(c) for c in cols])
+def _na(df: DataFrame, *cols: str, required: tuple[str, ...] = ()) -> DataFrame:
+    """Replace NA tokens by NULL in the named columns, dropping rows where a ``required`` one is NULL.
+
+    The raw ``IS NOT NULL`` test on required columns comes first: it implies nothing about NA tokens but
+    is pushed to the Parquet scan, which skips row groups that hold only NULLs there.
+    """
+    for c in required:
+        df = df.filter(F.col(c).isNotNull())
+    out = df.select(*[na_to_null(c).alias(c) for c in cols])
+    for c in required:
+        out = out.filter(F.col(c).isNotNull())
+    return out
 
 
 def stage_patients(raw: DataFrame, as_of: dt.date) -> DataFrame:
@@ -29,7 +38,7 @@ def stage_patients(raw: DataFrame, as_of: dt.date) -> DataFrame:
     registrations is reduced before the shuffle instead of being sorted in one task.
     """
     p = _na(raw, "id", "birthdate", "address", "first", "last", "gender", "race", "ethnicity",
-            "city", "state", "zip").filter(F.col("id").isNotNull())
+            "city", "state", "zip", required=("id",))
     ranked = p.select(
         F.col("id").alias("patient_id"),
         F.struct(
@@ -51,8 +60,7 @@ def stage_patients(raw: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def stage_conditions(raw: DataFrame, as_of: dt.date) -> DataFrame:
-    c = _na(raw, "start", "stop", "patient", "encounter", "code", "description").filter(
-        F.col("patient").isNotNull() & F.col("code").isNotNull())
+    c = _na(raw, "start", "stop", "patient", "encounter", "code", "description", required=("patient", "code"))
     code_raw = F.upper(trim_ws("code"))
     end = strict_date("stop")
     return c.select(
@@ -68,8 +76,7 @@ def stage_conditions(raw: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def stage_medications(raw: DataFrame, as_of: dt.date) -> DataFrame:
-    m = _na(raw, "start", "stop", "patient", "encounter", "code", "description").filter(
-        F.col("patient").isNotNull() & F.col("code").isNotNull())
+    m = _na(raw, "start", "stop", "patient", "encounter", "code", "description", required=("patient", "code"))
     start = strict_date("start")
     end = strict_date("stop")
     return m.select(
@@ -87,7 +94,7 @@ def stage_medications(raw: DataFrame, as_of: dt.date) -> DataFrame:
 def stage_encounters(raw: DataFrame) -> DataFrame:
     e = _na(raw, "id", "start", "stop", "patient", "payer", "encounterclass", "description",
             "base_encounter_cost", "total_claim_cost", "payer_coverage", "reasoncode",
-            "reasondescription").filter(F.col("id").isNotNull() & F.col("patient").isNotNull())
+            "reasondescription", required=("id", "patient"))
     start_ts = utc_instant("start")
     return e.select(
         F.col("id").alias("encounter_id"),
@@ -108,8 +115,8 @@ def stage_encounters(raw: DataFrame) -> DataFrame:
 
 
 def stage_observations(raw: DataFrame) -> DataFrame:
-    o = _na(raw, "date", "patient", "encounter", "code", "description", "value", "units", "type").filter(
-        F.col("patient").isNotNull() & F.col("code").isNotNull())
+    o = _na(raw, "date", "patient", "encounter", "code", "description", "value", "units", "type",
+            required=("patient", "code"))
     return o.select(
         F.col("patient").alias("patient_id"),
         F.col("encounter").alias("encounter_id"),
