@@ -165,19 +165,21 @@ def encounter_gated_registry(specs, patients, conditions, medications, observati
     """measure_registry_labs limited, when the spec requires it, to patients with enough recent visits.
 
     Visits count within [as_of - lookback, as_of]; the spec's flag is applied as a column so the decision
-    needs no driver round trip.
+    needs no driver round trip. Visits are first reduced to counts per (patient, day) and joined on the
+    patient to the registry rows, which carry their spec's settings; every join is an equi-join.
     """
     spec = one_measure(specs, measure_name)
     small = cohorts.specs_small(spec) if small is None else small
     base = config_registry(spec, patients, conditions, medications, observations, as_of, run_ts, small=small)
     p = cohorts.code_side(measure_params(spec).withColumnRenamed("measure_name", "quality_measure"), small)
-    visits = (encounters.select("patient_id", "encounter_date")
-              .filter(F.col("encounter_date") <= F.lit(as_of)))
-    spec_visits = visits.join(p.select("quality_measure", "lookback_days"), how="inner",
-                              on=F.col("encounter_date") >= F.date_sub(F.lit(as_of), F.col("lookback_days")))
-    counts = spec_visits.groupBy("quality_measure", "patient_id").agg(F.count(F.lit(1)).alias("_visits"))
-    gated = (base.join(p.select("quality_measure", "encounter_required", "min_encounters"), "quality_measure", "left")
-             .join(counts, ["quality_measure", "patient_id"], "left"))
+    rows = base.join(p.select("quality_measure", "lookback_days", "encounter_required", "min_encounters"),
+                     "quality_measure", "left")
+    per_day = (encounters.filter(F.col("encounter_date") <= F.lit(as_of))
+               .groupBy("patient_id", "encounter_date").agg(F.count(F.lit(1)).alias("_n")))
+    in_window = (rows.select("quality_measure", "patient_id", "lookback_days").join(per_day, "patient_id")
+                 .filter(F.col("encounter_date") >= F.date_sub(F.lit(as_of), F.col("lookback_days"))))
+    counts = in_window.groupBy("quality_measure", "patient_id").agg(F.sum("_n").alias("_visits"))
+    gated = rows.join(counts, ["quality_measure", "patient_id"], "left")
     keep = (~F.coalesce(F.col("encounter_required"), F.lit(False))
             | (F.coalesce(F.col("_visits"), F.lit(0)) >= F.col("min_encounters")))
     return (gated.filter(keep).select(*CONFIG_COLUMNS)
@@ -195,8 +197,8 @@ def detect_gaps(conditions: DataFrame, known_medications: DataFrame, run_ts: dt.
           .select("patient_id").distinct())
     rx = list(rxnorm_codes)
     if rx:
-        treated = (known_medications.filter(F.col("rxnorm_code").isin(*rx) & (F.col("days_since_start") <= lookback_days))
-                   .select("patient_id").distinct().withColumn("_t", F.lit(True)))
+        listed = F.col("rxnorm_code").isin(*rx) & (F.col("days_since_start") <= lookback_days)
+        treated = known_medications.filter(listed).select("patient_id").distinct().withColumn("_t", F.lit(True))
     else:
         treated = known_medications.limit(0).select("patient_id").withColumn("_t", F.lit(True))
     t = F.coalesce(F.col("_t"), F.lit(False))
