@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from caregap.plans import registries, reporting
+from caregap.plans import jobs, registries, reporting
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -14,13 +14,15 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("fn", [registries.gap_registry, registries.all_measures_registry,
-                                registries.runner_registry, reporting.parse_abstractions, reporting.read_audit,
-                                reporting.quality_summary, reporting.age_histogram, registries.stage_patients])
-def test_no_python_and_no_cartesian(spark, sf001, fn):
+                                registries.runner_registry, registries.encounter_gated_registry,
+                                registries.gap_definition_comparison, reporting.parse_abstractions,
+                                reporting.read_audit, reporting.quality_summary, reporting.age_histogram,
+                                reporting.measure_rates, registries.stage_patients, jobs.gap_trend])
+def test_no_python_and_no_pairing_joins(spark, sf001, fn):
     text = plan_text(fn(spark, sf001))
     for node in PYTHON_NODES:
         assert node not in text, f"{fn.__name__} runs Python: {node}"
-    assert "CartesianProduct" not in text
+    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
 
 
 def test_large_groups_are_numbered_without_a_group_window(spark, sf001):
