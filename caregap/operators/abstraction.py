@@ -125,32 +125,41 @@ CALL_SCHEMA = T.StructType([
 ])
 
 
-def call_model(prompts: DataFrame, model: Callable[[str], str]) -> DataFrame:
+def call_model(prompts: DataFrame, model: Callable[[str], str], concurrency: int = 1) -> DataFrame:
     """``(note_id, reply_text, error, called_at)``: one model call per prompt row.
 
     Runs in ``mapInPandas`` over Arrow batches; an exception from the model becomes a row with a NULL
-    reply and the error text. The caller must materialize the result before reading it twice.
+    reply and the error text. With ``concurrency`` above 1 each task keeps that many calls in flight
+    (model calls mostly wait on the network). The caller must materialize the result before reading it
+    twice.
     """
     _register_model(model)
 
     def calls(batches):
         import datetime as _dt
+        from concurrent.futures import ThreadPoolExecutor
 
         import pandas as pd
 
-        for pdf in batches:
-            replies, errors, stamps = [], [], []
-            for prompt in pdf["prompt"]:
-                try:
-                    reply = model(prompt)
-                    replies.append(None if reply is None else str(reply))
-                    errors.append(None)
-                except Exception as exc:  # the model may raise anything; every failure is logged
-                    replies.append(None)
-                    errors.append(str(exc) or type(exc).__name__)
-                stamps.append(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
-            yield pd.DataFrame({"note_id": pdf["note_id"].astype("int64"), "reply_text": replies,
-                                "error": errors, "called_at": pd.to_datetime(stamps)})
+        def one(prompt):
+            try:
+                reply = model(prompt)
+                result = (None if reply is None else str(reply), None)
+            except Exception as exc:  # the model may raise anything; every failure is logged
+                result = (None, str(exc) or type(exc).__name__)
+            return result + (_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),)
+
+        pool = ThreadPoolExecutor(concurrency) if concurrency > 1 else None
+        try:
+            for pdf in batches:
+                prompts_ = list(pdf["prompt"])
+                results = list(pool.map(one, prompts_)) if pool else [one(p) for p in prompts_]
+                yield pd.DataFrame({"note_id": pdf["note_id"].astype("int64"),
+                                    "reply_text": [r[0] for r in results], "error": [r[1] for r in results],
+                                    "called_at": pd.to_datetime([r[2] for r in results])})
+        finally:
+            if pool:
+                pool.shutdown()
 
     return prompts.select("note_id", "prompt").mapInPandas(calls, CALL_SCHEMA)
 
@@ -163,13 +172,14 @@ def abstract_replies(prompts: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def abstract_notes(notes: DataFrame, model: Callable[[str], str], condition: str = "heart_failure",
-                   measure_name: str = "HF_GDMT_GAP", partitions: int | None = None) -> DataFrame:
+                   measure_name: str = "HF_GDMT_GAP", partitions: int | None = None,
+                   concurrency: int = 1) -> DataFrame:
     """Call the model once per note and return the parsed abstraction of each reply.
 
     The calls are checkpointed (written to the shared checkpoint folder) right away, so any number of
     later actions reuse the stored replies instead of calling the model again. ``partitions`` spreads
-    the calls over that many tasks (model calls wait on the network, so more tasks mean more calls in
-    flight).
+    the calls over that many tasks and ``concurrency`` keeps that many calls in flight per task (model
+    calls wait on the network).
     """
     from caregap.session import checkpoint_root
 
@@ -179,7 +189,7 @@ def abstract_notes(notes: DataFrame, model: Callable[[str], str], condition: str
     if partitions:
         prompts = prompts.repartition(partitions, "note_id")
     with arrow_batch_rows(spark):
-        calls = call_model(prompts, model).checkpoint(eager=True)
+        calls = call_model(prompts, model, concurrency).checkpoint(eager=True)
     return abstract_replies(prompts, calls).drop("called_at")
 
 

@@ -50,7 +50,7 @@ def logged_audit_ids(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def abstract_and_log(notes: DataFrame, model: Callable[[str], str], log_dir: str, calls_dir: str, run_id: str,
                      model_name: str, condition: str = "heart_failure",
-                     measure_name: str = "HF_GDMT_GAP") -> None:
+                     measure_name: str = "HF_GDMT_GAP", concurrency: int = 1) -> None:
     """One idempotent step: call the model for notes without a stored call, log events not yet logged."""
     spark = notes.sparkSession
     checkpoint_root(spark)
@@ -58,7 +58,7 @@ def abstract_and_log(notes: DataFrame, model: Callable[[str], str], log_dir: str
     prompts = abstraction.build_prompts(notes, condition, measure_name)
     done = stored_calls(spark, calls_dir).filter(F.col("run_id") == run_id).select("note_id")
     pending = prompts.join(done, "note_id", "left_anti")
-    calls = abstraction.call_model(pending, model).select(F.lit(run_id).alias("run_id"), "*")
+    calls = abstraction.call_model(pending, model, concurrency).select(F.lit(run_id).alias("run_id"), "*")
     with abstraction.arrow_batch_rows(spark):
         calls.write.mode("append").parquet(calls_dir)
 
@@ -86,19 +86,20 @@ def run_events(notes: DataFrame, log_dir: str, run_id: str) -> DataFrame:
 
 def abstract_notes_batch(notes: DataFrame, model: Callable[[str], str], log_dir: str, calls_dir: str,
                          run_id: str, model_name: str, condition: str = "heart_failure",
-                         measure_name: str = "HF_GDMT_GAP") -> DataFrame:
+                         measure_name: str = "HF_GDMT_GAP", concurrency: int = 1) -> DataFrame:
     """Abstract every note once for ``run_id`` and return the run's events; safe to rerun after a stop."""
-    abstract_and_log(notes, model, log_dir, calls_dir, run_id, model_name, condition, measure_name)
+    abstract_and_log(notes, model, log_dir, calls_dir, run_id, model_name, condition, measure_name, concurrency)
     return run_events(notes, log_dir, run_id)
 
 
 def start_note_stream(notes_stream: DataFrame, model: Callable[[str], str], log_dir: str, calls_dir: str,
                       checkpoint_dir: str, run_id: str, model_name: str, condition: str = "heart_failure",
-                      measure_name: str = "HF_GDMT_GAP", available_now: bool = True):
+                      measure_name: str = "HF_GDMT_GAP", available_now: bool = True, concurrency: int = 1):
     """Start a streaming query that abstracts arriving notes exactly once per note_id across restarts."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        abstract_and_log(batch, model, log_dir, calls_dir, run_id, model_name, condition, measure_name)
+        abstract_and_log(batch, model, log_dir, calls_dir, run_id, model_name, condition, measure_name,
+                         concurrency)
 
     w = notes_stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")

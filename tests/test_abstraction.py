@@ -56,6 +56,8 @@ def _model(prompt: str) -> str:
 
 def test_abstract_notes_failures_become_records(spark):
     rows = {r.note_id: r for r in abstraction.abstract_notes(_notes(spark), _model).collect()}
+    threaded = {r.note_id: r for r in abstraction.abstract_notes(_notes(spark), _model, concurrency=4).collect()}
+    assert threaded == rows
     assert len(rows) == 3
     assert rows[2].parse_status == "api_error" and rows[2].error == "upstream failure"
     assert rows[2].patient_id == "" and rows[2].reply_text is None
