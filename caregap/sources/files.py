@@ -124,7 +124,13 @@ def write_single_csv(df: DataFrame, target: str,
     parts = sorted((st.getPath() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging))
                     if st.getPath().getName().startswith("part-")), key=lambda p: p.getName())
     target_path = jvm.org.apache.hadoop.fs.Path(target)
-    out = fs.create(target_path, True)
+    # No checksum sidecar file beside the export on file systems that write one (a no-op elsewhere);
+    # the shared file-system object gets its default back once the file is created.
+    fs.setWriteChecksum(False)
+    try:
+        out = fs.create(target_path, True)
+    finally:
+        fs.setWriteChecksum(True)
     try:
         out.write(bytearray(header.encode("utf-8")))
         conf = spark.sparkContext._jsc.hadoopConfiguration()
