@@ -96,3 +96,26 @@ def test_audit_lines_keep_nulls_and_positions(spark, sf001, tmp_path):
     for nums in per_file.values():
         assert sorted(nums) == list(range(1, len(nums) + 1))
     assert files.audit_log_lines(spark, str(tmp_path / "missing")).count() == 0
+
+
+def test_load_raw_tables_skips_missing_files_and_rejects_missing_folder(spark, tmp_path):
+    # Made-up exports with upper-case, spaced headers; only two of the tables are present.
+    src = tmp_path / "exports"
+    src.mkdir()
+    patients = spark.createDataFrame([("1", "NA"), ("2", "2000-01-01")], "`ID` string, `BIRTH DATE` string")
+    conditions = spark.createDataFrame([("1", "I50.9", "x")], "`PATIENT` string, `CODE` string, `DESCRIPTION` string")
+    files.write_single_csv(patients, str(src / "PATIENTS.csv"))
+    files.write_single_csv(conditions, str(src / "conditions.csv"))
+    report = {r.table_name: (r.row_count, r.column_count)
+              for r in files.load_raw_tables(spark, str(src), str(tmp_path / "raw")).collect()}
+    assert report == {"patients": (2, 2), "conditions": (1, 3)}
+    from caregap.sources.published import read_published
+
+    loaded = read_published(spark, str(tmp_path / "raw"), "patients")
+    assert loaded.columns == ["id", "birth_date"]
+    assert sorted((r.id, r.birth_date) for r in loaded.collect()) == [("1", None), ("2", "2000-01-01")]
+    try:
+        files.load_raw_tables(spark, str(tmp_path / "no_such_folder"), str(tmp_path / "raw2"))
+        raise AssertionError("a missing folder must fail")
+    except FileNotFoundError:
+        pass
