@@ -206,17 +206,23 @@ def append_audit(events_nested: DataFrame, log_dir: str) -> None:
 def audit_log_lines(spark: SparkSession, log_dir: str) -> DataFrame:
     """Raw lines of a JSON-lines log folder as ``(log_file, line_no, line)``; a missing log is empty.
 
-    ``line_no`` is the line's position within its file.
+    ``line_no`` is the line's position within its file. A large file is read as several splits; each
+    split's rows are contiguous within its task, and the splits of a file are ordered by their byte
+    offset (``_metadata.file_block_start``), so the numbering holds however the splits are packed into
+    tasks. The offsets table has one row per split.
     """
     fs, jpath = _fs(spark, log_dir)
     if not fs.exists(jpath):
         return spark.createDataFrame([], "log_file string, line_no bigint, line string")
-    lines = spark.read.option("lineSep", "\n").text(log_dir).select(F.col("value").alias("line"))
-    tagged = lines.select("line", F.input_file_name().alias("log_file"), F.spark_partition_id().alias("_p"),
-                          F.monotonically_increasing_id().alias("_mid"))
-    starts = tagged.groupBy("log_file", "_p").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    order = Window.partitionBy("log_file").orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = starts.select("log_file", "_p", "_first", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_o"))
-    j = tagged.join(F.broadcast(offsets), ["log_file", "_p"])
+    raw = spark.read.option("lineSep", "\n").text(log_dir)
+    tagged = raw.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("log_file"),
+                        F.col("_metadata.file_block_start").alias("_block"), F.spark_partition_id().alias("_p"),
+                        F.monotonically_increasing_id().alias("_mid"))
+    starts = tagged.groupBy("log_file", "_block", "_p").agg(
+        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    order = Window.partitionBy("log_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = starts.select("log_file", "_block", "_p", "_first",
+                            F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_o"))
+    j = tagged.join(F.broadcast(offsets), ["log_file", "_block", "_p"])
     return j.select("log_file", (F.col("_o") + F.col("_mid") - F.col("_first") + 1).cast("long").alias("line_no"),
                     "line")

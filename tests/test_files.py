@@ -119,3 +119,21 @@ def test_load_raw_tables_skips_missing_files_and_rejects_missing_folder(spark, t
         raise AssertionError("a missing folder must fail")
     except FileNotFoundError:
         pass
+
+
+def test_audit_line_numbers_hold_across_many_splits(spark, tmp_path):
+    # A made-up log of 3,000 numbered lines, read in splits of about 2 KB.
+    log = tmp_path / "log"
+    log.mkdir()
+    with open(log / "part-0.json", "w", encoding="utf-8") as f:
+        for i in range(1, 3001):
+            f.write(f'{{"audit_id": "a{i}", "n": {i}}}\n')
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2048")
+    try:
+        lines = files.audit_log_lines(spark, str(log)).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert len(lines) == 3000
+    assert all(r.line == f'{{"audit_id": "a{r.line_no}", "n": {r.line_no}}}' for r in lines)
