@@ -44,6 +44,13 @@ def _hash(found: pa.Array) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def word_counts(texts: pa.Array, bits: int) -> Counts:
+    """Words of digits, letters and non-ASCII characters in lower case, hashed to ``bits`` bits."""
+    found, before = tx.words(*tx.flat(texts, lower=True), tx.ALNUM)
+    text = np.repeat(np.arange(len(texts)), np.diff(before))
+    return _count(text, (_hash(found) >> np.uint64(64 - bits)).astype(np.int64), len(texts), 1 << bits)
+
+
 def word_features(texts: pa.Array, bits: int) -> Counts:
     """Words of digits, letters and non-ASCII characters in lower case, and their first 4 and 5 bytes, which
     inflected forms share; each hashed to ``bits`` bits."""
@@ -106,6 +113,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, value: int,
     return docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi").select("text").limit(limit)
 
 
+def text_sample(docs: DataFrame, where: Column, limit: int) -> DataFrame:
+    """Texts of at most ``limit`` documents for which ``where`` holds, chosen by a hash of their id."""
+    ids = (docs.filter(where & F.col("doc_id").isNotNull()).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    return docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi").select("text").limit(limit)
+
+
 def collect_texts(sample: DataFrame) -> pa.Array:
     """The texts of a sample of bounded size, in an order that does not depend on the run."""
     texts = sample.toArrow().column("text").combine_chunks().cast(pa.large_string())

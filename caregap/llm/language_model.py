@@ -3,8 +3,10 @@
 A word's probability mixes its discounted relative frequency in the training documents with a subword model: pieces of
 an existing tokenizer vocabulary are drawn one after another until one ends the word, and every way to cut the word
 into pieces counts. A forward recursion in log space adds them all up. The pieces' weights start from their rank in the
-vocabulary and are re-estimated over all distinct training words. All words, and the end of each text, share one
-probability mass, so the scores of all possible texts sum to one.
+vocabulary and are re-estimated over all distinct training words.
+
+Word frequencies are kept by class of text, such as its language; classes are found without labels, and a text's probability
+is summed over them. Words that a text has used before become likelier in it.
 
 Words are runs of non-white-space with A-Z in lower case. Null and empty texts consist of the end alone. Words longer than
 64 bytes are cut there, and each part is scored by the subword model alone.
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from caregap.llm import classes
 from caregap.llm import features as ft
 from caregap.llm import text as tx
 from caregap.llm.tables import Scratch
@@ -32,6 +35,8 @@ from caregap.llm.tables import Scratch
 SLICE_BITS, LONGEST_WORD, LONGEST_PIECE, BLOCK = 12, 64, 12, 20_000
 #: Taken off each word's count and given to the subword model.
 DISCOUNT = 0.75
+#: How many words of a text weigh as much as the model in saying what comes next.
+FRESH = 3000
 _P = np.uint64(0x100000001B3)
 _M = np.uint64(0x9E3779B97F4A7C15)
 _TABLE_BITS = 20
@@ -175,58 +180,103 @@ def estimate(words: DataFrame, start: Lattice, rounds: int) -> Lattice:
     return start
 
 
-def text_scores(docs: DataFrame, tokenizer: str, rounds: int = 2) -> DataFrame:
+@dataclass
+class Totals:
+    """Sizes of the training text: tokens, distinct words and texts, overall and by class."""
+    tokens: int
+    words: int
+    texts: int
+    class_tokens: np.ndarray
+    class_words: np.ndarray
+    class_texts: np.ndarray
+
+
+def _log_words(count: np.ndarray, fallback: np.ndarray, t: Totals) -> np.ndarray:
+    """The natural log-probability of words in each class, from their counts by class (a row each) and their subword
+    log-probability: each count gives up a share to the words of all classes, and these to the subword model."""
+    every = count.sum(axis=0)
+    overall = (np.maximum(every - DISCOUNT, 0) + (DISCOUNT * t.words + 1) * np.exp(fallback)) / (t.tokens + 1)
+    rest = (DISCOUNT * t.class_words + 1)[:, None]
+    with np.errstate(divide="ignore"):
+        return np.log((np.maximum(count - DISCOUNT, 0) + rest * np.maximum(overall, 1e-300)) / (t.class_tokens + 1)[:, None])
+
+
+def _text_log_probability(word: np.ndarray, before: np.ndarray, log_p: np.ndarray, log_end: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """The natural log-probability of texts, given as word numbers: over all classes, each word either drawn anew, with
+    weight ``FRESH``, or repeated from the words before it in its text."""
+    text = np.repeat(np.arange(len(before) - 1), np.diff(before))
+    cell = text * max(log_p.shape[1], 1) + word
+    order = np.argsort(cell, kind="stable")
+    first = np.flatnonzero(np.append(True, np.diff(cell[order]) != 0)) if len(cell) else np.zeros(0, np.int64)
+    earlier = np.empty(len(cell))
+    earlier[order] = np.arange(len(cell)) - np.repeat(first, np.diff(np.append(first, len(cell))))
+    place = np.log(FRESH + np.arange(len(cell)) - before[text])
+    out = np.stack([s + e + np.bincount(text, np.log(FRESH * p[word] + earlier) - place, len(before) - 1)
+                    for s, e, p in zip(np.log(share), log_end, np.exp(log_p))])
+    top = out.max(axis=0)
+    return top + np.log(np.exp(out - top).sum(axis=0))
+
+
+def text_scores(docs: DataFrame, tokenizer: str, rounds: int = 1, n_classes: int = 6, sample: int = 3000) -> DataFrame:
     """One row per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score (both log10).
 
     The words of documents held out (a fifth, by their id) are not learnt from. ``base_score`` is the plain unigram score
-    with half a count added to every word.
+    with half a count added to every word. Only the classes are fitted on a sample, of at most ``sample`` texts.
     """
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "language_model")
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), (~ft.learnable(parts=5, part=1)).alias("held_out"), "text",
+    learnt = ft.learnable(parts=5, part=1)
+    model = spark.sparkContext.broadcast(classes.fit(ft.collect_texts(ft.text_sample(docs, learnt, sample)), n_classes))
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), (~learnt).alias("held_out"), "text",
                        F.shiftright(F.monotonically_increasing_id(), SLICE_BITS).alias("slice"))
+    ns = [f"n{k}" for k in range(n_classes)]
 
     def distinct(batches):
         for batch in batches:
-            found, before = tx.words(*tx.flat(batch.column("text"), lower=True), ~tx.SPACE)
-            number = batch.column("slice").to_numpy()
-            learnt = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), np.diff(before))
-            for s in np.unique(number).tolist():
-                a, b = before[np.searchsorted(number, s, "left")], before[np.searchsorted(number, s, "right")]
-                coded = found.slice(a, b - a).dictionary_encode()
-                n = np.bincount(coded.indices.to_numpy(zero_copy_only=False)[learnt[a:b]], minlength=len(coded.dictionary))
-                yield tx.record(slice=np.full(len(n), s), word=coded.dictionary.cast(pa.binary()), n=n)
-
-    asked = (rows.mapInArrow(distinct, "slice bigint, word binary, n bigint").groupBy("slice", "word").agg(F.sum("n").alias("n")))
-    asked = scratch.keep(asked.withColumn("c", F.sum("n").over(Window.partitionBy("word"))).withColumn(
-        "first", F.col("slice") == F.min("slice").over(Window.partitionBy("word"))).drop("n"))
-    known = asked.filter("first and c > 0")
-    size = known.agg(F.count("*").alias("words"), F.coalesce(F.sum("c"), F.lit(0)).alias("tokens")).first()
-    ends = rows.filter("not held_out").count()
-    total, types = size.tokens + ends, size.words + (ends > 0)
-    model = spark.sparkContext.broadcast(estimate(known, lattice(tokenizer), rounds))
-    floor, scale = 0.5, total + 0.5 * (types + 1)
-    spare = (DISCOUNT * size.words + 1) / (total + 1)
-
-    def word_scores(words: pa.Array, c: np.ndarray) -> np.ndarray:
-        with np.errstate(divide="ignore"):
-            seen = np.log(np.maximum(c - DISCOUNT, 0) / (total + 1))
-        return np.logaddexp(seen, np.log(spare) + model.value.log_probability(words)) / np.log(10)
-
-    def score(answers: pa.Table, texts: pa.Table) -> pa.Table:
-        batch = texts.combine_chunks()
-        text = batch.column("text").combine_chunks() if batch.num_rows else pa.array([], pa.string())
+            slices = batch.column("slice").to_numpy()
+            edges = np.flatnonzero(np.append(True, np.diff(slices) != 0)).tolist()
+            for a, b in zip(edges, [*edges[1:], len(slices)]):
+                texts, held = batch.column("text").slice(a, b - a), batch.column("held_out").slice(a, b - a).to_numpy(zero_copy_only=False)
+                kind = np.where(held, n_classes, model.value.assign(texts))
+                found, before = tx.words(*tx.flat(texts, lower=True), ~tx.SPACE)
+                coded = found.dictionary_encode()
+                cell = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64) * (n_classes + 1) + np.repeat(kind, np.diff(before))
+                count = np.bincount(cell, minlength=len(coded.dictionary) * (n_classes + 1)).reshape(-1, n_classes + 1)
+                # The end of each text is counted as the empty word.
+                ends = np.bincount(kind, minlength=n_classes + 1)
+                word = pa.concat_arrays([coded.dictionary.cast(pa.binary()), pa.array([b""], pa.binary())])
+                yield tx.record(slice=np.full(len(word), slices[a]), word=word,
+                                **{n: np.append(count[:, k], ends[k]) for k, n in enumerate(ns)})
+
+    asked = rows.mapInArrow(distinct, "slice bigint, word binary, " + ", ".join(f"{n} bigint" for n in ns))
+    asked = asked.groupBy("slice", "word").agg(*(F.sum(n).alias(n) for n in ns))
+    whole = Window.partitionBy("word")
+    asked = scratch.keep(asked.select("slice", "word", *(F.sum(n).over(whole).alias(n) for n in ns),
+                                      (F.col("slice") == F.min("slice").over(whole)).alias("first")))
+    known = asked.filter(F.col("first") & (sum(F.col(n) for n in ns) > 0))
+    sums = known.agg(*(F.coalesce(F.sum(x), F.lit(0)) for n in ns for x in (
+        F.col(n), (F.col(n) > 0).cast("int") * (F.col("word") != b"").cast("int"), F.when(F.col("word") == b"", F.col(n)))), F.count("*")).first()
+    by_class = np.array(sums[:-1], np.int64).reshape(n_classes, 3)
+    ends = int(by_class[:, 2].sum())
+    total = Totals(int(by_class[:, 0].sum()), sums[-1] - (ends > 0), ends, *by_class.T)
+    pieces = spark.sparkContext.broadcast(estimate(known.filter(F.col("word") != b""), lattice(tokenizer), rounds))
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        text = texts.column("text").combine_chunks()
         found, before = tx.words(*tx.flat(text, lower=True), ~tx.SPACE)
-        word = answers.column("word").combine_chunks().cast(pa.large_binary()) if answers.num_rows else pa.array([], pa.large_binary())
-        c = answers.column("c").to_numpy()
+        word = answers.column("word").combine_chunks().cast(pa.large_binary())
+        count = np.stack([answers.column(n).to_numpy() for n in ns])
+        every = count.sum(axis=0)
         at = pc.index_in(found, value_set=word).to_numpy(zero_copy_only=False).astype(np.int64)
-        own, base = word_scores(word, c), np.log10((c + floor) / scale)
-        sums = [np.append(0, np.cumsum(x[at])) for x in (own, base, c > 0)]
-        own, base, seen = (s[before[1:]] - s[before[:-1]] for s in sums)
-        return pa.table({
-            "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"), "n_tokens": np.diff(before) + 1,
-            "n_known": seen.astype(np.int64) + int(ends > 0), "train_tokens": np.full(len(before) - 1, total),
-            "base_score": base + np.log10((ends + floor) / scale), "score": own + np.log10(max(ends, 1) / (total + 1))})
-
-    return rows.groupBy("slice").cogroup(asked.select("slice", "word", "c").groupBy("slice")).applyInArrow(
-        lambda left, right: score(right, left),
-        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+        base = np.log10((every + 0.5) / (total.tokens + 0.5 * (total.words + (ends > 0) + 1)))
+        end = int(pc.index(word, pa.scalar(b"", pa.large_binary())).as_py())
+        summed = [np.append(0, np.cumsum(x[at])) for x in (base, every > 0)]
+        base_sum, seen = (s[before[1:]] - s[before[:-1]] for s in summed)
+        log_end = np.log((total.class_texts + 0.5) / (total.class_tokens + 1))
+        share = (total.class_texts + 0.5) / (total.class_texts + 0.5).sum()
+        own = _text_log_probability(at, before, _log_words(count, pieces.value.log_probability(word), total), log_end, share)
+        return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": np.diff(before) + 1,
+                         "n_known": seen.astype(np.int64) + int(ends > 0), "train_tokens": np.full(len(text), total.tokens),
+                         "base_score": base_sum + base[end], "score": own / np.log(10)})
+
+    return rows.groupBy("slice").cogroup(asked.select("slice", "word", *ns).groupBy("slice")).applyInArrow(
+        score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

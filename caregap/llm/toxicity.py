@@ -88,10 +88,8 @@ def fit_pu(positive: pa.Array, unlabelled: pa.Array, prior: float, n_features: i
 def train(docs: DataFrame, labels: DataFrame, positives: int = 4000, unlabelled: int = 8000) -> Model:
     """Fit on at most ``positives`` texts labelled toxic and ``unlabelled`` texts drawn from all learnable ones."""
     known = labels.filter(ft.learnable() & F.col("toxic").isNotNull()).agg(F.avg(F.col("toxic").cast("double"))).first()[0]
-    ids = (docs.filter(ft.learnable() & F.col("doc_id").isNotNull()).select("doc_id")
-           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled))
-    texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi").select("text").limit(unlabelled)
-    return fit_pu(ft.collect_texts(ft.labelled_sample(docs, labels, "toxic", 1, positives)), ft.collect_texts(texts),
+    return fit_pu(ft.collect_texts(ft.labelled_sample(docs, labels, "toxic", 1, positives)),
+                  ft.collect_texts(ft.text_sample(docs, ft.learnable(), unlabelled)),
                   float(np.clip(known or 0.0, 1e-3, 0.999)))
 
 
