@@ -14,8 +14,10 @@ from tokenizers import Tokenizer
 
 from caregap.llm import text as tx
 
-#: Distinct pieces remembered by a Python worker, about 150 bytes each.
-REMEMBERED = 1_500_000
+#: Distinct pieces remembered by a Python worker, about 200 bytes each.
+REMEMBERED = 1_000_000
+#: Stands between pieces that are encoded in one go; its middle character marks the place among the ids.
+_BETWEEN = "\n\x7f\n"
 
 # Kinds of bytes for the cuts: 0 space, 1 letter, 2 digit, 3 sign, 4 apostrophe, 5 part of a non-ASCII character.
 _KIND = np.full(256, 3, np.uint8)
@@ -49,13 +51,28 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
+        self.between = self.tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
+        self.mark = len(self.between) // 2
+        # A normalizer costs more per call than the longer text does.
+        self.joins = self.tokenizer.normalizer is not None
 
     def _learn(self, new: list[bytes]) -> None:
         if len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for piece, e in zip(part, self.tokenizer.encode_batch_fast([p.decode() for p in part], add_special_tokens=False)):
+        plain, rest = [], []
+        for piece in new:
+            text = piece.decode()
+            (plain if self.joins and text.split() == [text.removeprefix(" ")] and "\x7f" not in text else rest).append((piece, text))
+        for i in range(0, len(plain), 5_000):
+            part = plain[i:i + 5_000]
+            joined = _BETWEEN + _BETWEEN.join(t for _, t in part) + _BETWEEN
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            mark = np.flatnonzero(ids == self.between[self.mark]) * 4
+            raw, after, before = ids.tobytes(), (len(self.between) - self.mark) * 4, self.mark * 4
+            self.known.update((piece, raw[a + after:b - before]) for (piece, _), a, b in zip(part, mark[:-1].tolist(), mark[1:].tolist()))
+        for i in range(0, len(rest), 5_000):
+            part = rest[i:i + 5_000]
+            for (piece, _), e in zip(part, self.tokenizer.encode_batch_fast([t for _, t in part], add_special_tokens=False)):
                 self.known[piece] = np.array(e.ids, "<u4").tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
