@@ -104,7 +104,7 @@ def read_token_files(spark, path: str) -> DataFrame:
     """One row per document, decoded from the files: doc_id, start, n_tokens, ids (little-endian unsigned 32-bit)."""
     def decode(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 ids, count = decode_blocks(row).astype("<u4"), np.array(row["tokens"], np.int64)
                 ends = np.append(0, np.cumsum(count))
                 yield pa.RecordBatch.from_pydict({

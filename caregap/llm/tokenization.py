@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 
 from caregap.llm import text as tx
 
-#: Distinct pieces remembered by a Python worker, about 200 bytes each.
-REMEMBERED = 1_000_000
+#: New pieces after which a Python worker forgets those it has not met since the last time, about 200 bytes each.
+GENERATION = 250_000
 #: Stands between pieces that are encoded in one go; its middle character marks the place among the ids.
 _BETWEEN = "\n\x7f\n"
 
@@ -51,14 +51,15 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.between = self.tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
         self.mark = len(self.between) // 2
         # A normalizer costs more per call than the longer text does.
         self.joins = self.tokenizer.normalizer is not None
+        # Lower-casing first leaves fewer distinct pieces where the tokenizer would do it anyway.
+        self.lower = self.joins and self.tokenizer.normalizer.normalize_str("AZ") == "az"
 
     def _learn(self, new: list[bytes]) -> None:
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
         plain, rest = [], []
         for piece in new:
             text = piece.decode()
@@ -78,12 +79,14 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, text after text, and the number of ids before each text."""
         data, at = tx.flat(texts)
-        found, before = pieces(data, at)
+        found, before = pieces(tx.LOWER[data] if self.lower else data, at)
         coded = found.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        self._learn([p for p in distinct if p not in self.known])
-        if len(self.known) < len(distinct):
-            self._learn([p for p in distinct if p not in self.known])
+        if len(self.known) > GENERATION:
+            self.known, self.older = {}, self.known
+        missing = [p for p in distinct if p not in self.known]
+        self.known.update((p, self.older[p]) for p in missing if p in self.older)
+        self._learn([p for p in missing if p not in self.older])
         packed = [self.known[p] for p in distinct]
         size = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         ids = np.frombuffer(b"".join(packed), "<u4")
