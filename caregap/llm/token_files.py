@@ -73,7 +73,7 @@ def decode_blocks(segment: dict, first: int = 0, last: int | None = None) -> np.
     return (out + base[:, None]).ravel()[first - a * BLOCK:last - a * BLOCK]
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int, shard_rows: int = 20_000) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int, shard_rows: int = 10_000) -> None:
     """Encode every text, add ``end`` to each, and write the token table to ``path`` in ascending order of doc_id.
 
     Null texts count as empty. Rows that repeat a doc_id are all kept, ordered by their text's hash; documents
@@ -86,7 +86,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int, shar
         from pyspark import TaskContext
 
         before, shard = 0, TaskContext.get().partitionId()
-        for batch in tx.slices(batches):
+        for batch in tx.slices(batches, limit=1 << 20):
             ids, at = encoder(tokenizer).encode_with_end(batch.column("text"), end)
             yield tx.record(shard=pa.array([shard], pa.int32()), start=[before], doc_id=tx.one_list(batch.column("doc_id")),
                             tokens=tx.one_list(np.diff(at)), **{k: [v] for k, v in encode_blocks(ids).items()})

@@ -16,6 +16,8 @@ from caregap.llm import text as tx
 
 #: New pieces after which a Python worker forgets those it has not met since the last time, about 200 bytes each.
 GENERATION = 250_000
+#: Bytes of text cut into pieces at once; small enough for a processor's cache.
+AT_ONCE = 1 << 20
 #: Stands between pieces that are encoded in one go; its middle character marks the place among the ids.
 _BETWEEN = "\n\x7f\n"
 
@@ -78,6 +80,16 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, text after text, and the number of ids before each text."""
+        size = tx.flat(texts)[1]
+        edges = np.unique(np.searchsorted(size, np.arange(0, size[-1] + AT_ONCE, AT_ONCE), "right") - 1)
+        edges = np.unique(np.append(edges, [0, len(texts)]))
+        parts = [self._encode(texts.slice(a, b - a)) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
+        if not parts:
+            return np.zeros(0, "<u4"), np.zeros(1, np.int64)
+        count = np.concatenate([np.diff(at) for _, at in parts])
+        return np.concatenate([ids for ids, _ in parts]), np.append(0, np.cumsum(count))
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, at = tx.flat(texts)
         found, before = pieces(tx.LOWER[data] if self.lower else data, at)
         coded = found.dictionary_encode()
