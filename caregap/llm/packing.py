@@ -22,6 +22,8 @@ from caregap.llm.tokenization import encoder
 
 #: BM25 saturation and length weight, and how many of a seed's strongest terms are looked up.
 K1, B, QUERY_TERMS = 1.2, 0.75, 24
+#: Text of one shard of the index.
+SHARD_BYTES = 3 << 20
 
 _BLOCKS = ("n bigint, base binary, width binary, block_start binary, packed binary, exception_start binary, "
            "exception_at binary, exception binary")
@@ -87,7 +89,7 @@ def fill_windows(index: Index, length: np.ndarray, size: int) -> list[list[tuple
 
 def _tokenize(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     def run(batches):
-        for batch in tx.slices(batches):
+        for batch in tx.slices(batches, limit=SHARD_BYTES):
             ids, at = encoder(tokenizer).encode_with_end(batch.column("text"), end)
             cell = np.unique(np.repeat(np.arange(batch.num_rows), np.diff(at)) << 32 | ids)
             term, n = np.unique(cell & 0xFFFFFFFF, return_counts=True)

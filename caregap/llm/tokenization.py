@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from caregap.llm import text as tx
 
 #: New pieces after which a Python worker forgets those it has not met since the last time, about 200 bytes each.
-GENERATION = 600_000
+GENERATION = 400_000
 #: Bytes of text cut into pieces at once; small enough for a processor's cache.
 AT_ONCE = 1 << 20
 #: Stands between pieces that are encoded in one go; its middle character marks the place among the ids.
