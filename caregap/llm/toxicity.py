@@ -85,7 +85,7 @@ def fit_pu(positive: pa.Array, unlabelled: pa.Array, prior: float, n_features: i
     return Model(weight, b)
 
 
-def train(docs: DataFrame, labels: DataFrame, positives: int = 4000, unlabelled: int = 8000) -> Model:
+def train(docs: DataFrame, labels: DataFrame, positives: int = 2000, unlabelled: int = 4000) -> Model:
     """Fit on at most ``positives`` texts labelled toxic and ``unlabelled`` texts drawn from all learnable ones."""
     known = labels.filter(ft.learnable() & F.col("toxic").isNotNull()).agg(F.avg(F.col("toxic").cast("double"))).first()[0]
     return fit_pu(ft.collect_texts(ft.labelled_sample(docs, labels, "toxic", 1, positives)),
