@@ -101,9 +101,14 @@ def lab_columns(items: Column) -> dict[str, Column]:
 
 
 def parse_object(text: Column) -> Column:
-    """Variant of trimmed text when it is a JSON object, else NULL."""
-    v = F.try_parse_json(trim_ws(text))
-    return F.when(is_object(v), v)
+    """Variant of trimmed text when it is one JSON object and nothing else, else NULL.
+
+    The parser ignores what follows the first value, so the text is read as the first element of a list whose second
+    element must be the mark put there.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), trim_ws(text), F.lit(',"end of text"]')))
+    v = F.try_variant_get(both, "$[0]", "variant")
+    return F.when(is_object(v) & F.try_variant_get(both, "$[1]", "string").eqNullSafe("end of text"), v)
 
 
 def unfence(text: Column) -> Column:

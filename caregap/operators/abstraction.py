@@ -289,6 +289,11 @@ def flatten_audit(events: DataFrame) -> DataFrame:
     )
 
 
+def summable_confidence(conf: Column) -> Column:
+    """Confidence as an exact decimal for sums; NULL, NaN and values of 10^15 and more, which no model means, count as 0."""
+    return F.when(F.abs(conf) < 1e15, conf).otherwise(0.0).cast("decimal(38,12)")
+
+
 def audit_stats_agg(events: DataFrame, *group: str) -> DataFrame:
     """Audit headline statistics, overall or per ``group`` columns.
 
@@ -298,7 +303,7 @@ def audit_stats_agg(events: DataFrame, *group: str) -> DataFrame:
     conf = F.col("confidence_score")
     agg = [F.count(F.lit(1)).alias("total_abstractions"),
            F.count_if(F.col("has_care_gap")).alias("gaps_identified"),
-           F.sum(F.coalesce(conf, F.lit(0.0)).cast("decimal(38,12)")).alias("_conf_sum"),
+           F.sum(summable_confidence(conf)).alias("_conf_sum"),
            F.count_if(conf.isNotNull() & (conf < 0.6)).alias("low_confidence_flags"),
            F.max("abstracted_at").alias("last_abstracted_at")]
     g = events.groupBy(*group).agg(*agg) if group else events.agg(*agg)

@@ -233,10 +233,16 @@ def spot_check_gaps(registry: DataFrame, medications: DataFrame, target_codes: t
         F.coalesce(F.col("target_medications"), F.lit(0)).cast("long").alias("target_medications"))
 
 
-def gap_trend(snapshots: DataFrame) -> DataFrame:
-    """Gap rate per month of ``as_of_date``; the latest snapshot of a month stands for it."""
+def gap_trend(snapshots: DataFrame, dates=()) -> DataFrame:
+    """Gap rate per month of ``as_of_date``; the latest snapshot of a month stands for it.
+
+    ``dates`` names the snapshots taken, so that one without any patient still gives its month a row.
+    """
     per_date = snapshots.groupBy("as_of_date").agg(
         F.count(F.lit(1)).alias("patients"), F.count_if(F.col("has_care_gap")).alias("gaps"))
+    if dates:
+        taken = snapshots.sparkSession.createDataFrame([(d,) for d in dates], "as_of_date date")
+        per_date = taken.join(per_date, "as_of_date", "left").na.fill(0, ["patients", "gaps"])
     month = F.trunc("as_of_date", "month")
     latest = per_date.groupBy(month.alias("month")).agg(
         F.max(F.struct("as_of_date", "patients", "gaps")).alias("k"))

@@ -242,7 +242,7 @@ def snapshot_gap_registry(spark: SparkSession, folder: str, history_dir: str | N
 
 
 def gap_trend(spark: SparkSession, folder: str, dates=SNAPSHOT_DATES, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    return reports.gap_trend(snapshot_history(Staged(spark, folder), dates, run_ts))
+    return reports.gap_trend(snapshot_history(Staged(spark, folder), dates, run_ts), dates)
 
 
 def append_audit_batches(spark: SparkSession, folder: str, log_dir: str | None = None,

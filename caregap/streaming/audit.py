@@ -27,7 +27,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
@@ -37,7 +37,7 @@ def partial_stats(events: DataFrame) -> DataFrame:
     return events.groupBy("measure_name").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("has_care_gap")).alias("gaps"),
-        F.sum(F.coalesce(conf, F.lit(0.0)).cast("decimal(38,12)")).alias("conf_sum"),
+        F.sum(abstraction.summable_confidence(conf)).alias("conf_sum"),
         F.count_if(conf.isNotNull() & (conf < 0.6)).alias("low"),
         F.max("abstracted_at").alias("last_at"))
 
