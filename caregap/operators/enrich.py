@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregap.functions.columns import days_between
-from caregap.operators.ranking import group_row_number
+from caregap.operators.ranking import number_by_day
 
 
 def _known(df: DataFrame, patients: DataFrame) -> DataFrame:
@@ -87,12 +87,10 @@ def known_medications(medications: DataFrame, patients: DataFrame) -> DataFrame:
 def medication_recency(medications: DataFrame, patients: DataFrame) -> DataFrame:
     """Every medication row of a known patient with recency flags and a rank per (patient, code)."""
     meds = known_medications(medications, patients)
-    # Numbered without a window, so a patient with a very large share of one drug's rows is still
-    # spread over many tasks.
-    order = [F.col("med_start_date").desc_nulls_first(), F.col("med_end_date").desc_nulls_first(),
-             F.col("encounter_id").asc_nulls_first(), F.col("medication_name").asc_nulls_first(),
-             F.col("is_active").asc_nulls_first(), F.col("days_since_start").asc_nulls_first()]
-    return group_row_number(meds, ["patient_id", "rxnorm_code"], order, "med_recency_rank")
+    order = [F.col("med_end_date").desc_nulls_first(), F.col("encounter_id").asc_nulls_first(),
+             F.col("medication_name").asc_nulls_first(), F.col("is_active").asc_nulls_first(),
+             F.col("days_since_start").asc_nulls_first()]
+    return number_by_day(meds, ["patient_id", "rxnorm_code"], "med_start_date", order, "med_recency_rank")
 
 
 def encounter_summary(encounters: DataFrame, patients: DataFrame, as_of: dt.date) -> DataFrame:

@@ -1,13 +1,9 @@
-"""Row numbers within groups that do not gather a large group into one task.
+"""Row numbers within groups that may hold a large share of all rows.
 
-A window ``row_number() OVER (PARTITION BY g ORDER BY o)`` sorts each group in a single task, so one group
-holding a large share of the rows becomes one huge task. Here the rows are range-partitioned on
-(g, o) instead: the range boundaries are sampled over the full sort key, so a large group is split over
-many tasks. Each row gets its global position in that order from its partition's offset (a table with
-one row per partition); its number within the group is its position minus the group's first position,
-which a ``min`` per group finds with map-side partial aggregation. Rows that tie on every sort column
-get consecutive numbers in either order. The numbered rows are checkpointed once (one extra write of
-the input) so that every step reads the same numbering, also after a lost executor.
+A plain ``row_number() OVER (PARTITION BY g ORDER BY day, ...)`` sorts each group in a single task. Here a group is
+numbered in two levels: rows are counted per group and day, those small counts are added up over the days, and only the
+rows of one day are put in order together. Equal rows are counted as one row with copies first and written out again at
+the end, so a row repeated very often costs no more to sort than a single one.
 """
 
 from __future__ import annotations
@@ -15,52 +11,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caregap.session import checkpoint_root
-
-
-# Largest group a single task sorts for a window; larger groups take the distributed numbering.
-MAX_WINDOW_GROUP_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, keys: list[str]) -> int:
-    """Rows in the largest ``keys`` group: one aggregate with map-side partial counts."""
-    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("m")).first()
-    return row["m"] or 0
-
-
-def group_row_number(df: DataFrame, keys: list[str], order: list[Column], name: str = "row_number",
-                     partitions: int | None = None, max_window_rows: int | None = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
-    """``df`` plus ``name``: 1-based position of each row within its ``keys`` group in ``order``.
-
-    When the largest group has at most ``max_window_rows`` rows (checked with one partial aggregate), a
-    plain window numbers the rows; otherwise the range-partitioned numbering below spreads every group
-    over many tasks. ``max_window_rows=None`` always takes the distributed path.
-    """
-    if max_window_rows is not None and largest_group(df, keys) <= max_window_rows:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.select("*", F.row_number().over(w).alias(name))
-    return distributed_row_number(df, keys, order, name, partitions)
-
-
-def distributed_row_number(df: DataFrame, keys: list[str], order: list[Column], name: str = "row_number",
-                           partitions: int | None = None) -> DataFrame:
-    """Row numbers within groups computed over range partitions; no group is sorted by one task."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-    # Partition ids and row ids must be the same in every branch below, so they are written once to the
-    # shared checkpoint folder; otherwise each branch could re-run the shuffle with its own coalescing.
-    checkpoint_root(spark)
-    tagged = ranged.select("*", F.spark_partition_id().alias("_part"),
-                           F.monotonically_increasing_id().alias("_mid")).checkpoint()
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first_mid"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", "_first_mid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    # One row per partition, so broadcasting it is bounded by the partition count.
-    positioned = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        "_pos", F.col("_offset") + F.col("_mid") - F.col("_first_mid"))
-    firsts = (positioned.groupBy(*keys).agg(F.min("_pos").alias("_group_first"))
-              .withColumnsRenamed({k: f"_g_{k}" for k in keys}))
-    joined = positioned.join(firsts, [positioned[k].eqNullSafe(F.col(f"_g_{k}")) for k in keys])
-    return joined.select(*df.columns, (F.col("_pos") - F.col("_group_first") + 1).cast("int").alias(name))
+#: Copies of one row that are written out from one array, which bounds the memory it takes.
+COPIES_AT_ONCE = 10_000
+
+
+def number_by_day(df: DataFrame, keys: list[str], day: str, order: list[Column], name: str = "row_number") -> DataFrame:
+    """``df`` plus ``name``: each row's 1-based place in its ``keys`` group, latest ``day`` first (NULL before all),
+    then by ``order``, which should name every other column that can differ. Equal rows take consecutive numbers."""
+    group = [*keys, day]
+    before = (Window.unboundedPreceding, -1)
+    earlier_days = Window.partitionBy(*keys).orderBy(F.col(day).desc_nulls_first()).rowsBetween(*before)
+    days = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_on_day")).select(
+        *[F.col(c).alias(f"_of_{c}") for c in group],
+        F.coalesce(F.sum("_on_day").over(earlier_days), F.lit(0)).alias("_before_day"))
+
+    same_day = Window.partitionBy(*group).orderBy(*order).rowsBetween(*before)
+    placed = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+              .withColumn("_before_row", F.coalesce(F.sum("_copies").over(same_day), F.lit(0)))
+              .join(days, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group]))
+
+    first = F.col("_before_day") + F.col("_before_row") + 1
+    step = F.lit(COPIES_AT_ONCE).cast("long")
+    runs = placed.select(*df.columns, (first + F.col("_copies") - 1).alias("_last"),
+                         F.explode(F.sequence(first, first + F.col("_copies") - 1, step)).alias("_from"))
+    numbers = F.sequence("_from", F.least(F.col("_from") + step - 1, "_last"))
+    return runs.select(*df.columns, F.explode(F.transform(numbers, lambda n: n.cast("int"))).alias(name))

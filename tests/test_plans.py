@@ -25,16 +25,13 @@ def test_no_python_and_no_pairing_joins(spark, sf001, fn):
     assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
 
 
-def test_large_groups_are_numbered_without_a_group_window(spark, sf001):
-    from pyspark.sql import functions as F
-
-    from caregap.operators.ranking import group_row_number
-
-    meds = registries.Staged(spark, sf001).known_medications
-    ranked = group_row_number(meds, ["patient_id", "rxnorm_code"], [F.col("med_start_date").desc_nulls_first()],
-                              "rank", max_window_rows=None)
-    # The only window left runs over the per-partition counts, one row per partition.
-    assert "row_number" not in plan_text(ranked)
+def test_medication_ranks_sort_single_days_only(spark, sf001):
+    text = plan_text(registries.medication_recency(spark, sf001))
+    windows = [line for line in text.splitlines() if "windowspecdefinition" in line]
+    assert windows and "row_number" not in text
+    # Rows are put in order within one day; across days only the count of each day is added up.
+    for line in windows:
+        assert "sum(_on_day" in line or "med_start_date" in line.split("windowspecdefinition(")[1].split(" DESC")[0]
 
 
 def test_medication_scan_reads_only_needed_columns(spark, sf001):
