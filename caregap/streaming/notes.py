@@ -1,16 +1,18 @@
-"""Exactly-once note abstraction, as a batch job and as a Structured Streaming job.
+"""Note abstraction that never pays for the same note twice, as a batch job and as a Structured Streaming job.
 
-Both run the same idempotent step on a set of notes:
+Both run the same step on a set of notes, in groups of some thousand notes. For each group
 
-1. notes whose model call is not yet stored for the run are sent to the model (``mapInPandas``) and the
-   replies are appended to a call store, keyed by (run_id, note_id);
-2. stored calls whose audit event is not yet in the log become events appended to the audit log.
+1. the notes are recorded as claimed for the run,
+2. they are sent to the model (``mapInPandas``) and the replies are stored.
 
-Each append is one Spark job whose output appears only when the job commits, so after a stop the next
-run finds every committed call and event and neither calls the model again for those notes nor writes
-an event twice. A stream replays an unfinished micro-batch through the same step, which is why replays
-are harmless. (A task retried inside one job calls the model again for that task's notes before the job
-commits; only one copy of its output is committed.)
+Then stored replies whose audit event is not yet in the log become events appended to the audit log.
+
+Each record is one Spark write that appears only when it commits. After a stop, claimed notes are not sent again: those
+whose reply was lost are logged as failed calls, so every note still gets one event. At most the group in progress
+is lost. A stream replays an unfinished micro-batch through the same step, so replays are harmless. Within a group, Spark
+repeats the tasks of a lost executor, and those tasks call the model again for their notes.
+
+One job at a time may work on a run.
 """
 
 from __future__ import annotations
@@ -22,25 +24,68 @@ from pyspark.sql import functions as F
 
 from caregap.functions.abstraction_json import ABSTRACTION_COLUMNS
 from caregap.operators import abstraction
+from caregap.session import checkpoint_root, new_run_dir
 from caregap.sources import files
-from caregap.session import checkpoint_root
 
-EVENT_COLUMNS = ("note_id", "audit_id", "patient_id", "condition", "measure_name", *ABSTRACTION_COLUMNS,
-                 "model_used", "abstracted_at", "note_length_chars", "error")
+#: Notes whose replies are committed together; a stop loses the replies of one such group at most.
+NOTES_AT_ONCE = 10_000
 
+CLAIMS = "run_id string, note_id bigint"
+REPLIES = "run_id string, note_id bigint, reply_text string, error string, called_at timestamp"
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+EVENT_COLUMNS = ("note_id", "audit_id", "patient_id", "condition", "measure_name", *ABSTRACTION_COLUMNS,
+                 "model_used", "abstracted_at", "note_length_chars", "error")
 
 
-def stored_calls(spark: SparkSession, calls_dir: str) -> DataFrame:
-    if _exists(spark, calls_dir):
-        return spark.read.parquet(calls_dir)
-    return spark.createDataFrame([], "run_id string, note_id bigint, reply_text string, error string, "
-                                     "called_at timestamp")
+def _path(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _stored(spark: SparkSession, path: str, schema: str, run_id: str) -> DataFrame:
+    """The run's rows of a stored table; the schema is declared since a first write that stopped leaves a folder without files."""
+    fs, p = _path(spark, path)
+    rows = spark.read.schema(schema).parquet(path) if fs.exists(p) else spark.createDataFrame([], schema)
+    return rows.filter(F.col("run_id") == run_id).drop("run_id")
+
+
+def _call_in_groups(prompts: DataFrame, model: Callable[[str], str], calls_dir: str, run_id: str, concurrency: int,
+                    notes_at_once: int) -> None:
+    """Send every note that the run has not claimed yet to the model, one committed group after another."""
+    spark = prompts.sparkSession
+    claims, replies = f"{calls_dir}/claims", f"{calls_dir}/replies"
+
+    def add(rows: DataFrame, path: str) -> None:
+        rows.select(F.lit(run_id).alias("run_id"), "*").write.mode("append").partitionBy("run_id").parquet(path)
+
+    claimed = _stored(spark, claims, CLAIMS, run_id)
+    lost = claimed.join(_stored(spark, replies, REPLIES, run_id), "note_id", "left_anti").select(
+        "note_id", F.lit(None).cast("string").alias("reply_text"),
+        F.lit("stopped before the reply was stored").alias("error"), F.current_timestamp().alias("called_at")).checkpoint()
+    if not lost.isEmpty():
+        add(lost, replies)
+
+    pending = prompts.join(claimed, "note_id", "left_anti")
+    groups = -(-pending.count() // notes_at_once)
+    if not groups:
+        return
+    # Written once by group, so that each group reads its own notes only.
+    waiting = new_run_dir(spark, "waiting_notes")
+    fs, folder = _path(spark, waiting)
+    try:
+        (pending.withColumn("group", F.pmod(F.xxhash64("note_id"), F.lit(groups)).cast("int"))
+         .repartition("group").write.partitionBy("group").parquet(waiting))
+        schema = pending.schema
+        for group in range(groups):
+            if not fs.exists(_path(spark, f"{waiting}/group={group}")[1]):
+                continue
+            part = spark.read.schema(schema).parquet(f"{waiting}/group={group}")
+            add(part.select("note_id").coalesce(1), claims)
+            spread = part.repartition(spark.sparkContext.defaultParallelism, "note_id")
+            with abstraction.arrow_batch_rows(spark):
+                add(abstraction.call_model(spread, model, concurrency), replies)
+    finally:
+        fs.delete(folder, True)
 
 
 def logged_audit_ids(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -49,20 +94,16 @@ def logged_audit_ids(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def abstract_and_log(notes: DataFrame, model: Callable[[str], str], log_dir: str, calls_dir: str, run_id: str,
-                     model_name: str, condition: str = "heart_failure",
-                     measure_name: str = "HF_GDMT_GAP", concurrency: int = 1) -> None:
-    """One idempotent step: call the model for notes without a stored call, log events not yet logged."""
+                     model_name: str, condition: str = "heart_failure", measure_name: str = "HF_GDMT_GAP",
+                     concurrency: int = 1, notes_at_once: int = NOTES_AT_ONCE) -> None:
+    """One idempotent step: call the model for notes the run has not claimed, log events not yet logged."""
     spark = notes.sparkSession
     checkpoint_root(spark)
     notes = notes.dropDuplicates(["note_id"])
     prompts = abstraction.build_prompts(notes, condition, measure_name)
-    done = stored_calls(spark, calls_dir).filter(F.col("run_id") == run_id).select("note_id")
-    pending = prompts.join(done, "note_id", "left_anti")
-    calls = abstraction.call_model(pending, model, concurrency).select(F.lit(run_id).alias("run_id"), "*")
-    with abstraction.arrow_batch_rows(spark):
-        calls.write.mode("append").parquet(calls_dir)
+    _call_in_groups(prompts, model, calls_dir, run_id, concurrency, notes_at_once)
 
-    run_calls = stored_calls(spark, calls_dir).filter(F.col("run_id") == run_id).drop("run_id")
+    run_calls = _stored(spark, f"{calls_dir}/replies", REPLIES, run_id)
     mine = run_calls.join(notes.select("note_id"), "note_id", "left_semi")
     parsed = abstraction.abstract_replies(prompts, mine)
     events = (parsed.join(abstraction.note_lengths(notes), "note_id", "left")
@@ -86,9 +127,11 @@ def run_events(notes: DataFrame, log_dir: str, run_id: str) -> DataFrame:
 
 def abstract_notes_batch(notes: DataFrame, model: Callable[[str], str], log_dir: str, calls_dir: str,
                          run_id: str, model_name: str, condition: str = "heart_failure",
-                         measure_name: str = "HF_GDMT_GAP", concurrency: int = 1) -> DataFrame:
+                         measure_name: str = "HF_GDMT_GAP", concurrency: int = 1,
+                         notes_at_once: int = NOTES_AT_ONCE) -> DataFrame:
     """Abstract every note once for ``run_id`` and return the run's events; safe to rerun after a stop."""
-    abstract_and_log(notes, model, log_dir, calls_dir, run_id, model_name, condition, measure_name, concurrency)
+    abstract_and_log(notes, model, log_dir, calls_dir, run_id, model_name, condition, measure_name, concurrency,
+                     notes_at_once)
     return run_events(notes, log_dir, run_id)
 
 
