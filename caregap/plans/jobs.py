@@ -23,7 +23,7 @@ from caregap.plans.defaults import AS_OF, RUN_ID, RUN_TS, SNAPSHOT_DATES, Staged
 from caregap.plans.registries import hf_cohort
 from caregap.session import checkpoint_root, new_run_dir
 from caregap.sources import files
-from caregap.sources.published import publish_tables
+from caregap.sources.published import new_version, publish_tables
 
 
 class SpecError(ValueError):
@@ -48,19 +48,30 @@ def _out(spark: SparkSession, path: str | None, name: str) -> str:
     return path or new_run_dir(spark, name)
 
 
+MART_TESTS = ("unique_encounters_id", "assert_no_duplicate_patients", "assert_valid_icd10_codes", "assert_gap_flag_logic")
+
+
 def data_test_counts(s: Staged, registry_df: DataFrame, names: tuple[str, ...] | None = None) -> DataFrame:
-    """Violation counts of the declared source rules and the three data assertions, one row per test."""
+    """Violation counts of the declared source rules and the three data assertions, one row per test.
+
+    With ``names`` only those tests are built; the not-null rules, which share one scan per table, run without it.
+    """
     raw = s.raw
-    counts = [quality.not_null_counts(getattr(raw, t), t, cols) for t, cols in quality.NOT_NULL_RULES.items()]
-    counts += [quality.violation_count(f"unique_{t}_{c}", quality.check_unique(getattr(raw, t), c))
-               for t, c in quality.UNIQUE_RULES]
-    counts += [
-        quality.violation_count("assert_no_duplicate_patients", quality.check_duplicate_patients(s.patients)),
-        quality.violation_count("assert_valid_icd10_codes", quality.check_icd10_format(s.conditions)),
-        quality.violation_count("assert_gap_flag_logic", quality.check_gap_flags(registry_df)),
-    ]
-    report = quality.test_report(counts)
-    return report if names is None else report.filter(F.col("test_name").isin(*names))
+    violations = {f"unique_{t}_{c}": quality.check_unique(getattr(raw, t), c) for t, c in quality.UNIQUE_RULES} | {
+        "assert_no_duplicate_patients": quality.check_duplicate_patients(s.patients),
+        "assert_valid_icd10_codes": quality.check_icd10_format(s.conditions),
+        "assert_gap_flag_logic": quality.check_gap_flags(registry_df),
+    }
+    counts = [quality.violation_count(n, rows) for n, rows in violations.items() if names is None or n in names]
+    if names is None:
+        counts += [quality.not_null_counts(getattr(raw, t), t, cols) for t, cols in quality.NOT_NULL_RULES.items()]
+    return quality.test_report(counts)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write a report as a small table and read it back."""
+    df.coalesce(1).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def build_hf_registry_marts(spark: SparkSession, folder: str, dest: str | None = None, as_of: dt.date = AS_OF,
@@ -69,7 +80,8 @@ def build_hf_registry_marts(spark: SparkSession, folder: str, dest: str | None =
 
     The cohort is computed once and checkpointed; the registry and summary derive from it. All three
     marts are published together as one version, so readers never see a partial build. The data tests
-    then run against the published registry; their counts are reported, not enforced.
+    then run against the published registry; their counts are written to the version's ``data_tests``
+    table and do not undo the build.
     """
     dest = _out(spark, dest, "hf_marts")  # also makes sure checkpoints have a folder
     s = Staged(spark, folder, as_of)
@@ -78,8 +90,7 @@ def build_hf_registry_marts(spark: SparkSession, folder: str, dest: str | None =
     qs = summary.quality_summary(reg, as_of, run_ts)
     version = publish_tables(spark, dest, {"patient_cohort": cohort, "gap_registry": reg, "quality_summary": qs})
     back = {n: spark.read.parquet(f"{version}/{n}") for n in ("patient_cohort", "gap_registry", "quality_summary")}
-    tests = data_test_counts(s, back["gap_registry"], (
-        "unique_encounters_id", "assert_no_duplicate_patients", "assert_valid_icd10_codes", "assert_gap_flag_logic"))
+    tests = _written(data_test_counts(s, back["gap_registry"], MART_TESTS), f"{version}/data_tests")
     return MartBuild(version, back["gap_registry"], back["patient_cohort"], back["quality_summary"], tests)
 
 
@@ -115,6 +126,10 @@ def materialize_layers(spark: SparkSession, folder: str, dest: str | None = None
     return rows
 
 
+#: What keeps a measure from running; other findings of the spec validation concern settings this job does not need.
+BLOCKING = {"missing_spec", "no_condition", "no_diagnosis_codes", "no_interventions"}
+
+
 @dataclass
 class MeasureRun:
     registry: DataFrame
@@ -128,11 +143,11 @@ def run_measure_gap_analysis(spark: SparkSession, folder: str, out_dir: str | No
     """Validate one spec, build its lab-aware registry, export it as a dated CSV and summarize it.
 
     Only the one spec row is read before validation, so an invalid spec fails before any patient data
-    is touched.
+    is touched. The summary is written as a table in a new folder under ``run_summary`` beside the CSV.
     """
     checkpoint_root(spark)
     s = Staged(spark, folder, as_of)
-    problems = spec_problems(s.specs, measure_name)
+    problems = [p for p in spec_problems(s.specs, measure_name) if p in BLOCKING]
     if problems:
         raise SpecError(f"measure {measure_name!r} cannot run: {', '.join(problems)}")
     spec = one_measure(s.specs, measure_name)
@@ -141,7 +156,8 @@ def run_measure_gap_analysis(spark: SparkSession, folder: str, out_dir: str | No
                                          measure_name, as_of, run_ts, small=s.codes_small).checkpoint()
     out_dir = _out(spark, out_dir, "measure_exports")
     path = files.write_single_csv(reg, os.path.join(out_dir, files.dated_export_name(condition, as_of)))
-    return MeasureRun(reg, summary.run_summary(reg, spec), path)
+    totals = _written(summary.run_summary(reg, spec), f"{out_dir}/run_summary/{new_version()}")
+    return MeasureRun(reg, totals, path)
 
 
 def run_measure_gap_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,16 +218,23 @@ def export_audit_csv(spark: SparkSession, folder: str, out_dir: str | None = Non
     return flat
 
 
-def run_quality_checks(spark: SparkSession, folder: str, fail: bool = False) -> DataFrame:
-    """All 16 data tests with their violation counts. With ``fail`` the job raises ``DataTestFailure``
-    after every test has run when any test found violations (the small report is read to decide)."""
-    checkpoint_root(spark)
+def run_quality_checks(spark: SparkSession, folder: str, fail: bool = False, report_dir: str | None = None) -> DataFrame:
+    """All 16 data tests with their violation counts.
+
+    Every test runs. The counts and the run's status are then written to the tables ``data_tests`` and ``run_status`` in a
+    new folder under ``report_dir``; the status is ``failed`` when any test found violations, and names those tests. With
+    ``fail`` the job also ends with ``DataTestFailure`` then.
+    """
+    report_dir = f"{_out(spark, report_dir, 'quality_reports').rstrip('/')}/{new_version()}"
     s = Staged(spark, folder)
-    report = data_test_counts(s, registry.gap_registry(hf_cohort(s), s.medications, RUN_TS)).checkpoint()
+    report = _written(data_test_counts(s, registry.gap_registry(hf_cohort(s), s.medications, RUN_TS)), f"{report_dir}/data_tests")
+    failed = F.array_sort(F.collect_list(F.when(~F.col("passed"), F.col("test_name"))))  # at most one name per test
+    status = _written(report.agg(failed.alias("failed_tests")).select(
+        F.when(F.size("failed_tests") > 0, "failed").otherwise("passed").alias("status"), "failed_tests"), f"{report_dir}/run_status")
     if fail:
-        failed = [r["test_name"] for r in report.filter(~F.col("passed")).select("test_name").collect()]
-        if failed:
-            raise DataTestFailure("data tests failed: " + ", ".join(sorted(failed)))
+        outcome = status.first()
+        if outcome["status"] == "failed":
+            raise DataTestFailure("data tests failed: " + ", ".join(outcome["failed_tests"]))
     return report
 
 
@@ -224,21 +247,27 @@ def snapshot_history(s: Staged, dates=SNAPSHOT_DATES, run_ts: dt.datetime = RUN_
     return gap_registry_at_dates(s.patients, s.conditions, s.medications, s.encounters, list(dates), run_ts)
 
 
+def read_snapshots(spark: SparkSession, history_dir: str) -> DataFrame:
+    """The patients of every stored snapshot, ``as_of_date`` first."""
+    stored = spark.read.parquet(history_dir).filter(F.col("patient_id").isNotNull())
+    return stored.select("as_of_date", *[c for c in stored.columns if c != "as_of_date"])
+
+
 def snapshot_gap_registry(spark: SparkSession, folder: str, history_dir: str | None = None,
                           dates=SNAPSHOT_DATES, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Upsert the registry at each date into a history table partitioned by ``as_of_date``.
 
     One job writes every date with dynamic partition overwrite: the dates written replace their own
     partitions as a whole at commit, other dates stay untouched, and a rerun or a restart after a stop
-    leaves exactly one complete snapshot per date.
+    leaves exactly one complete snapshot per date. Each date also gets one row without a patient, so that
+    a date that has no patients any more is replaced too; ``read_snapshots`` leaves those rows out.
     """
     history_dir = _out(spark, history_dir, "gap_registry_history")
     hist = snapshot_history(Staged(spark, folder), dates, run_ts)
-    (hist.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    taken = spark.createDataFrame([(d,) for d in sorted(set(dates))], "as_of_date date")
+    (hist.unionByName(taken, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("as_of_date").parquet(history_dir))
-    back = spark.read.parquet(history_dir)
-    cols = ["as_of_date"] + [c for c in hist.columns if c != "as_of_date"]
-    return back.select(*cols)
+    return read_snapshots(spark, history_dir)
 
 
 def gap_trend(spark: SparkSession, folder: str, dates=SNAPSHOT_DATES, run_ts: dt.datetime = RUN_TS) -> DataFrame:
