@@ -1,6 +1,6 @@
-"""Registry jobs over a folder of raw tables at the default parameters.
+"""Registry jobs over a folder of raw tables.
 
-Each function takes ``(spark, folder)`` and returns a lazy DataFrame; the heavy lifting is in
+Each function takes ``(spark, folder)`` and returns a lazy DataFrame, as seen on the day ``as_of``; the heavy lifting is in
 ``caregap.operators``.
 """
 
@@ -15,7 +15,7 @@ from caregap.operators import cohorts, registry
 from caregap.operators.specs import (
     HF_MEASURE, measure_code_sets, measure_params, validate_measure_specs,
 )
-from caregap.plans.defaults import RUN_TS, Staged
+from caregap.plans.defaults import AS_OF, RUN_TS, Staged
 
 
 def hf_cohort(s: Staged, run_ts: dt.datetime = RUN_TS) -> DataFrame:
@@ -32,56 +32,56 @@ def hf_runner_registry(s: Staged, run_ts: dt.datetime = RUN_TS) -> DataFrame:
 
 # ---- staging and enrichment -------------------------------------------------------------------
 
-def stage_patients(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).patients
+def stage_patients(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return Staged(spark, folder, as_of).patients
 
 
-def stage_conditions(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).conditions
+def stage_conditions(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return Staged(spark, folder, as_of).conditions
 
 
-def stage_medications(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).medications
+def stage_medications(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return Staged(spark, folder, as_of).medications
 
 
-def stage_encounters(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).encounters
+def stage_encounters(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return Staged(spark, folder, as_of).encounters
 
 
-def stage_observations(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).observations
+def stage_observations(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return Staged(spark, folder, as_of).observations
 
 
-def lenient_patients(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).lenient["lenient_patients"]
+def lenient_patients(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return Staged(spark, folder, as_of).lenient["lenient_patients"]
 
 
-def lenient_conditions(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).lenient["lenient_conditions"]
+def lenient_conditions(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return Staged(spark, folder, as_of).lenient["lenient_conditions"]
 
 
-def lenient_medications(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).lenient["lenient_medications"]
+def lenient_medications(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return Staged(spark, folder, as_of).lenient["lenient_medications"]
 
 
-def lenient_encounters(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).lenient["lenient_encounters"]
+def lenient_encounters(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return Staged(spark, folder, as_of).lenient["lenient_encounters"]
 
 
-def lenient_observations(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).lenient["lenient_observations"]
+def lenient_observations(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return Staged(spark, folder, as_of).lenient["lenient_observations"]
 
 
-def patient_conditions(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).patient_conditions
+def patient_conditions(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return Staged(spark, folder, as_of).patient_conditions
 
 
-def medication_recency(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).medication_recency
+def medication_recency(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return Staged(spark, folder, as_of).medication_recency
 
 
-def encounter_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).encounter_summary
+def encounter_summary(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return Staged(spark, folder, as_of).encounter_summary
 
 
 # ---- measure definitions and cohort predicates -------------------------------------------------
@@ -99,15 +99,16 @@ def _one(s: Staged, measure_name: str):
     return measure_code_sets(spec), measure_params(spec)
 
 
-def diagnosed_patients(spark: SparkSession, folder: str, measure_name: str = HF_MEASURE) -> DataFrame:
-    s = Staged(spark, folder)
+def diagnosed_patients(spark: SparkSession, folder: str, measure_name: str = HF_MEASURE,
+                       as_of: dt.date = AS_OF) -> DataFrame:
+    s = Staged(spark, folder, as_of)
     codes, _ = _one(s, measure_name)
     return cohorts.for_measure(cohorts.diagnosed_pairs(s.conditions, codes, s.codes_small), measure_name)
 
 
-def treated_patients(spark: SparkSession, folder: str, measure_name: str = HF_MEASURE,
-                     class_name: str | None = None, lookback_days: int | None = None) -> DataFrame:
-    s = Staged(spark, folder)
+def treated_patients(spark: SparkSession, folder: str, measure_name: str = HF_MEASURE, class_name: str | None = None,
+                     lookback_days: int | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    s = Staged(spark, folder, as_of)
     codes, params = _one(s, measure_name)
     if class_name is not None:
         codes = codes.filter((F.col("kind") != "medication") | (F.col("class_name") == class_name))
@@ -116,8 +117,8 @@ def treated_patients(spark: SparkSession, folder: str, measure_name: str = HF_ME
 
 
 def lab_gap_patients(spark: SparkSession, folder: str, measure_name: str = "DM_CONTROL_GAP",
-                     lookback_days: int | None = None) -> DataFrame:
-    s = Staged(spark, folder)
+                     lookback_days: int | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    s = Staged(spark, folder, as_of)
     codes, params = _one(s, measure_name)
     dx = cohorts.diagnosed_pairs(s.conditions, codes, s.codes_small)
     return cohorts.for_measure(
@@ -125,8 +126,8 @@ def lab_gap_patients(spark: SparkSession, folder: str, measure_name: str = "DM_C
 
 
 def latest_lab_status(spark: SparkSession, folder: str, measure_name: str = "DM_CONTROL_GAP",
-                      lookback_days: int | None = None) -> DataFrame:
-    s = Staged(spark, folder)
+                      lookback_days: int | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    s = Staged(spark, folder, as_of)
     codes, params = _one(s, measure_name)
     dx = cohorts.diagnosed_pairs(s.conditions, codes, s.codes_small)
     return cohorts.for_measure(
@@ -134,73 +135,81 @@ def latest_lab_status(spark: SparkSession, folder: str, measure_name: str = "DM_
         measure_name)
 
 
-def recently_seen_patients(spark: SparkSession, folder: str, days: int = 365) -> DataFrame:
-    s = Staged(spark, folder)
+def recently_seen_patients(spark: SparkSession, folder: str, days: int = 365, as_of: dt.date = AS_OF) -> DataFrame:
+    s = Staged(spark, folder, as_of)
     return cohorts.recently_seen_patients(s.lenient["lenient_encounters"], s.as_of, days)
 
 
 # ---- registries --------------------------------------------------------------------------------
 
-def patient_cohort(spark: SparkSession, folder: str) -> DataFrame:
-    return hf_cohort(Staged(spark, folder))
+def patient_cohort(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
+                   run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    return hf_cohort(Staged(spark, folder, as_of), run_ts)
 
 
-def gap_registry(spark: SparkSession, folder: str) -> DataFrame:
-    return hf_gap_registry(Staged(spark, folder))
+def gap_registry(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    return hf_gap_registry(Staged(spark, folder, as_of), run_ts)
 
 
-def measure_registry(spark: SparkSession, folder: str, measure_name: str = HF_MEASURE) -> DataFrame:
-    s = Staged(spark, folder)
+def measure_registry(spark: SparkSession, folder: str, measure_name: str = HF_MEASURE, as_of: dt.date = AS_OF,
+                     run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    s = Staged(spark, folder, as_of)
     return registry.measure_registry(s.specs, s.patients, s.conditions, s.medications, measure_name,
-                                     s.as_of, RUN_TS, small=s.codes_small)
+                                     s.as_of, run_ts, small=s.codes_small)
 
 
-def measure_registry_labs(spark: SparkSession, folder: str, measure_name: str = "DM_CONTROL_GAP") -> DataFrame:
-    s = Staged(spark, folder)
+def measure_registry_labs(spark: SparkSession, folder: str, measure_name: str = "DM_CONTROL_GAP",
+                          as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    s = Staged(spark, folder, as_of)
     return registry.measure_registry_labs(s.specs, s.patients, s.conditions, s.medications, s.observations,
-                                          measure_name, s.as_of, RUN_TS, small=s.codes_small)
+                                          measure_name, s.as_of, run_ts, small=s.codes_small)
 
 
-def all_measures_registry(spark: SparkSession, folder: str) -> DataFrame:
-    s = Staged(spark, folder)
+def all_measures_registry(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
+                          run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    s = Staged(spark, folder, as_of)
     return registry.all_measures_registry(s.specs, s.patients, s.conditions, s.medications, s.observations,
-                                          s.as_of, RUN_TS, small=s.codes_small)
+                                          s.as_of, run_ts, small=s.codes_small)
 
 
-def encounter_gated_registry(spark: SparkSession, folder: str, measure_name: str = HF_MEASURE) -> DataFrame:
-    s = Staged(spark, folder)
+def encounter_gated_registry(spark: SparkSession, folder: str, measure_name: str = HF_MEASURE, as_of: dt.date = AS_OF,
+                             run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    s = Staged(spark, folder, as_of)
     return registry.encounter_gated_registry(s.specs, s.patients, s.conditions, s.medications, s.observations,
-                                             s.encounters, measure_name, s.as_of, RUN_TS, small=s.codes_small)
+                                             s.encounters, measure_name, s.as_of, run_ts, small=s.codes_small)
 
 
-def detect_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    s = Staged(spark, folder)
-    return registry.detect_gaps(s.conditions, s.known_medications, RUN_TS)
+def detect_gaps(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    s = Staged(spark, folder, as_of)
+    return registry.detect_gaps(s.conditions, s.known_medications, run_ts)
 
 
-def active_therapy_registry(spark: SparkSession, folder: str, measure_name: str = HF_MEASURE) -> DataFrame:
-    s = Staged(spark, folder)
+def active_therapy_registry(spark: SparkSession, folder: str, measure_name: str = HF_MEASURE, as_of: dt.date = AS_OF,
+                            run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    s = Staged(spark, folder, as_of)
     return registry.active_therapy_registry(s.specs, s.patients, s.conditions, s.medications, measure_name,
-                                            RUN_TS, small=s.codes_small)
+                                            run_ts, small=s.codes_small)
 
 
-def runner_registry(spark: SparkSession, folder: str) -> DataFrame:
-    return hf_runner_registry(Staged(spark, folder))
+def runner_registry(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
+                    run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    return hf_runner_registry(Staged(spark, folder, as_of), run_ts)
 
 
-def gap_definition_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    s = Staged(spark, folder)
+def gap_definition_comparison(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
+                              run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    s = Staged(spark, folder, as_of)
 
     def v(df, col):
         return df.select("patient_id", F.col(col).alias("verdict"))
 
     return registry.gap_definition_comparison({
-        "mart_gap": v(hf_gap_registry(s), "has_care_gap"),
+        "mart_gap": v(hf_gap_registry(s, run_ts), "has_care_gap"),
         "config_gap": v(registry.config_registry(registry.one_measure(s.specs, HF_MEASURE), s.patients,
-                                                 s.conditions, s.medications, None, s.as_of, RUN_TS,
+                                                 s.conditions, s.medications, None, s.as_of, run_ts,
                                                  with_labs=False, small=s.codes_small), "has_gap"),
-        "macro_gap": v(registry.detect_gaps(s.conditions, s.known_medications, RUN_TS), "has_gap"),
-        "runner_gap": v(registry.runner_registry(s.lenient, s.as_of, RUN_TS, sort=False), "has_care_gap"),
+        "macro_gap": v(registry.detect_gaps(s.conditions, s.known_medications, run_ts), "has_gap"),
+        "runner_gap": v(registry.runner_registry(s.lenient, s.as_of, run_ts, sort=False), "has_care_gap"),
         "active_gap": v(registry.active_therapy_registry(s.specs, s.patients, s.conditions, s.medications,
-                                                         HF_MEASURE, RUN_TS, small=s.codes_small), "has_care_gap"),
+                                                         HF_MEASURE, run_ts, small=s.codes_small), "has_care_gap"),
     })

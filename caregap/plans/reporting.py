@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caregap.operators import abstraction, cohorts, quality, reports, summary
 from caregap.operators.registry import one_measure
 from caregap.operators.specs import HF_MEASURE, HF_SPEC_RXNORM_CODES, measure_code_sets
-from caregap.plans.defaults import RUN_ID, RUN_TS, Staged
+from caregap.plans.defaults import AS_OF, RUN_ID, RUN_TS, Staged
 from caregap.plans.registries import hf_gap_registry
 from caregap.operators import registry as reg_ops
 
@@ -42,63 +44,64 @@ def run_summary(spark: SparkSession, folder: str, measure_name: str = HF_MEASURE
 
 
 # ---- dashboard reports over the runner registry -------------------------------------------------
+# ``filters`` are those of ``reports.slice_registry``: gender, race, state, age_range and status.
 
-def _runner(spark, folder) -> DataFrame:
+def _runner(spark, folder, as_of: dt.date = AS_OF) -> DataFrame:
     """The dashboard registry without its display sort; these reports aggregate or filter it."""
-    s = Staged(spark, folder)
+    s = Staged(spark, folder, as_of)
     return reg_ops.runner_registry(s.lenient, s.as_of, RUN_TS, sort=False)
 
 
-def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.kpi_cards(reports.slice_registry(_runner(spark, folder)))
+def kpi_cards(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, **filters) -> DataFrame:
+    return reports.kpi_cards(reports.slice_registry(_runner(spark, folder, as_of), **filters))
 
 
-def filter_options(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.filter_options(_runner(spark, folder))
+def filter_options(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return reports.filter_options(_runner(spark, folder, as_of))
 
 
-def slice_registry(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.slice_registry(_runner(spark, folder))
+def slice_registry(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, **filters) -> DataFrame:
+    return reports.slice_registry(_runner(spark, folder, as_of), **filters)
 
 
-def gap_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.gap_reason_counts(_runner(spark, folder), gaps_only=True)
+def gap_reason_counts(spark: SparkSession, folder: str, gaps_only: bool = True, as_of: dt.date = AS_OF) -> DataFrame:
+    return reports.gap_reason_counts(_runner(spark, folder, as_of), gaps_only=gaps_only)
 
 
-def gap_rate_by_gender(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.gap_rate_by_gender(_runner(spark, folder))
+def gap_rate_by_gender(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return reports.gap_rate_by_gender(_runner(spark, folder, as_of))
 
 
-def gap_rate_by_race(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.gap_rate_by_race(_runner(spark, folder))
+def gap_rate_by_race(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return reports.gap_rate_by_race(_runner(spark, folder, as_of))
 
 
-def age_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.age_histogram(_runner(spark, folder))
+def age_histogram(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return reports.age_histogram(_runner(spark, folder, as_of))
 
 
-def mean_age_by_status(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.mean_age_by_status(_runner(spark, folder))
+def mean_age_by_status(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return reports.mean_age_by_status(_runner(spark, folder, as_of))
 
 
-def care_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.care_funnel(_runner(spark, folder))
+def care_funnel(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return reports.care_funnel(_runner(spark, folder, as_of))
 
 
-def therapy_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.therapy_coverage(reports.slice_registry(_runner(spark, folder)))
+def therapy_coverage(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, **filters) -> DataFrame:
+    return reports.therapy_coverage(reports.slice_registry(_runner(spark, folder, as_of), **filters))
 
 
-def search_registry(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.search_registry(_runner(spark, folder), "")
+def search_registry(spark: SparkSession, folder: str, pattern: str = "", as_of: dt.date = AS_OF) -> DataFrame:
+    return reports.search_registry(_runner(spark, folder, as_of), pattern)
 
 
-def demographic_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.demographic_breakdown(_runner(spark, folder))
+def demographic_breakdown(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return reports.demographic_breakdown(_runner(spark, folder, as_of))
 
 
-def cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cohort_funnel(_runner(spark, folder))
+def cohort_funnel(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return reports.cohort_funnel(_runner(spark, folder, as_of))
 
 
 # ---- reports over the mart registry -------------------------------------------------------------
