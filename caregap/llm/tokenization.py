@@ -6,7 +6,9 @@ therefore cut where such a split is certain, and the library encodes each distin
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +18,8 @@ from caregap.llm import text as tx
 
 #: New pieces after which a Python worker forgets those it has not met since the last time, about 200 bytes each.
 GENERATION = 400_000
-#: Bytes of text cut into pieces at once; small enough for a processor's cache.
-AT_ONCE = 1 << 20
+#: Bytes of text cut into pieces at once; more bytes share more pieces and need more memory.
+AT_ONCE = 4 << 20
 #: Stands between pieces that are encoded in one go; its middle character marks the place among the ids.
 _BETWEEN = "\n\x7f\n"
 
@@ -46,10 +48,18 @@ def pieces(data: np.ndarray, at: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     return tx.binaries(data, np.append(begin, len(data))), np.searchsorted(begin, at)
 
 
+def _cut(data: np.ndarray, at: np.ndarray) -> list[bytes]:
+    """The byte strings that lie one after another in ``data``; many times faster than Arrow's own conversion."""
+    raw, at = data.tobytes(), at.tolist()
+    return [raw[a:b] for a, b in zip(at, at[1:])]
+
+
 class Encoder:
     """Encodes columns of texts; ids are those of ``Tokenizer.encode(text, add_special_tokens=False)``."""
 
     def __init__(self, path: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
@@ -75,8 +85,9 @@ class Encoder:
             self.known.update((piece, raw[a + after:b - before]) for (piece, _), a, b in zip(part, mark[:-1].tolist(), mark[1:].tolist()))
         for i in range(0, len(rest), 5_000):
             part = rest[i:i + 5_000]
-            for (piece, _), e in zip(part, self.tokenizer.encode_batch_fast([t for _, t in part], add_special_tokens=False)):
-                self.known[piece] = np.array(e.ids, "<u4").tobytes()
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast([t for _, t in part], add_special_tokens=False)]
+            at = np.append(0, np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))) * 4
+            self.known.update(zip((piece for piece, _ in part), _cut(np.fromiter(chain.from_iterable(ids), "<u4"), at)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, text after text, and the number of ids before each text."""
@@ -93,13 +104,23 @@ class Encoder:
         data, at = tx.flat(texts)
         found, before = pieces(tx.LOWER[data] if self.lower else data, at)
         coded = found.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = _cut(*tx.flat(coded.dictionary))
         if len(self.known) > GENERATION:
             self.known, self.older = {}, self.known
-        missing = [p for p in distinct if p not in self.known]
-        self.known.update((p, self.older[p]) for p in missing if p in self.older)
-        self._learn([p for p in missing if p not in self.older])
-        packed = [self.known[p] for p in distinct]
+        packed = list(map(self.known.get, distinct))
+        missing = [i for i, ids in enumerate(packed) if ids is None]
+        if missing:
+            new = []
+            for i in missing:
+                piece = distinct[i]
+                ids = self.older.get(piece)
+                if ids is None:
+                    new.append(piece)
+                else:
+                    self.known[piece] = ids
+            self._learn(new)
+            for i in missing:
+                packed[i] = self.known[distinct[i]]
         size = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         ids = np.frombuffer(b"".join(packed), "<u4")
         which = coded.indices.to_numpy(zero_copy_only=False)
