@@ -247,6 +247,11 @@ def snapshot_history(s: Staged, dates=SNAPSHOT_DATES, run_ts: dt.datetime = RUN_
     return gap_registry_at_dates(s.patients, s.conditions, s.medications, s.encounters, list(dates), run_ts)
 
 
+def gap_registry_history(spark: SparkSession, folder: str, dates=SNAPSHOT_DATES, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """The registry at each distinct date of a list, ``as_of_date`` first, for history tables that are rebuilt as a whole."""
+    return snapshot_history(Staged(spark, folder), dates, run_ts)
+
+
 def read_snapshots(spark: SparkSession, history_dir: str) -> DataFrame:
     """The patients of every stored snapshot, ``as_of_date`` first."""
     stored = spark.read.parquet(history_dir).filter(F.col("patient_id").isNotNull())

@@ -25,3 +25,11 @@ def test_filtered_cards_and_search(spark, sf001):
     assert len(chosen) in tuple(cards)
     wanted = rows[0].patient_id
     assert [r.patient_id for r in reporting.search_registry(spark, sf001, f"^{wanted.upper()}$").collect()] == [wanted]
+
+
+def test_history_rows_of_a_date_equal_the_registry_at_that_date(spark, sf001):
+    day = dt.date(2026, 2, 1)
+    history = jobs.gap_registry_history(spark, sf001, dates=[dt.date(2026, 7, 1), day, day])
+    then = registries.gap_registry(spark, sf001, as_of=day)
+    rows = history.filter(history.as_of_date == day).select(*then.columns)
+    assert sorted(map(repr, rows.collect())) == sorted(map(repr, then.collect()))
