@@ -275,13 +275,11 @@ def confidence_histogram(flat: DataFrame, bins: int = 10) -> DataFrame:
             .orderBy("bin"))
 
 
-def approx_cohort_sizes(diagnosed: DataFrame, patients: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct diagnosed patients per (measure_name, state) with HyperLogLog++.
+def approx_cohort_sizes(diagnosed: DataFrame, patients: DataFrame) -> DataFrame:
+    """Diagnosed patients per (measure_name, state), for dashboards that would accept an estimate.
 
-    The sketch is a fixed-size aggregation buffer merged across partitions, so no group's patient ids
-    are ever gathered in one place. ``rsd`` 0.01 (16,384 registers) gives a standard error near 1%, and
-    small groups fall in the linear-counting range where the estimate is nearly exact.
+    ``diagnosed`` holds each patient once per measure and ``patients`` each patient once, so a plain count is exact, and
+    cheaper than a sketch.
     """
     with_state = diagnosed.join(patients.select("patient_id", "state"), "patient_id", "left")
-    return with_state.groupBy("measure_name", "state").agg(
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("approx_patients"))
+    return with_state.groupBy("measure_name", "state").agg(F.count("patient_id").cast("double").alias("approx_patients"))

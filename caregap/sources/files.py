@@ -108,7 +108,8 @@ def write_single_csv(df: DataFrame, target: str,
     """Write ``df`` as one headered CSV file at ``target``, keeping the row order of ``df``.
 
     Executors write header-less part files in parallel into a fresh staging folder beside the target;
-    the parts are then joined in order behind a header line and the staging folder is removed.
+    the parts are then joined there in order behind a header line, the result replaces ``target`` in one step, and the
+    staging folder is removed. A stopped export leaves an earlier file as it was.
     Booleans are ``true``/``false``, timestamps ISO 8601 in UTC with ``Z``, NULL an empty field, and
     fields holding commas, quotes or line breaks are quoted.
     """
@@ -120,20 +121,19 @@ def write_single_csv(df: DataFrame, target: str,
     header = ",".join(_csv_field(c) for c in df.columns) + "\n"
     df.write.options(**{**CSV_WRITE_OPTIONS, "timestampFormat": timestamp_format}).csv(staging)
     fs, _ = _fs(spark, staging)
-    jvm = spark.sparkContext._jvm
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     parts = sorted((st.getPath() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging))
                     if st.getPath().getName().startswith("part-")), key=lambda p: p.getName())
-    target_path = jvm.org.apache.hadoop.fs.Path(target)
+    joined = jvm.org.apache.hadoop.fs.Path(f"{staging}/joined.csv")
     # No checksum sidecar file beside the export on file systems that write one (a no-op elsewhere);
     # the shared file-system object gets its default back once the file is created.
     fs.setWriteChecksum(False)
     try:
-        out = fs.create(target_path, True)
+        out = fs.create(joined, True)
     finally:
         fs.setWriteChecksum(True)
     try:
         out.write(bytearray(header.encode("utf-8")))
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
         for p in parts:
             stream = fs.open(p)
             try:
@@ -142,6 +142,11 @@ def write_single_csv(df: DataFrame, target: str,
                 stream.close()
     finally:
         out.close()
+    # Moved into place in one step, so readers see the old file or the whole new one.
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(
+        joined, fs.makeQualified(jvm.org.apache.hadoop.fs.Path(target)), overwrite)
     # The staging folder was created above by this call, so removing it removes nothing else.
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
     return target

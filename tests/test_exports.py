@@ -5,7 +5,10 @@ from __future__ import annotations
 import csv
 import os
 
+import pytest
+
 from caregap.plans import jobs
+from caregap.sources import files
 from caregap.sources.published import read_published
 
 
@@ -49,3 +52,27 @@ def test_dashboard_refresh_writes_tables_and_files(spark, sf001, tmp_path):
     assert {r.name for r in spark.catalog.listTables() if r.isTemporary} >= {
         "lenient_patients", "lenient_conditions", "lenient_medications", "lenient_encounters",
         "lenient_observations"}
+
+
+def test_stopped_export_leaves_the_earlier_file(spark, tmp_path, monkeypatch):
+    class Stopping:
+        """A file system on which joining the parts fails."""
+
+        def __init__(self, fs):
+            self.fs = fs
+
+        def __getattr__(self, name):
+            return getattr(self.fs, name)
+
+        def open(self, path):
+            raise OSError("stopped")
+
+    target, real = tmp_path / "export.csv", files._fs
+    files.write_single_csv(spark.createDataFrame([(1, "a")], "n int, t string"), str(target))
+    with monkeypatch.context() as m:
+        m.setattr(files, "_fs", lambda *args: (Stopping(real(*args)[0]), real(*args)[1]))
+        with pytest.raises(OSError, match="stopped"):
+            files.write_single_csv(spark.createDataFrame([(2, "b")], "n int, t string"), str(target))
+    assert target.read_text() == "n,t\n1,a\n"
+    files.write_single_csv(spark.createDataFrame([(2, "b")], "n int, t string"), str(target))
+    assert target.read_text() == "n,t\n2,b\n"
