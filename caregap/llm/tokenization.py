@@ -18,8 +18,8 @@ from caregap.llm import text as tx
 
 #: New pieces after which a Python worker forgets those it has not met since the last time, about 200 bytes each.
 GENERATION = 400_000
-#: Bytes of text cut into pieces at once; more bytes share more pieces and need more memory.
-AT_ONCE = 4 << 20
+#: Bytes of text cut into pieces at once; more would need more memory and save little time.
+AT_ONCE = 1 << 20
 #: Stands between pieces that are encoded in one go; its middle character marks the place among the ids.
 _BETWEEN = "\n\x7f\n"
 
