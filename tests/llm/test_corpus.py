@@ -189,6 +189,19 @@ def test_neighbours_match_all_scores(spark):
     assert vector_search.top_k(table.limit(0), F.lit(True), k=5).count() == 0
 
 
+def test_neighbours_with_very_large_components(spark):
+    rng = np.random.default_rng(6)
+    vectors = {i: rng.integers(-3, 4, 64).astype(float).tolist() for i in range(600)}
+    for i, x in ((0, 60_000.0), (50, 3e9), (51, -3e9), (100, 1e30), (101, 2e30), (102, -1e30)):
+        vectors[i][7] = x
+    for some in ({i: v for i, v in vectors.items() if i < 50 or i > 102}, vectors):
+        table = spark.createDataFrame(list(some.items()), "vec_id bigint, embedding array<double>")
+        got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in vector_search.top_k(table, F.col("vec_id") % 50 == 0, k=5).collect()}
+        for q in (i for i in some if i % 50 == 0):
+            scores = sorted((-sum(int(a * 256) * int(b * 256) for a, b in zip(v, some[q])), i) for i, v in some.items() if i != q)[:5]
+            assert [got[q, n + 1] for n in range(5)] == [(i, max(-2 ** 63, min(2 ** 63 - 1, -s))) for s, i in scores]
+
+
 def test_base_score_and_counts_of_the_language_model(spark, docs, none, rows):
     train = [t for i, t in rows if i is None or zlib.crc32(str(i).encode()) % 5 != 1]
     count = Counter(w for t in train for w in split(t))
