@@ -4,8 +4,9 @@ A document's full windows become sequences as they are. Its rest opens a window
 related rests that are not used yet, and they fill the window one after another. The last one is cut to fit and what is left
 of it stays in the index, so only the last window of a shard is short.
 
-The index is sharded: each shard covers the documents of one slice of the corpus, while term statistics come from all
-documents. Terms are token ids, so the statistics have a fixed size.
+The index is sharded. Documents are first sorted over the whole corpus by their strongest BM25 terms, so that related ones lie
+in the same shard wherever they were read; many documents with the same terms spread over several shards. Term statistics
+come from all documents. Terms are token ids, so the statistics have a fixed size.
 """
 
 from __future__ import annotations
@@ -22,24 +23,45 @@ from caregap.llm.tokenization import encoder
 
 #: BM25 saturation and length weight, and how many of a seed's strongest terms are looked up.
 K1, B, QUERY_TERMS = 1.2, 0.75, 24
-#: Text of one shard of the index.
-SHARD_BYTES = 3 << 20
+#: Text encoded at once, tokens of one shard of the index, and shards of one task.
+BATCH_BYTES, SHARD_TOKENS, TASK_SHARDS = 3 << 20, 1 << 20, 4
+#: How many of a document's strongest terms decide where it is sorted.
+KEY_TERMS = 3
 
 _BLOCKS = ("n bigint, base binary, width binary, block_start binary, packed binary, exception_start binary, "
            "exception_at binary, exception binary")
-SHARD = f"doc_id array<bigint>, tokens array<bigint>, term array<int>, docs array<int>, {_BLOCKS}"
+BATCH = f"doc_id array<bigint>, tokens array<bigint>, term array<int>, docs array<int>, {_BLOCKS}"
+KEYED = "doc_id bigint, place bigint, key array<int>, ids binary"
 PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
+def term_weights(ids: np.ndarray, ends: np.ndarray, idf: np.ndarray, mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, term, BM25 weight) of every distinct term of each document, in that order."""
+    length = np.diff(ends)
+    cell, count = np.unique(np.repeat(np.arange(len(length)), length) * len(idf) + ids, return_counts=True)
+    doc, term = cell // len(idf), cell % len(idf)
+    return doc, term, idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[doc] / mean_length))
+
+
+def sort_keys(ids: np.ndarray, ends: np.ndarray, idf: np.ndarray, mean_length: float, shared: np.ndarray) -> np.ndarray:
+    """The strongest terms of each document, strongest first, among those that other documents have too; -1 where there are none."""
+    doc, term, weight = term_weights(ids, ends, idf, mean_length)
+    doc, term, weight = (x[shared[term]] for x in (doc, term, weight))
+    order = np.lexsort((term, -weight, doc))
+    begin = np.searchsorted(doc, np.arange(len(ends)))
+    at = begin[:-1, None] + np.arange(KEY_TERMS)
+    out = np.full(at.shape, -1, np.int32)
+    there = at < begin[1:, None]
+    out[there] = term[order[at[there]]]
+    return out
+
+
 class Index:
     """BM25 over the documents of one shard."""
 
     def __init__(self, ids: np.ndarray, ends: np.ndarray, idf: np.ndarray, mean_length: float):
         self.n = len(ends) - 1
-        length = np.diff(ends)
-        cell, count = np.unique(np.repeat(np.arange(self.n), length) * len(idf) + ids, return_counts=True)
-        doc, term = cell // len(idf), cell % len(idf)
-        weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[doc] / mean_length))
+        doc, term, weight = term_weights(ids, ends, idf, mean_length)
         self.row_ends = np.searchsorted(doc, np.arange(self.n + 1))
         self.terms, self.row_weight = term, weight
         order = np.argsort(term, kind="stable")
@@ -89,7 +111,7 @@ def fill_windows(index: Index, length: np.ndarray, size: int) -> list[list[tuple
 
 def _tokenize(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     def run(batches):
-        for batch in tx.slices(batches, limit=SHARD_BYTES):
+        for batch in tx.slices(batches, limit=BATCH_BYTES):
             ids, at = encoder(tokenizer).encode_with_end(batch.column("text"), end)
             cell = np.unique(np.repeat(np.arange(batch.num_rows), np.diff(at)) << 32 | ids)
             term, n = np.unique(cell & 0xFFFFFFFF, return_counts=True)
@@ -97,9 +119,31 @@ def _tokenize(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 k: tx.one_list(v) if k in ("doc_id", "tokens", "term", "docs") else [v] for k, v in row.items()})
 
-    names = [c.split()[0] for c in SHARD.split(", ")]
+    names = [c.split()[0] for c in BATCH.split(", ")]
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        lambda b: (r.select(names) for r in run(b)), SHARD)
+        lambda b: (r.select(names) for r in run(b)), BATCH)
+
+
+def _shards(batches, kind: np.dtype):
+    """Consecutive documents up to the size of a shard: their ids, tokens and where each begins."""
+    held, size = [], 0
+
+    def joined():
+        doc_id = pa.concat_arrays([b.column("doc_id") for b in held])
+        parts = [tx.flat(b.column("ids")) for b in held]
+        count = np.concatenate([np.diff(at) for _, at in parts]) // kind.itemsize
+        return doc_id, np.concatenate([data for data, _ in parts]).view(kind), np.append(0, np.cumsum(count))
+
+    for batch in batches:
+        for part in tx.slices([batch], "ids", SHARD_TOKENS * kind.itemsize):
+            tokens = int(tx.flat(part.column("ids"))[1][-1]) // kind.itemsize
+            if held and size + tokens > SHARD_TOKENS:
+                yield joined()
+                held, size = [], 0
+            held.append(part)
+            size += tokens
+    if held:
+        yield joined()
 
 
 def pack(docs: DataFrame, tokenizer: str, end: int = 0, size: int = 1024) -> DataFrame:
@@ -108,47 +152,66 @@ def pack(docs: DataFrame, tokenizer: str, end: int = 0, size: int = 1024) -> Dat
     Every id, the ``end`` after each document included, is in exactly one piece. Null and empty texts are the end id alone.
     Repeated rows are packed like different documents.
     """
-    spark = docs.sparkSession
-    shards = Scratch(spark, "packing").keep(_tokenize(docs, tokenizer, end))
-    terms = (shards.select(F.explode(F.arrays_zip("term", "docs")).alias("t")).groupBy("t.term").agg(F.sum("t.docs").alias("n"))
+    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "packing")
+    encoded = scratch.keep(_tokenize(docs, tokenizer, end))
+    terms = (encoded.select(F.explode(F.arrays_zip("term", "docs")).alias("t")).groupBy("t.term").agg(F.sum("t.docs").alias("n"))
              .toArrow())  # as many rows as the vocabulary has ids
-    total = shards.agg(F.sum(F.size("tokens")).alias("docs"), F.sum("n").alias("tokens")).first()
+    total = encoded.agg(F.sum(F.size("tokens")).alias("docs"), F.sum("n").alias("tokens")).first()
     seen = np.zeros(encoder(tokenizer).tokenizer.get_vocab_size() + 1)
     seen[terms.column("term").to_numpy()] = terms.column("n").to_numpy()
-    idf = spark.sparkContext.broadcast(np.log1p(((total.docs or 0) - seen + 0.5) / (seen + 0.5)))
+    statistics = spark.sparkContext.broadcast((np.log1p(((total.docs or 0) - seen + 0.5) / (seen + 0.5)), seen > 1))
     mean_length = (total.tokens or 0) / max(total.docs or 0, 1)
+    kind = np.dtype("<u2" if len(seen) <= 1 << 16 else "<u4")  # of the ids on their way to a shard
 
-    def run(batches):
+    def keyed(batches):
         from pyspark import TaskContext
 
-        sequence = TaskContext.get().partitionId() << 40
+        place = TaskContext.get().partitionId() << 40
+        idf, shared = statistics.value
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {k: batch.column(k)[i].as_py() for k in ("n", *(c.split()[0] for c in _BLOCKS.split(", ")[1:]))}
-                count = batch.column("tokens")[i].values.to_numpy()
-                ids, ends = decode_blocks(row), np.append(0, np.cumsum(count))
-                full, rest = count // size, count % size
-                # Whole windows first: one piece, one sequence each.
-                doc = np.repeat(np.arange(len(count)), full)
-                start = (np.arange(len(doc)) - np.repeat(np.cumsum(full) - full, full)) * size
-                where = tx.spread(ends[1:] - rest, rest)
-                windows = fill_windows(Index(ids[where], np.append(0, np.cumsum(rest)), idf.value, mean_length), rest, size)
-                piece = np.array([p for w in windows for p in w], np.int64).reshape(-1, 3)
-                pieces = np.array([len(w) for w in windows], np.int64)
-                length = np.append(np.full(len(doc), size), piece[:, 2])
-                of = np.append(np.arange(len(doc)), len(doc) + np.repeat(np.arange(len(windows)), pieces))
-                doc, start = np.append(doc, piece[:, 0]), np.append(start, piece[:, 1] + (full * size)[piece[:, 0]])
-                before = np.cumsum(length) - length
-                first = np.ones(len(of), bool)
-                first[1:] = of[1:] != of[:-1]
-                data = ids[tx.spread(ends[doc] + start, length)].astype("<u4").view(np.uint8)
+                ids, ends = decode_blocks(row), np.append(0, np.cumsum(batch.column("tokens")[i].values.to_numpy()))
+                key = sort_keys(ids, ends, idf, mean_length, shared)
                 yield tx.record(
-                    doc_id=batch.column("doc_id")[i].values.take(pa.array(doc)), start=start, length=length, doc_tokens=count[doc],
-                    sequence_id=sequence + of, offset=before - before[first][np.cumsum(first) - 1],
-                    ids=tx.binaries(data, np.append(before, length.sum()) * 4).cast(pa.binary()))
-                sequence += int(full.sum()) + len(windows)
+                    doc_id=batch.column("doc_id")[i].values, place=place + np.arange(len(key)),
+                    key=pa.ListArray.from_arrays(pa.array(np.arange(len(key) + 1) * KEY_TERMS, pa.int32()), pa.array(key.ravel())),
+                    ids=tx.binaries(ids.astype(kind).view(np.uint8), ends * kind.itemsize).cast(pa.binary()))
+                place += len(key)
 
-    return shards.select("doc_id", "tokens", *(c.split()[0] for c in _BLOCKS.split(", "))).mapInArrow(run, PIECE)
+    def run(batches):
+        from pyspark import TaskContext
+
+        sequence = TaskContext.get().partitionId() << 40
+        for doc_id, ids, ends in _shards(batches, kind):
+            count = np.diff(ends)
+            full, rest = count // size, count % size
+            # Whole windows first: one piece, one sequence each.
+            doc = np.repeat(np.arange(len(count)), full)
+            start = (np.arange(len(doc)) - np.repeat(np.cumsum(full) - full, full)) * size
+            where = tx.spread(ends[1:] - rest, rest)
+            windows = fill_windows(Index(ids[where], np.append(0, np.cumsum(rest)), statistics.value[0], mean_length), rest, size)
+            piece = np.array([p for w in windows for p in w], np.int64).reshape(-1, 3)
+            pieces = np.array([len(w) for w in windows], np.int64)
+            length = np.append(np.full(len(doc), size), piece[:, 2])
+            of = np.append(np.arange(len(doc)), len(doc) + np.repeat(np.arange(len(windows)), pieces))
+            doc, start = np.append(doc, piece[:, 0]), np.append(start, piece[:, 1] + (full * size)[piece[:, 0]])
+            before = np.cumsum(length) - length
+            first = np.ones(len(of), bool)
+            first[1:] = of[1:] != of[:-1]
+            data = ids[tx.spread(ends[doc] + start, length)].astype("<u4").view(np.uint8)
+            yield tx.record(
+                doc_id=doc_id.take(pa.array(doc)), start=start, length=length, doc_tokens=count[doc],
+                sequence_id=sequence + of, offset=before - before[first][np.cumsum(first) - 1],
+                ids=tx.binaries(data, np.append(before, length.sum()) * 4).cast(pa.binary()))
+            sequence += int(full.sum()) + len(windows)
+
+    rows = scratch.keep(encoded.select("doc_id", "tokens", *(c.split()[0] for c in _BLOCKS.split(", "))).mapInArrow(keyed, KEYED))
+    scratch.drop(encoded)
+    # The place splits documents with the same terms, however many there are.
+    tasks = max(1, -(-(total.tokens or 0) // (SHARD_TOKENS * TASK_SHARDS)))
+    return (rows.repartitionByRange(tasks, "key", "place").sortWithinPartitions("key", "place").select("doc_id", "ids")
+            .mapInArrow(run, PIECE))
 
 
 def packed_digests(docs: DataFrame, tokenizer: str, end: int = 0, size: int = 1024) -> DataFrame:

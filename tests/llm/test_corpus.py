@@ -177,6 +177,18 @@ def test_windows_prefer_related_text():
     assert packing.fill_windows(index, np.full(4, 3), 6)[0] == [(0, 0, 3), (2, 0, 3)]
 
 
+def test_related_documents_share_windows_wherever_they_are_read(spark):
+    topics = ["river water boat fish", "engine wheel road car", "bread butter cheese milk", "violin piano song choir"]
+    # Each partition holds one document of each topic.
+    table = spark.createDataFrame([(4 * i + k, " ".join([topics[k]] * 5)) for i in range(4) for k in range(4)], "doc_id bigint, text string")
+    assert table.rdd.getNumPartitions() == 4
+    windows = {}
+    for r in packing.pack(table, BYTES, size=48).collect():
+        windows.setdefault(r.sequence_id, []).append((r.offset, r.doc_id % 4))
+    mixed = [w for w in map(sorted, windows.values()) if len({topic for _, topic in w}) > 1]
+    assert len(mixed) <= 3  # where one topic runs out and the next begins
+
+
 def test_neighbours_match_all_scores(spark):
     rng = np.random.default_rng(5)
     vectors = [(i, rng.integers(-3, 4, 3).astype(float).tolist()) for i in range(700)]
