@@ -8,8 +8,7 @@ vocabulary and are re-estimated over all distinct training words.
 Word frequencies are kept by class of text, such as its language; classes are found without labels, and a text's probability
 is summed over them. Words that a text has used before become likelier in it.
 
-Words are runs of non-white-space with A-Z in lower case. Null and empty texts consist of the end alone. Words longer than
-64 bytes are cut there, and each part is scored by the subword model alone.
+Words are runs of non-white-space of any length with A-Z in lower case. Null and empty texts consist of the end alone.
 
 Word counts grow with the corpus, so they are never gathered: each slice of documents asks for its distinct words, and
 the answers are joined to it. Rows are numbered as they are read, so ``docs`` must be a stored table.
@@ -31,8 +30,10 @@ from caregap.llm import features as ft
 from caregap.llm import text as tx
 from caregap.llm.tables import Scratch
 
-#: Rows of a slice as a power of two, the longest word scored in one go, the longest piece, and words scored at once.
-SLICE_BITS, LONGEST_WORD, LONGEST_PIECE, BLOCK = 12, 64, 12, 20_000
+#: Rows of a slice as a power of two, the longest word scored together with others of its length, and how many of these at once.
+SLICE_BITS, SHORT_WORD, BLOCK = 12, 64, 20_000
+#: Bytes of longer words scored side by side.
+LONG_BYTES = 1 << 18
 #: Taken off each word's count and given to the subword model.
 DISCOUNT = 0.75
 #: How many words of a text weigh as much as the model in saying what comes next.
@@ -51,7 +52,7 @@ def _piece_bytes(vocabulary: dict[str, int]) -> list[tuple[bytes, bool, int]]:
     for piece, rank in vocabulary.items():
         last = piece.endswith("</w>")
         piece = piece[:-4] if last and len(piece) > 4 else piece
-        if all(c in of for c in piece) and len(piece) <= LONGEST_PIECE:
+        if all(c in of for c in piece):
             out.append((bytes(of[c] for c in piece), last, rank))
     return out
 
@@ -63,6 +64,7 @@ class Lattice:
     hashes: np.ndarray
     depth: int
     log_p: np.ndarray
+    longest: int
 
     def find(self, h: np.ndarray) -> np.ndarray:
         """The number of the piece with each hash, or -1."""
@@ -78,7 +80,7 @@ class Lattice:
         n, length = words.shape
         for begin in range(length):
             h = np.zeros(n, np.uint64)
-            for end in range(begin + 1, min(begin + LONGEST_PIECE, length) + 1):
+            for end in range(begin + 1, min(begin + self.longest, length) + 1):
                 h = (h + words[:, end - 1] + np.uint64(1)) * _P
                 yield begin, end, self.find(h)
 
@@ -96,9 +98,28 @@ class Lattice:
         """The natural log of each word's probability; 0 for an empty one."""
         out = np.zeros(len(words))
         for rows, of in _by_length(words):
-            out[:] += np.bincount(of, self.forward(rows, self.arcs(rows))[-1], len(words))
+            out[of] = self.forward(rows, self.arcs(rows))[-1]
+        for chars, at, of in _long_words(words):
+            arcs = self.long_arcs(chars, at)
+            out[of] = _sweep(arcs.end_column, arcs.begin, arcs.end, arcs.log_p, at[:-1] + np.arange(len(of)), arcs.places)[at[1:] + np.arange(len(of))]
         return out
 
+    def long_arcs(self, chars: np.ndarray, at: np.ndarray) -> LongArcs:
+        """All pieces in words of different lengths, which lie one after another in ``chars``."""
+        word = np.repeat(np.arange(len(at) - 1), np.diff(at))
+        live, h, found = np.arange(len(chars)), np.zeros(len(chars), np.uint64), []
+        for size in range(1, self.longest + 1):
+            room = live + size <= at[word[live] + 1]
+            live, h = live[room], h[room]
+            h = (h + chars[live + size - 1] + np.uint64(1)) * _P
+            piece = self.find(h)
+            hit = piece >= 0
+            found.append((live[hit], live[hit] + size, piece[hit]))
+        begin, end, piece = (np.concatenate(x) for x in zip(*found))
+        word = word[begin]
+        last = (end == at[word + 1]).astype(np.int64)
+        return LongArcs(begin + word, end + word, begin - at[word], end - at[word], word, last, piece, self.log_p[last, piece], len(chars) + len(at) - 1)
+
     def expected(self, words: pa.Array) -> np.ndarray:
         """How often each piece is expected in these words, as inner and as last piece."""
         count = np.zeros_like(self.log_p)
@@ -114,24 +135,71 @@ class Lattice:
                 onward = self.log_p[last, p] + rest[end, hit]
                 rest[begin, hit] = np.logaddexp(rest[begin, hit], onward)
                 count[last] += np.bincount(p, np.exp(total[begin, hit] + onward - total[-1, hit]), count.shape[1])
+        for chars, at, of in _long_words(words):
+            a, n = self.long_arcs(chars, at), np.arange(len(of))
+            total = _sweep(a.end_column, a.begin, a.end, a.log_p, at[:-1] + n, a.places)
+            rest = _sweep(-a.begin_column, a.end, a.begin, a.log_p, at[1:] + n, a.places)
+            share = np.exp(total[a.begin] + a.log_p + rest[a.end] - total[at[1:] + n][a.word])
+            np.add.at(count, (a.last, a.piece), share)
         return count
 
 
+@dataclass
+class LongArcs:
+    """Pieces in several words: the places of the prefixes they lead from and to, how long these prefixes are, the word, whether
+    the piece ends it, the piece and its log-probability. A word has one place more than bytes."""
+    begin: np.ndarray
+    end: np.ndarray
+    begin_column: np.ndarray
+    end_column: np.ndarray
+    word: np.ndarray
+    last: np.ndarray
+    piece: np.ndarray
+    log_p: np.ndarray
+    places: int
+
+
+def _sweep(column: np.ndarray, source: np.ndarray, target: np.ndarray, log_p: np.ndarray, starts: np.ndarray, places: int) -> np.ndarray:
+    """The log-probability of each place over all paths from ``starts``, taking the arcs in the order of ``column``."""
+    total = np.full(places, -np.inf)
+    total[starts] = 0
+    order = np.lexsort((target, column))
+    column, source, target, log_p = column[order], source[order], target[order], log_p[order]
+    groups = np.flatnonzero(np.append(True, np.diff(target) != 0))
+    edges = np.append(np.flatnonzero(np.append(True, np.diff(column) != 0)), len(column))
+    at = np.searchsorted(groups, edges)
+    for a, b, i, j in zip(edges[:-1].tolist(), edges[1:].tolist(), at[:-1].tolist(), at[1:].tolist()):
+        group = groups[i:j]
+        total[target[group]] = np.logaddexp.reduceat(total[source[a:b]] + log_p[a:b], group - a)
+    return total
+
+
+def _words_at(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all words, and where each begins and the last ends."""
+    return np.frombuffer(words.buffers()[2], np.uint8), np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
+
+
+def _long_words(words: pa.Array):
+    """Blocks of the words over ``SHORT_WORD`` bytes: their bytes, where each begins, and the number of each word."""
+    chars, ends = _words_at(words)
+    size = np.diff(ends)
+    long = np.flatnonzero(size > SHORT_WORD)
+    long = long[np.argsort(size[long], kind="stable")]
+    block = np.cumsum(size[long]) // LONG_BYTES
+    for of in np.split(long, np.flatnonzero(np.diff(block)) + 1) if len(long) else []:
+        yield chars[tx.spread(ends[of], size[of])].astype(np.uint64), np.append(0, np.cumsum(size[of])), of
+
+
 def _by_length(words: pa.Array):
-    """Blocks of words of equal length as rows of bytes, with the number of each word; longer ones in parts."""
-    chars, ends = np.frombuffer(words.buffers()[2], np.uint8), np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
+    """Blocks of words of equal length, up to ``SHORT_WORD``, as rows of bytes, with the number of each word."""
+    chars, ends = _words_at(words)
     size = np.diff(ends)
-    parts = -(-size // LONGEST_WORD)
-    of = np.repeat(np.arange(len(words)), parts)
-    nth = np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts)
-    begin = ends[of] + nth * LONGEST_WORD
-    size = np.minimum(ends[of + 1] - begin, LONGEST_WORD)
     order = np.argsort(size, kind="stable")
-    edges = np.searchsorted(size[order], np.arange(1, LONGEST_WORD + 2))
-    for length in range(1, LONGEST_WORD + 1):
+    edges = np.searchsorted(size[order], np.arange(1, SHORT_WORD + 2))
+    for length in range(1, SHORT_WORD + 1):
         for i in range(edges[length - 1], edges[length], BLOCK):
             here = order[i:min(i + BLOCK, edges[length])]
-            yield chars[begin[here][:, None] + np.arange(length)].astype(np.uint64), of[here]
+            yield chars[ends[here][:, None] + np.arange(length)].astype(np.uint64), here
 
 
 def lattice(tokenizer: str) -> Lattice:
@@ -152,7 +220,7 @@ def lattice(tokenizer: str) -> Lattice:
     order = np.argsort(slot, kind="stable")
     first = np.searchsorted(slot[order], np.arange(1 << _TABLE_BITS))
     depth = int(np.bincount(slot.astype(np.int64)).max())
-    return Lattice(first, distinct[order], depth, _log_share(weight[:, order]))
+    return Lattice(first, distinct[order], depth, _log_share(weight[:, order]), max(len(piece) for piece, _, _ in pieces))
 
 
 def _log_share(weight: np.ndarray) -> np.ndarray:
@@ -176,7 +244,7 @@ def estimate(words: DataFrame, start: Lattice, rounds: int) -> Lattice:
         sums = words.select("word").mapInArrow(count, "piece bigint, n double").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
         weight = np.where(np.isfinite(start.log_p), 1e-2, 0).ravel()
         weight[sums.column("piece").to_numpy()] += sums.column("n").to_numpy()
-        start = Lattice(start.first, start.hashes, start.depth, _log_share(weight.reshape(start.log_p.shape)))
+        start = Lattice(start.first, start.hashes, start.depth, _log_share(weight.reshape(start.log_p.shape)), start.longest)
     return start
 
 
@@ -195,10 +263,11 @@ def _log_words(count: np.ndarray, fallback: np.ndarray, t: Totals) -> np.ndarray
     """The natural log-probability of words in each class, from their counts by class (a row each) and their subword
     log-probability: each count gives up a share to the words of all classes, and these to the subword model."""
     every = count.sum(axis=0)
-    overall = (np.maximum(every - DISCOUNT, 0) + (DISCOUNT * t.words + 1) * np.exp(fallback)) / (t.tokens + 1)
     rest = (DISCOUNT * t.class_words + 1)[:, None]
+    # In logs throughout: a long word's probability is too small for a double.
     with np.errstate(divide="ignore"):
-        return np.log((np.maximum(count - DISCOUNT, 0) + rest * np.maximum(overall, 1e-300)) / (t.class_tokens + 1)[:, None])
+        overall = np.logaddexp(np.log(np.maximum(every - DISCOUNT, 0)), np.log(DISCOUNT * t.words + 1) + fallback) - np.log(t.tokens + 1)
+        return np.logaddexp(np.log(np.maximum(count - DISCOUNT, 0)), np.log(rest) + overall) - np.log(t.class_tokens + 1)[:, None]
 
 
 def _text_log_probability(word: np.ndarray, before: np.ndarray, log_p: np.ndarray, log_end: np.ndarray, share: np.ndarray) -> np.ndarray:
@@ -211,8 +280,10 @@ def _text_log_probability(word: np.ndarray, before: np.ndarray, log_p: np.ndarra
     earlier = np.empty(len(cell))
     earlier[order] = np.arange(len(cell)) - np.repeat(first, np.diff(np.append(first, len(cell))))
     place = np.log(FRESH + np.arange(len(cell)) - before[text])
-    out = np.stack([s + e + np.bincount(text, np.log(FRESH * p[word] + earlier) - place, len(before) - 1)
-                    for s, e, p in zip(np.log(share), log_end, np.exp(log_p))])
+    with np.errstate(divide="ignore"):
+        again = np.log(earlier)
+    out = np.stack([s + e + np.bincount(text, np.logaddexp(np.log(FRESH) + p[word], again) - place, len(before) - 1)
+                    for s, e, p in zip(np.log(share), log_end, log_p)])
     top = out.max(axis=0)
     return top + np.log(np.exp(out - top).sum(axis=0))
 

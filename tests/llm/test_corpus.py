@@ -244,6 +244,30 @@ def test_lattice_adds_up_all_segmentations():
     assert np.exp(model.log_probability(pa.array(words, pa.large_binary()))) == pytest.approx([brute(w) for w in words])
 
 
+def test_long_pieces_and_long_words_count_in_full():
+    from tokenizers import Tokenizer
+
+    model = language_model.lattice(VOCABULARY)
+    vocabulary = Tokenizer.from_file(VOCABULARY).get_vocab(with_added_tokens=False)
+    weight = {piece: 1 / (rank + 100) for piece, rank in vocabulary.items()}
+    every, longest = sum(weight.values()), max(map(len, weight))
+
+    def plain(word):
+        total = [0.0] + [-np.inf] * len(word)
+        for end in range(1, len(word) + 1):
+            for begin in range(max(0, end - longest), end):
+                p = weight.get(word[begin:end] + "</w>" * (end == len(word)))
+                if p:
+                    total[end] = np.logaddexp(total[end], total[begin] + np.log(p / every))
+        return total[-1]
+
+    words = ["international", "congratulations", "the" * 21 + "international", "internationalcongratulations" * 40, "the" * 30]
+    array = pa.array([w.encode() for w in words], pa.large_binary())
+    assert model.log_probability(array) == pytest.approx([plain(w) for w in words])
+    # Every byte of a word lies in one piece of each segmentation, and each has one last piece.
+    assert model.expected(array)[1].sum() == pytest.approx(len(words))
+
+
 @pytest.mark.parametrize("kind", ["toxic", "quality"])
 def test_classifiers_on_held_out_documents(spark, data_root, kind):
     folder = os.path.join(data_root, "sf0.1")
