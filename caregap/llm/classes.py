@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caregap.llm import features as ft
+from caregap.llm import text as tx
 
 BITS = 14
 
@@ -23,6 +26,24 @@ class Classes:
         """The likeliest class of each text."""
         return self._evidence(ft.word_counts(texts, BITS)).argmax(axis=0)
 
+    def shares(self, x: ft.Counts) -> np.ndarray:
+        """The probability of each class, a row each, for each text."""
+        share = self._evidence(x)
+        share = np.exp(share - share.max(axis=0))
+        return share / share.sum(axis=0)
+
+
+def _word_sums(x: ft.Counts, share: np.ndarray) -> np.ndarray:
+    """How often each hashed word occurs in each class."""
+    return np.stack([np.bincount(x.feature, x.count * s[x.text], 1 << BITS) for s in share])
+
+
+def _estimate(sums: np.ndarray, texts: np.ndarray) -> Classes:
+    """Classes from their word sums and numbers of texts, smoothed by the words of all classes."""
+    everything = sums.sum(axis=0) + 0.01
+    counts, weight = sums + 20 * everything / everything.sum(), texts + 0.5
+    return Classes(np.log(counts / counts.sum(axis=1, keepdims=True)), np.log(weight / weight.sum()))
+
 
 def fit(texts: pa.Array, n: int, rounds: int = 20, seed: int = 3) -> Classes:
     """Fit ``n`` classes to a sample, starting from texts that stand for many others."""
@@ -30,7 +51,6 @@ def fit(texts: pa.Array, n: int, rounds: int = 20, seed: int = 3) -> Classes:
     uniform = np.full((n, 1 << BITS), -np.log(1 << BITS))
     if not x.n_texts or not len(x.text):
         return Classes(uniform, np.full(n, -np.log(n)))
-    everything = np.bincount(x.feature, x.count, 1 << BITS) + 0.01
     rows = np.zeros((x.n_texts, 1 << BITS), np.float32)
     rows[x.text, x.feature] = np.sqrt(x.count)
     rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
@@ -44,10 +64,32 @@ def fit(texts: pa.Array, n: int, rounds: int = 20, seed: int = 3) -> Classes:
     share = np.zeros((n, x.n_texts))
     share[(rows @ rows[taken].T).argmax(axis=1), np.arange(x.n_texts)] = 1
     for _ in range(rounds):
-        counts = np.stack([np.bincount(x.feature, x.count * s[x.text], 1 << BITS) for s in share]) + 20 * everything / everything.sum()
-        weight = share.sum(axis=1) + 0.5
-        model = Classes(np.log(counts / counts.sum(axis=1, keepdims=True)), np.log(weight / weight.sum()))
-        share = model._evidence(x)
-        share = np.exp(share - share.max(axis=0))
-        share /= share.sum(axis=0)
+        model = _estimate(_word_sums(x, share), share.sum(axis=1))
+        share = model.shares(x)
     return model
+
+
+def refit(docs: DataFrame, start: Classes, rounds: int) -> Classes:
+    """Re-estimate the classes over the texts of all ``docs``. Tasks return only word sums by class."""
+    n = len(start.log_share)
+    for _ in range(rounds):
+        model = docs.sparkSession.sparkContext.broadcast(start)
+
+        def count(batches, model=model):
+            # The last column counts texts.
+            total = np.zeros((n, (1 << BITS) + 1))
+            for batch in tx.slices(batches):
+                x = ft.word_counts(batch.column("text"), BITS)
+                share = model.value.shares(x)
+                total[:, :-1] += _word_sums(x, share)
+                total[:, -1] += share.sum(axis=1)
+            at = np.flatnonzero(total.any(axis=0))
+            yield tx.record(feature=at, **{f"n{k}": total[k, at] for k in range(n)})
+
+        # As many rows as there are hashed words.
+        sums = (docs.select("text").mapInArrow(count, "feature bigint, " + ", ".join(f"n{k} double" for k in range(n)))
+                .groupBy("feature").agg(*(F.sum(f"n{k}").alias(f"n{k}") for k in range(n))).toArrow())
+        total = np.zeros((n, (1 << BITS) + 1))
+        total[:, sums.column("feature").to_numpy()] = np.stack([sums.column(f"n{k}").to_numpy() for k in range(n)])
+        start = _estimate(total[:, :-1], total[:, -1])
+    return start

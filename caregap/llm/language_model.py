@@ -34,6 +34,8 @@ from caregap.llm.tables import Scratch
 SLICE_BITS, SHORT_WORD, BLOCK = 12, 64, 20_000
 #: Bytes of longer words scored side by side.
 LONG_BYTES = 1 << 18
+#: How often the classes are re-estimated over all training texts.
+CLASS_ROUNDS = 5
 #: Taken off each word's count and given to the subword model.
 DISCOUNT = 0.75
 #: How many words of a text weigh as much as the model in saying what comes next.
@@ -292,11 +294,13 @@ def text_scores(docs: DataFrame, tokenizer: str, rounds: int = 1, n_classes: int
     """One row per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score (both log10).
 
     The words of documents held out (a fifth, by their id) are not learnt from. ``base_score`` is the plain unigram score
-    with half a count added to every word. Only the classes are fitted on a sample, of at most ``sample`` texts.
+    with half a count added to every word. The classes start from a sample of at most ``sample`` texts and are then re-estimated
+    over all texts that are learnt from.
     """
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession, "language_model")
     learnt = ft.learnable(parts=5, part=1)
-    model = spark.sparkContext.broadcast(classes.fit(ft.collect_texts(ft.text_sample(docs, learnt, sample)), n_classes))
+    start = classes.fit(ft.collect_texts(ft.text_sample(docs, learnt, sample)), n_classes)
+    model = spark.sparkContext.broadcast(classes.refit(docs.filter(learnt), start, CLASS_ROUNDS))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), (~learnt).alias("held_out"), "text",
                        F.shiftright(F.monotonically_increasing_id(), SLICE_BITS).alias("slice"))
     ns = [f"n{k}" for k in range(n_classes)]

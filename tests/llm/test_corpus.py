@@ -15,7 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from caregap.llm import (chat, components, decontamination, language_model, packing, quality, repeats, simhash, tables,
+from caregap.llm import (chat, classes, components, decontamination, language_model, packing, quality, repeats, simhash, tables,
                          token_files, toxicity, vector_search)
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -228,6 +228,27 @@ def test_base_score_and_counts_of_the_language_model(spark, docs, none, rows):
     assert language_model.text_scores(none, VOCABULARY).count() == 0
 
 
+def test_classes_learn_from_texts_outside_the_sample(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    languages = [[f"{mark}{i}" for i in range(40)] for mark in ("ab", "cd", "ef")]
+    texts = [" ".join(rng.choice(languages[i % 3], 60)) for i in range(150)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    fitted = []
+
+    def fit(sample, n, **options):  # a sample that misses the third language
+        return original(pa.array([t for i, t in enumerate(texts[:30]) if i % 3 < 2], pa.large_string()), n, **options)
+
+    original = classes.fit
+    monkeypatch.setattr(classes, "fit", fit)
+    broadcast = spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda x: fitted.append(x) or broadcast(x))
+    language_model.text_scores(table, VOCABULARY, n_classes=3)
+    model = [x for x in fitted if isinstance(x, classes.Classes)][-1]
+    x = classes.ft.word_counts(pa.array(texts[2::3], pa.large_string()), classes.BITS)
+    # Chance alone gives -log(2^14) = -9.7 a word, the language's own 40 words -3.7.
+    assert model._evidence(x).max(axis=0).mean() / 60 > -6
+
+
 def test_lattice_adds_up_all_segmentations():
     model = language_model.lattice(VOCABULARY)
 
