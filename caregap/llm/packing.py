@@ -21,8 +21,8 @@ from caregap.llm.tables import Scratch
 from caregap.llm.token_files import decode_blocks, encode_blocks
 from caregap.llm.tokenization import encoder
 
-#: BM25 saturation and length weight, and how many of a seed's strongest terms are looked up.
-K1, B, QUERY_TERMS = 1.2, 0.75, 24
+#: BM25 saturation and length weight.
+K1, B = 1.2, 0.75
 #: Text encoded at once, tokens of one shard of the index, and shards of one task.
 BATCH_BYTES, SHARD_TOKENS, TASK_SHARDS = 3 << 20, 1 << 20, 4
 #: How many of a document's strongest terms decide where it is sorted.
@@ -63,17 +63,14 @@ class Index:
         self.n = len(ends) - 1
         doc, term, weight = term_weights(ids, ends, idf, mean_length)
         self.row_ends = np.searchsorted(doc, np.arange(self.n + 1))
-        self.terms, self.row_weight = term, weight
+        self.terms = term
         order = np.argsort(term, kind="stable")
         self.doc, self.weight = doc[order], weight[order]
         self.list_ends = np.searchsorted(term[order], np.arange(len(idf) + 1))
 
     def scores(self, seed: int) -> np.ndarray:
-        """The score of every document for the strongest terms of document ``seed``."""
-        row = slice(self.row_ends[seed], self.row_ends[seed + 1])
-        terms, weight = self.terms[row], self.row_weight[row]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-weight, QUERY_TERMS)[:QUERY_TERMS]]
+        """The score of every document for all terms of document ``seed``."""
+        terms = self.terms[self.row_ends[seed]:self.row_ends[seed + 1]]
         at = tx.spread(self.list_ends[terms], self.list_ends[terms + 1] - self.list_ends[terms])
         return np.bincount(self.doc[at], self.weight[at], self.n)
 
@@ -109,6 +106,11 @@ def fill_windows(index: Index, length: np.ndarray, size: int) -> list[list[tuple
         windows.append(window)
 
 
+def rest_windows(ids: np.ndarray, ends: np.ndarray, size: int, idf: np.ndarray, mean_length: float) -> list[list[tuple[int, int, int]]]:
+    """Windows of what each document leaves over after its full ones; the documents are matched as a whole."""
+    return fill_windows(Index(ids, ends, idf, mean_length), np.diff(ends) % size, size)
+
+
 def _tokenize(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     def run(batches):
         for batch in tx.slices(batches, limit=BATCH_BYTES):
@@ -189,8 +191,7 @@ def pack(docs: DataFrame, tokenizer: str, end: int = 0, size: int = 1024) -> Dat
             # Whole windows first: one piece, one sequence each.
             doc = np.repeat(np.arange(len(count)), full)
             start = (np.arange(len(doc)) - np.repeat(np.cumsum(full) - full, full)) * size
-            where = tx.spread(ends[1:] - rest, rest)
-            windows = fill_windows(Index(ids[where], np.append(0, np.cumsum(rest)), statistics.value[0], mean_length), rest, size)
+            windows = rest_windows(ids, ends, size, statistics.value[0], mean_length)
             piece = np.array([p for w in windows for p in w], np.int64).reshape(-1, 3)
             pieces = np.array([len(w) for w in windows], np.int64)
             length = np.append(np.full(len(doc), size), piece[:, 2])

@@ -189,6 +189,17 @@ def test_related_documents_share_windows_wherever_they_are_read(spark):
     assert len(mixed) <= 3  # where one topic runs out and the next begins
 
 
+def test_long_documents_are_matched_as_a_whole():
+    # The first document's last three tokens resemble the second document, the document as a whole the third.
+    ids = np.array([1] * 6 + [2] * 3 + [2, 3, 3] + [1] * 3)
+    assert packing.rest_windows(ids, np.array([0, 9, 12, 15]), 6, np.ones(4), 5.0)[0] == [(0, 0, 3), (2, 0, 3)]
+
+
+def test_every_term_of_a_document_is_looked_up():
+    ids = np.append(np.arange(40), 39)
+    assert packing.Index(ids, np.array([0, 40, 41]), np.linspace(2, 1, 40), 20.0).scores(0)[1] > 0
+
+
 def test_neighbours_match_all_scores(spark):
     rng = np.random.default_rng(5)
     vectors = [(i, rng.integers(-3, 4, 3).astype(float).tolist()) for i in range(700)]
