@@ -7,7 +7,7 @@ of being coerced. Everything runs in the JVM; no Python touches a row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from caregap.functions.columns import trim_ws
@@ -30,6 +30,12 @@ ABSTRACTION_TYPES = {
 }
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let objects repeat a key, as JSON does; the last value counts. Spark reads this from the session when a query runs, so
+    every function that parses JSON sets it and leaves it set."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def vtype(v: Column) -> Column:
     """The JSON type name of a variant (``OBJECT<...>``, ``ARRAY<...>``, ``STRING``, ``VOID`` ...)."""
     return F.schema_of_variant(v)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caregap.functions.abstraction_json import (
-    ABSTRACTION_COLUMNS, abstraction_fields, as_int, as_string, field, is_object, parse_object, unfence,
+    ABSTRACTION_COLUMNS, abstraction_fields, allow_repeated_keys, as_int, as_string, field, is_object, parse_object, unfence,
 )
 from caregap.functions.columns import decimal_mean_half_up, empty_if_null, pct, trim_ws, utc_instant
 
@@ -47,6 +47,7 @@ REPLY_OBJECT = "_reply_object"
 def with_reply_object(df: DataFrame, reply_col: str = "reply_text") -> DataFrame:
     """Add the parsed reply object as its own column, so the JSON is parsed once per row rather than once
     per field (the optimizer keeps a costly expression used many times in its own projection)."""
+    allow_repeated_keys(df.sparkSession)
     return df.withColumn(REPLY_OBJECT, parse_object(unfence(F.col(reply_col))))
 
 
@@ -238,6 +239,7 @@ def audit_event_struct(events: DataFrame) -> DataFrame:
 
 def read_audit(lines: DataFrame) -> DataFrame:
     """Typed events from raw log lines ``(log_file, line_no, line)``; unusable lines are skipped."""
+    allow_repeated_keys(lines.sparkSession)
     v = lines.select("log_file", "line_no", parse_object(F.col("line")).alias("v")).filter(F.col("v").isNotNull())
     result = field(F.col("v"), "abstraction_result")
     v = v.withColumn("_result", F.when(is_object(result), result))
@@ -289,9 +291,16 @@ def flatten_audit(events: DataFrame) -> DataFrame:
     )
 
 
-def summable_confidence(conf: Column) -> Column:
-    """Confidence as an exact decimal for sums; NULL, NaN and values of 10^15 and more, which no model means, count as 0."""
-    return F.when(F.abs(conf) < 1e15, conf).otherwise(0.0).cast("decimal(38,12)")
+def confidence_sums(conf: Column) -> tuple[Column, Column]:
+    """Two sums of confidences, NULL counting as 0: values below 10^15 as an exact decimal, and larger ones, which would not
+    fit it, as a double (NULL when there are none)."""
+    small = F.abs(conf) < 1e15
+    return F.sum(F.when(small, conf).otherwise(0.0).cast("decimal(38,12)")), F.sum(F.when(~small, conf))
+
+
+def mean_confidence(exact: Column, large: Column, n: Column) -> Column:
+    """The mean from both sums, rounded half up to three decimals."""
+    return F.when(large.isNull(), decimal_mean_half_up(exact, n, 3)).otherwise((large + exact.cast("double")) / n)
 
 
 def audit_stats_agg(events: DataFrame, *group: str) -> DataFrame:
@@ -301,16 +310,17 @@ def audit_stats_agg(events: DataFrame, *group: str) -> DataFrame:
     sum; a NULL confidence is not low.
     """
     conf = F.col("confidence_score")
+    exact, large = confidence_sums(conf)
     agg = [F.count(F.lit(1)).alias("total_abstractions"),
            F.count_if(F.col("has_care_gap")).alias("gaps_identified"),
-           F.sum(summable_confidence(conf)).alias("_conf_sum"),
+           exact.alias("_conf_sum"), large.alias("_conf_large"),
            F.count_if(conf.isNotNull() & (conf < 0.6)).alias("low_confidence_flags"),
            F.max("abstracted_at").alias("last_abstracted_at")]
     g = events.groupBy(*group).agg(*agg) if group else events.agg(*agg)
     return g.select(
         *group, "total_abstractions", "gaps_identified",
         pct(F.col("gaps_identified"), F.col("total_abstractions")).alias("gap_rate_pct"),
-        decimal_mean_half_up(F.col("_conf_sum"), F.col("total_abstractions"), 3).alias("avg_confidence_score"),
+        mean_confidence(F.col("_conf_sum"), F.col("_conf_large"), F.col("total_abstractions")).alias("avg_confidence_score"),
         "low_confidence_flags", "last_abstracted_at")
 
 

@@ -50,13 +50,14 @@ def diagnosed_pairs(conditions: DataFrame, code_sets: DataFrame, small: bool | N
 
 
 def treated_pairs(medications: DataFrame, code_sets: DataFrame, params: DataFrame,
-                  lookback_days: int | None = None, small: bool | None = None) -> DataFrame:
-    """Distinct (measure_name, patient_id) with a listed drug started within the lookback.
+                  lookback_days: int | None = None, small: bool | None = None, by_class: bool = False) -> DataFrame:
+    """Distinct (measure_name, patient_id) with a listed drug started within the lookback, with ``by_class`` also per class_name.
 
     Stopped drugs and future starts count; rows without a start do not. ``lookback_days`` overrides
     each spec's own lookback.
     """
-    med = kind_codes(code_sets, "medication").select("measure_name", F.col("code").alias("rxnorm_code"))
+    group = ["measure_name", "class_name"] if by_class else ["measure_name"]
+    med = kind_codes(code_sets, "medication").select(*group, F.col("code").alias("rxnorm_code"))
     lb = params.select("measure_name", F.col("lookback_days").alias("_lookback"))
     codes = code_side(med.join(lb, "measure_name"), small)
     limit = F.lit(lookback_days) if lookback_days is not None else F.col("_lookback")
@@ -64,7 +65,7 @@ def treated_pairs(medications: DataFrame, code_sets: DataFrame, params: DataFram
             .select("patient_id", "rxnorm_code", "days_since_start")
             .join(codes, "rxnorm_code")
             .filter(F.col("days_since_start") <= limit)
-            .select("measure_name", "patient_id").distinct())
+            .select(*group, "patient_id").distinct())
 
 
 def failing(value: Column, threshold: Column, direction: Column) -> Column:

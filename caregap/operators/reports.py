@@ -63,6 +63,26 @@ def kpi_cards(registry: DataFrame) -> DataFrame:
     )
 
 
+def dashboard_kpi_cube(registry: DataFrame, filters: tuple[str, ...] = ("gender", "race", "state")) -> DataFrame:
+    """Headline numbers for every choice of the filters that some patient passes; NULL means that a column is not filtered.
+
+    Patients are first counted per combination of stored values, and only these counts are rolled up. ``grouping`` tells a
+    column that is not filtered from a missing value, which no choice names.
+    """
+    counts = registry.groupBy(*filters).agg(
+        F.count(F.lit(1)).alias("total"), F.count_if("has_care_gap").alias("gaps"),
+        F.count_if("on_beta_blocker").alias("bb"), F.count_if("on_ace_arb").alias("ace"))
+    cube = counts.cube(*filters).agg(*[F.sum(c).alias(c) for c in ("total", "gaps", "bb", "ace")],
+                                     *[F.grouping(c).alias(f"any_{c}") for c in filters])
+    for c in filters:
+        cube = cube.filter((F.col(f"any_{c}") == 1) | F.col(c).isNotNull())
+    # Without any patient the row of totals has no number.
+    total = F.col("total")
+    return cube.filter(total > 0).select(
+        *filters, "total", "gaps", (total - F.col("gaps")).alias("fully_treated"), pct(F.col("gaps"), total).alias("gap_rate_pct"),
+        pct(F.col("bb"), total).alias("beta_blocker_rate_pct"), pct(F.col("ace"), total).alias("ace_arb_rate_pct"))
+
+
 def gap_reason_counts(registry: DataFrame, gaps_only: bool = True) -> DataFrame:
     rows = registry.filter(F.col("has_care_gap")) if gaps_only else registry
     return (rows.groupBy("gap_reason").agg(F.count(F.lit(1)).alias("patient_count"))

@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregap.functions.columns import decimal_mean_half_up, pct
+from caregap.functions.columns import pct
 from caregap.operators import abstraction
 from caregap.session import checkpoint_root
 
@@ -34,10 +34,11 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def partial_stats(events: DataFrame) -> DataFrame:
     """Mergeable per-measure sums of a set of events (counts, exact confidence sum, latest time)."""
     conf = F.col("confidence_score")
+    exact, large = abstraction.confidence_sums(conf)
     return events.groupBy("measure_name").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("has_care_gap")).alias("gaps"),
-        F.sum(abstraction.summable_confidence(conf)).alias("conf_sum"),
+        exact.alias("conf_sum"), large.alias("conf_large"),
         F.count_if(conf.isNotNull() & (conf < 0.6)).alias("low"),
         F.max("abstracted_at").alias("last_at"))
 
@@ -45,12 +46,12 @@ def partial_stats(events: DataFrame) -> DataFrame:
 def stats_from_partials(partials: DataFrame) -> DataFrame:
     g = partials.groupBy("measure_name").agg(
         F.sum("total").alias("total_abstractions"), F.sum("gaps").alias("gaps_identified"),
-        F.sum("conf_sum").alias("_conf"), F.sum("low").alias("low_confidence_flags"),
+        F.sum("conf_sum").alias("_conf"), F.sum("conf_large").alias("_large"), F.sum("low").alias("low_confidence_flags"),
         F.max("last_at").alias("last_abstracted_at"))
     return g.select(
         "measure_name", F.col("total_abstractions").cast("long"), F.col("gaps_identified").cast("long"),
         pct(F.col("gaps_identified"), F.col("total_abstractions")).alias("gap_rate_pct"),
-        decimal_mean_half_up(F.col("_conf"), F.col("total_abstractions"), 3).alias("avg_confidence_score"),
+        abstraction.mean_confidence(F.col("_conf"), F.col("_large"), F.col("total_abstractions")).alias("avg_confidence_score"),
         F.col("low_confidence_flags").cast("long"), "last_abstracted_at")
 
 
