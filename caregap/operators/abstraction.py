@@ -30,15 +30,18 @@ AUDIT_KEYS = ("audit_id", "patient_id", "condition", "measure_name", "abstractio
               "abstracted_at", "note_length_chars", "error")
 
 
-def build_prompts(notes: DataFrame, condition: str = "heart_failure",
-                  measure_name: str = "HF_GDMT_GAP") -> DataFrame:
-    """The model message of every note; a NULL patient id or note becomes the empty string."""
-    pid = empty_if_null("patient_id")
-    prompt = F.concat(
-        F.lit("Patient ID: "), pid, F.lit("\nCondition: "), F.lit(condition),
+def prompt_text(condition: str | Column, measure_name: str | Column) -> Column:
+    """The model message of a note; a NULL patient id or note becomes the empty string."""
+    return F.concat(
+        F.lit("Patient ID: "), empty_if_null("patient_id"), F.lit("\nCondition: "), F.lit(condition),
         F.lit("\nQuality Measure: "), F.lit(measure_name), F.lit("\n\nClinical Note:\n"),
         empty_if_null("clinical_note"))
-    return notes.select("note_id", pid.alias("patient_id"), prompt.alias("prompt"))
+
+
+def build_prompts(notes: DataFrame, condition: str = "heart_failure",
+                  measure_name: str = "HF_GDMT_GAP") -> DataFrame:
+    return notes.select("note_id", empty_if_null("patient_id").alias("patient_id"),
+                        prompt_text(condition, measure_name).alias("prompt"))
 
 
 REPLY_OBJECT = "_reply_object"
@@ -118,16 +121,13 @@ def arrow_batch_rows(spark, rows: int = MODEL_BATCH_ROWS):
             spark.conf.set(key, before)
 
 
-CALL_SCHEMA = T.StructType([
-    T.StructField("note_id", T.LongType()),
-    T.StructField("reply_text", T.StringType()),
-    T.StructField("error", T.StringType()),
-    T.StructField("called_at", T.TimestampType()),
-])
+REPLY_FIELDS = [T.StructField("reply_text", T.StringType()), T.StructField("error", T.StringType()),
+                T.StructField("called_at", T.TimestampType())]
 
 
-def call_model(prompts: DataFrame, model: Callable[[str], str], concurrency: int = 1) -> DataFrame:
-    """``(note_id, reply_text, error, called_at)``: one model call per prompt row.
+def call_model(prompts: DataFrame, model: Callable[[str], str], concurrency: int = 1,
+               keys: tuple[str, ...] = ("note_id",)) -> DataFrame:
+    """The ``keys`` columns with ``reply_text``, ``error`` and ``called_at``: one model call per prompt row.
 
     Runs in ``mapInPandas`` over Arrow batches; an exception from the model becomes a row with a NULL
     reply and the error text. With ``concurrency`` above 1 each task keeps that many calls in flight
@@ -155,20 +155,22 @@ def call_model(prompts: DataFrame, model: Callable[[str], str], concurrency: int
             for pdf in batches:
                 prompts_ = list(pdf["prompt"])
                 results = list(pool.map(one, prompts_)) if pool else [one(p) for p in prompts_]
-                yield pd.DataFrame({"note_id": pdf["note_id"].astype("int64"),
+                yield pd.DataFrame({**{k: pdf[k] for k in keys},
                                     "reply_text": [r[0] for r in results], "error": [r[1] for r in results],
                                     "called_at": pd.to_datetime([r[2] for r in results])})
         finally:
             if pool:
                 pool.shutdown()
 
-    return prompts.select("note_id", "prompt").mapInPandas(calls, CALL_SCHEMA)
+    schema = T.StructType([prompts.schema[k] for k in keys] + REPLY_FIELDS)
+    return prompts.select(*keys, "prompt").mapInPandas(calls, schema)
 
 
-def abstract_replies(prompts: DataFrame, calls: DataFrame) -> DataFrame:
+def abstract_replies(prompts: DataFrame, calls: DataFrame, keys: tuple[str, ...] = ("note_id",)) -> DataFrame:
     """Join stored model calls back to their prompts and parse them."""
-    j = with_reply_object(prompts.select("note_id", "patient_id").join(calls, "note_id", "inner"))
-    return j.select("note_id", "patient_id", "reply_text", *parsed_reply(F.col("reply_text"), F.col("error")),
+    about = prompts.drop("prompt")
+    j = with_reply_object(about.join(calls, list(keys), "inner"))
+    return j.select(*about.columns, "reply_text", *parsed_reply(F.col("reply_text"), F.col("error")),
                     "called_at")
 
 
@@ -194,10 +196,10 @@ def abstract_notes(notes: DataFrame, model: Callable[[str], str], condition: str
     return abstract_replies(prompts, calls).drop("called_at")
 
 
-def audit_id(run_id: str | Column, key: Column) -> Column:
-    """A stable text id from the run id and a reply or note key (SHA-256, hex)."""
+def audit_id(run_id: str | Column, *key: Column) -> Column:
+    """A stable text id from the run id and the key of a reply, note or group of replies (SHA-256, hex)."""
     rid = F.lit(run_id) if isinstance(run_id, str) else run_id
-    return F.sha2(F.concat_ws("\u001f", rid, key.cast("string")), 256)
+    return F.sha2(F.concat_ws("\u001f", rid, *(k.cast("string") for k in key)), 256)
 
 
 def note_lengths(notes: DataFrame) -> DataFrame:

@@ -24,11 +24,12 @@ class Staged:
     spark: SparkSession
     folder: str
     as_of: dt.date = AS_OF
+    frames: dict[str, DataFrame] | None = None  # tables to use instead of the folder's
     _cache: dict = field(default_factory=dict)
 
     @property
     def raw(self) -> Tables:
-        return self._get("raw", lambda: Tables(self.spark, self.folder))
+        return self._get("raw", lambda: Tables(self.spark, self.folder, self.frames))
 
     def _get(self, key, build):
         if key not in self._cache:

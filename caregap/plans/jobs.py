@@ -198,23 +198,28 @@ def refresh_dashboard_tables_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_csv(spark: SparkSession, folder: str, out_dir: str | None = None, as_of: dt.date = AS_OF,
-               run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Write the flagship registry as ``heart_failure_gaps_<YYYYMMDD>.csv`` and read it back as text."""
+               run_ts: dt.datetime = RUN_TS, single_file: bool = True) -> DataFrame:
+    """Write the flagship registry as ``heart_failure_gaps_<YYYYMMDD>.csv`` and read it back as text.
+
+    One file suits a spreadsheet; for a large registry turn ``single_file`` off to get a folder of parts written in parallel.
+    """
     s = Staged(spark, folder, as_of)
     reg = registry.gap_registry(hf_cohort(s, run_ts), s.medications, run_ts)
     out_dir = _out(spark, out_dir, "exports")
-    path = files.write_single_csv(reg, os.path.join(out_dir, files.dated_export_name("heart_failure", as_of)))
+    write = files.write_single_csv if single_file else files.write_csv_parts
+    path = write(reg, os.path.join(out_dir, files.dated_export_name("heart_failure", as_of)))
     return files.read_csv_as_text(spark, path)
 
 
-def export_audit_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten the audit log (in log order) into one headered CSV; returns the flattened rows in order."""
+def export_audit_csv(spark: SparkSession, folder: str, out_dir: str | None = None, single_file: bool = True) -> DataFrame:
+    """Flatten the audit log (in log order) into one headered CSV, or into a folder of parts without ``single_file``; returns the
+    flattened rows in order."""
     checkpoint_root(spark)
     lines = Staged(spark, folder).raw.audit_lines
     flat = abstraction.flatten_audit(abstraction.read_audit(lines).orderBy("log_file", "line_no")).checkpoint()
     out_dir = _out(spark, out_dir, "audit_exports")
-    files.write_single_csv(flat, os.path.join(out_dir, "audit_log_export.csv"),
-                           timestamp_format="yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    write = files.write_single_csv if single_file else files.write_csv_parts
+    write(flat, os.path.join(out_dir, "audit_log_export.csv"), timestamp_format="yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     return flat
 
 

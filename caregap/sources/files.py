@@ -63,24 +63,29 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[na_to_null(n).alias(n) for n in names])
 
 
+def csv_exports(spark: SparkSession, src: str, tables: tuple[str, ...]) -> dict[str, DataFrame]:
+    """Every present ``<table>.csv`` of a folder as an all-text table with normalized headers."""
+    fs, jpath = _fs(spark, src)
+    if not fs.exists(jpath) or not fs.getFileStatus(jpath).isDirectory():
+        raise FileNotFoundError(f"no export folder {src}")
+    present = {os.path.splitext(st.getPath().getName())[0].lower(): st.getPath().toString()
+               for st in fs.listStatus(jpath) if st.getPath().getName().lower().endswith(".csv")}
+    return {t: normalize_headers(read_raw_csv(spark, present[t])) for t in tables if t in present}
+
+
 def load_raw_tables(spark: SparkSession, src: str, dest: str,
                     tables: tuple[str, ...] = ("patients", "encounters", "conditions", "medications",
                                                "observations", "procedures", "allergies", "careplans")) -> DataFrame:
     """Load every present ``<table>.csv`` of ``src`` as raw all-text tables published under ``dest``.
 
-    Headers are normalized and NA tokens become NULL. All loaded tables form one new published version
+    An export is a CSV file or a folder of CSV parts, which are read in parallel. Headers are normalized and NA tokens become NULL. All loaded tables form one new published version
     (see ``caregap.sources.published``), which replaces the earlier load for readers once complete. A
     missing file is skipped; a missing folder is an error. Returns one row per loaded table with its row
     count (read back from the written table) and column count.
     """
     from caregap.sources.published import publish_tables
 
-    fs, jpath = _fs(spark, src)
-    if not fs.exists(jpath) or not fs.getFileStatus(jpath).isDirectory():
-        raise FileNotFoundError(f"no export folder {src}")
-    present = {os.path.splitext(st.getPath().getName())[0].lower(): st.getPath().toString()
-               for st in fs.listStatus(jpath) if st.getPath().getName().lower().endswith(".csv")}
-    frames = {t: normalize_headers(read_raw_csv(spark, present[t])) for t in tables if t in present}
+    frames = csv_exports(spark, src, tables)
     if not frames:
         return spark.createDataFrame([], "table_name string, row_count bigint, column_count int")
     version = publish_tables(spark, dest, frames)
@@ -103,6 +108,21 @@ def _csv_field(value: str) -> str:
     return '"' + value.replace('"', '""') + '"' if re.search(r'[",\r\n]', value) else value
 
 
+def _no_blank_lines(df: DataFrame) -> DataFrame:
+    """A lone empty field would be a blank line, which CSV readers skip; it is written as an empty text in quotes instead."""
+    if len(df.columns) == 1 and dict(df.dtypes)[df.columns[0]] == "string":
+        return df.select(F.coalesce(F.col(f"`{df.columns[0]}`"), F.lit("")).alias(df.columns[0]))
+    return df
+
+
+def write_csv_parts(df: DataFrame, target: str, timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss'Z'") -> str:
+    """Write ``df`` as a folder of headered CSV parts, in parallel: the form for tables of any size. Values are written as by
+    ``write_single_csv``; an earlier folder is replaced."""
+    options = {**CSV_WRITE_OPTIONS, "header": "true", "timestampFormat": timestamp_format}
+    _no_blank_lines(df).write.mode("overwrite").options(**options).csv(target)
+    return target
+
+
 def write_single_csv(df: DataFrame, target: str,
                      timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss'Z'") -> str:
     """Write ``df`` as one headered CSV file at ``target``, keeping the row order of ``df``.
@@ -115,9 +135,7 @@ def write_single_csv(df: DataFrame, target: str,
     """
     spark = df.sparkSession
     staging = f"{target}._parts-{uuid.uuid4().hex}"
-    if len(df.columns) == 1 and dict(df.dtypes)[df.columns[0]] == "string":
-        # A lone empty field would be a blank line, which CSV readers skip; write it quoted instead.
-        df = df.select(F.coalesce(F.col(f"`{df.columns[0]}`"), F.lit("")).alias(df.columns[0]))
+    df = _no_blank_lines(df)
     header = ",".join(_csv_field(c) for c in df.columns) + "\n"
     df.write.options(**{**CSV_WRITE_OPTIONS, "timestampFormat": timestamp_format}).csv(staging)
     fs, _ = _fs(spark, staging)

@@ -28,14 +28,28 @@ def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+class Version:
+    """A new version in the making: tables are written and can be read back at once; readers see them after ``publish``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.path = spark, f"{root.rstrip('/')}/{new_version()}"
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+    def publish(self) -> str:
+        fs, _, jvm = _fs(self.spark, self.path)
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{MARKER}"), False).close()
+        return self.path
+
+
 def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
     """Write every table into one new version folder, then mark the version complete."""
-    version = f"{root.rstrip('/')}/{new_version()}"
+    version = Version(spark, root)
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{version}/{name}")
-    fs, _, jvm = _fs(spark, version)
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{version}/{MARKER}"), False).close()
-    return version
+        version.write(name, df)
+    return version.publish()
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:

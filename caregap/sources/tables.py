@@ -49,12 +49,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the tables of one folder: ``Tables(spark, folder).patients``."""
+    """Lazy accessor for the tables of one folder: ``Tables(spark, folder).patients``. Given ``frames`` stand in for its files."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

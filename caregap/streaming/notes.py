@@ -30,8 +30,7 @@ from caregap.sources import files
 #: Notes whose replies are committed together; a stop loses the replies of one such group at most.
 NOTES_AT_ONCE = 10_000
 
-CLAIMS = "run_id string, note_id bigint"
-REPLIES = "run_id string, note_id bigint, reply_text string, error string, called_at timestamp"
+REPLY = "reply_text string, error string, called_at timestamp"
 
 EVENT_COLUMNS = ("note_id", "audit_id", "patient_id", "condition", "measure_name", *ABSTRACTION_COLUMNS,
                  "model_used", "abstracted_at", "note_length_chars", "error")
@@ -42,50 +41,59 @@ def _path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _stored(spark: SparkSession, path: str, schema: str, run_id: str) -> DataFrame:
+def _stored(prompts: DataFrame, path: str, run_id: str, keys: tuple[str, ...], columns: str = "") -> DataFrame:
     """The run's rows of a stored table; the schema is declared since a first write that stopped leaves a folder without files."""
+    spark, types = prompts.sparkSession, dict(prompts.dtypes)
+    schema = ", ".join(["run_id string", *(f"{k} {types[k]}" for k in keys), *([columns] if columns else [])])
     fs, p = _path(spark, path)
     rows = spark.read.schema(schema).parquet(path) if fs.exists(p) else spark.createDataFrame([], schema)
     return rows.filter(F.col("run_id") == run_id).drop("run_id")
 
 
-def _call_in_groups(prompts: DataFrame, model: Callable[[str], str], calls_dir: str, run_id: str, concurrency: int,
-                    notes_at_once: int) -> None:
-    """Send every note that the run has not claimed yet to the model, one committed group after another."""
+def call_once(prompts: DataFrame, model: Callable[[str], str], calls_dir: str, run_id: str, concurrency: int = 1,
+              notes_at_once: int = NOTES_AT_ONCE, keys: tuple[str, ...] = ("note_id",)) -> DataFrame:
+    """Send every prompt that the run has not claimed yet to the model, one committed group after another.
+
+    ``keys`` name a prompt. Returns the run's stored replies: the keys, reply_text, error and called_at.
+    """
     spark = prompts.sparkSession
     claims, replies = f"{calls_dir}/claims", f"{calls_dir}/replies"
 
     def add(rows: DataFrame, path: str) -> None:
         rows.select(F.lit(run_id).alias("run_id"), "*").write.mode("append").partitionBy("run_id").parquet(path)
 
-    claimed = _stored(spark, claims, CLAIMS, run_id)
-    lost = claimed.join(_stored(spark, replies, REPLIES, run_id), "note_id", "left_anti").select(
-        "note_id", F.lit(None).cast("string").alias("reply_text"),
+    def stored() -> DataFrame:
+        return _stored(prompts, replies, run_id, keys, REPLY)
+
+    claimed = _stored(prompts, claims, run_id, keys)
+    lost = claimed.join(stored(), list(keys), "left_anti").select(
+        *keys, F.lit(None).cast("string").alias("reply_text"),
         F.lit("stopped before the reply was stored").alias("error"), F.current_timestamp().alias("called_at")).checkpoint()
     if not lost.isEmpty():
         add(lost, replies)
 
-    pending = prompts.join(claimed, "note_id", "left_anti")
+    pending = prompts.select(*keys, "prompt").join(claimed, list(keys), "left_anti")
     groups = -(-pending.count() // notes_at_once)
     if not groups:
-        return
+        return stored()
     # Written once by group, so that each group reads its own notes only.
     waiting = new_run_dir(spark, "waiting_notes")
     fs, folder = _path(spark, waiting)
     try:
-        (pending.withColumn("group", F.pmod(F.xxhash64("note_id"), F.lit(groups)).cast("int"))
+        (pending.withColumn("group", F.pmod(F.xxhash64(*keys), F.lit(groups)).cast("int"))
          .repartition("group").write.partitionBy("group").parquet(waiting))
         schema = pending.schema
         for group in range(groups):
             if not fs.exists(_path(spark, f"{waiting}/group={group}")[1]):
                 continue
             part = spark.read.schema(schema).parquet(f"{waiting}/group={group}")
-            add(part.select("note_id").coalesce(1), claims)
-            spread = part.repartition(spark.sparkContext.defaultParallelism, "note_id")
+            add(part.select(*keys).coalesce(1), claims)
+            spread = part.repartition(spark.sparkContext.defaultParallelism, *keys)
             with abstraction.arrow_batch_rows(spark):
-                add(abstraction.call_model(spread, model, concurrency), replies)
+                add(abstraction.call_model(spread, model, concurrency, keys), replies)
     finally:
         fs.delete(folder, True)
+    return stored()
 
 
 def logged_audit_ids(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -93,6 +101,12 @@ def logged_audit_ids(spark: SparkSession, log_dir: str) -> DataFrame:
     return abstraction.read_audit(lines).select("audit_id").filter(F.col("audit_id").isNotNull()).distinct()
 
 
+def log_new_events(events: DataFrame, log_dir: str) -> None:
+    """Append the events whose audit_id is not in the log yet."""
+    new = events.join(logged_audit_ids(events.sparkSession, log_dir), "audit_id", "left_anti")
+    files.append_audit(abstraction.audit_event_struct(new), log_dir)
+
+
 def abstract_and_log(notes: DataFrame, model: Callable[[str], str], log_dir: str, calls_dir: str, run_id: str,
                      model_name: str, condition: str = "heart_failure", measure_name: str = "HF_GDMT_GAP",
                      concurrency: int = 1, notes_at_once: int = NOTES_AT_ONCE) -> None:
@@ -101,9 +115,7 @@ def abstract_and_log(notes: DataFrame, model: Callable[[str], str], log_dir: str
     checkpoint_root(spark)
     notes = notes.dropDuplicates(["note_id"])
     prompts = abstraction.build_prompts(notes, condition, measure_name)
-    _call_in_groups(prompts, model, calls_dir, run_id, concurrency, notes_at_once)
-
-    run_calls = _stored(spark, f"{calls_dir}/replies", REPLIES, run_id)
+    run_calls = call_once(prompts, model, calls_dir, run_id, concurrency, notes_at_once)
     mine = run_calls.join(notes.select("note_id"), "note_id", "left_semi")
     parsed = abstraction.abstract_replies(prompts, mine)
     events = (parsed.join(abstraction.note_lengths(notes), "note_id", "left")
@@ -112,8 +124,7 @@ def abstract_and_log(notes: DataFrame, model: Callable[[str], str], log_dir: str
                       *ABSTRACTION_COLUMNS, F.lit(model_name).alias("model_used"),
                       F.col("called_at").alias("abstracted_at"),
                       F.coalesce("note_length_chars", F.lit(0)).cast("int").alias("note_length_chars"), "error"))
-    new_events = events.join(logged_audit_ids(spark, log_dir), "audit_id", "left_anti")
-    files.append_audit(abstraction.audit_event_struct(new_events), log_dir)
+    log_new_events(events, log_dir)
 
 
 def run_events(notes: DataFrame, log_dir: str, run_id: str) -> DataFrame:
