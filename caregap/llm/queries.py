@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregap.llm import decontamination, language_model, packing, quality, repeats, simhash, token_files, toxicity, vector_search
+from caregap.llm import decontamination, language_model, minhash, packing, quality, repeats, simhash, token_files, toxicity, vector_search
 from caregap.session import new_run_dir
 
 
@@ -42,6 +42,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, folder, "documents"), shingle=4, radius=4)
 
 
+def near_duplicate_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document by the similarity of its word shingles."""
+    return minhash.near_duplicate_sets(table(spark, folder, "documents"), shingle=4, percent=80)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 1024 tokens."""
     return packing.packed_digests(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end=0, size=1024)

@@ -98,3 +98,27 @@ def one_list(values: pa.Array | np.ndarray) -> pa.Array:
     """All values as the list of a single row."""
     values = values if isinstance(values, pa.Array) else pa.array(values)
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+_CODE = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
+_BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
+
+
+def mixed(h: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit hashes."""
+    h = (h ^ (h >> np.uint64(32))) * _MIX
+    return h ^ (h >> np.uint64(29))
+
+
+def hashed_words(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word (run of non-white-space) of all texts, in order, and the number of words before each text."""
+    found, before = words(*flat(column, lower), ~SPACE)
+    chars, at = np.frombuffer(found.buffers()[2], np.uint8), np.frombuffer(found.buffers()[1], np.int64)
+    if not len(found):
+        return np.zeros(0, np.uint64), before
+    # A word's hash is a difference of running sums, brought back to power 0 by the inverse of its first power.
+    up, down = np.full(len(chars), _BASE, np.uint64), np.full(len(chars), pow(_BASE, -1, 1 << 64), np.uint64)
+    up[0] = down[0] = 1
+    total = np.append(np.uint64(0), np.cumsum(_CODE[chars] * np.multiply.accumulate(up), dtype=np.uint64))
+    first = at[:-1]
+    return mixed((total[at[1:]] - total[first]) * np.multiply.accumulate(down)[first]), before
