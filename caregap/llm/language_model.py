@@ -262,19 +262,26 @@ class Totals:
 
 
 def _log_words(count: np.ndarray, fallback: np.ndarray, t: Totals) -> np.ndarray:
-    """The natural log-probability of words in each class, from their counts by class (a row each) and their subword
-    log-probability: each count gives up a share to the words of all classes, and these to the subword model."""
+    """The natural log of each word's share among all words of each class, from its counts by class (a row each) and its subword
+    log-probability: each count gives up a share to the words of all classes, and these to the subword model. The shares of all
+    possible words add up to 1."""
     every = count.sum(axis=0)
     rest = (DISCOUNT * t.class_words + 1)[:, None]
+    spoken, class_spoken = t.tokens - t.texts, (t.class_tokens - t.class_texts)[:, None]
     # In logs throughout: a long word's probability is too small for a double.
     with np.errstate(divide="ignore"):
-        overall = np.logaddexp(np.log(np.maximum(every - DISCOUNT, 0)), np.log(DISCOUNT * t.words + 1) + fallback) - np.log(t.tokens + 1)
-        return np.logaddexp(np.log(np.maximum(count - DISCOUNT, 0)), np.log(rest) + overall) - np.log(t.class_tokens + 1)[:, None]
+        overall = np.logaddexp(np.log(np.maximum(every - DISCOUNT, 0)), np.log(DISCOUNT * t.words + 1) + fallback) - np.log(spoken + 1)
+        return np.logaddexp(np.log(np.maximum(count - DISCOUNT, 0)), np.log(rest) + overall) - np.log(class_spoken + 1)
 
 
-def _text_log_probability(word: np.ndarray, before: np.ndarray, log_p: np.ndarray, log_end: np.ndarray, share: np.ndarray) -> np.ndarray:
-    """The natural log-probability of texts, given as word numbers: over all classes, each word either drawn anew, with
-    weight ``FRESH``, or repeated from the words before it in its text."""
+def _end(t: Totals) -> np.ndarray:
+    """The chance that the next token of a text ends it, in each class."""
+    return (t.class_texts + 0.5) / (t.class_tokens + 1)
+
+
+def _text_log_probability(word: np.ndarray, before: np.ndarray, log_p: np.ndarray, end: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """The natural log-probability of texts, given as word numbers: over all classes, each token ends the text with the chance
+    ``end``, or is a word that is either drawn anew, with weight ``FRESH``, or repeated from the words before it in its text."""
     text = np.repeat(np.arange(len(before) - 1), np.diff(before))
     cell = text * max(log_p.shape[1], 1) + word
     order = np.argsort(cell, kind="stable")
@@ -284,8 +291,9 @@ def _text_log_probability(word: np.ndarray, before: np.ndarray, log_p: np.ndarra
     place = np.log(FRESH + np.arange(len(cell)) - before[text])
     with np.errstate(divide="ignore"):
         again = np.log(earlier)
-    out = np.stack([s + e + np.bincount(text, np.logaddexp(np.log(FRESH) + p[word], again) - place, len(before) - 1)
-                    for s, e, p in zip(np.log(share), log_end, log_p)])
+    out = np.stack([s + np.log(e) + np.diff(before) * np.log1p(-e)
+                    + np.bincount(text, np.logaddexp(np.log(FRESH) + p[word], again) - place, len(before) - 1)
+                    for s, e, p in zip(np.log(share), end, log_p)])
     top = out.max(axis=0)
     return top + np.log(np.exp(out - top).sum(axis=0))
 
@@ -346,9 +354,8 @@ def text_scores(docs: DataFrame, tokenizer: str, rounds: int = 1, n_classes: int
         end = int(pc.index(word, pa.scalar(b"", pa.large_binary())).as_py())
         summed = [np.append(0, np.cumsum(x[at])) for x in (base, every > 0)]
         base_sum, seen = (s[before[1:]] - s[before[:-1]] for s in summed)
-        log_end = np.log((total.class_texts + 0.5) / (total.class_tokens + 1))
         share = (total.class_texts + 0.5) / (total.class_texts + 0.5).sum()
-        own = _text_log_probability(at, before, _log_words(count, pieces.value.log_probability(word), total), log_end, share)
+        own = _text_log_probability(at, before, _log_words(count, pieces.value.log_probability(word), total), _end(total), share)
         return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": np.diff(before) + 1,
                          "n_known": seen.astype(np.int64) + int(ends > 0), "train_tokens": np.full(len(text), total.tokens),
                          "base_score": base_sum + base[end], "score": own / np.log(10)})

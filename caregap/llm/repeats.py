@@ -207,9 +207,10 @@ def _cut(text: bytes, spans: list[dict] | None, length: int) -> tuple[bytes, int
 
 
 def _with_spans(docs: DataFrame, length: int) -> DataFrame:
-    keyed = docs.withColumn("key", tx.row_key("doc_id", "text"))
-    spans = repeated_spans(keyed.select("key", "text"), length, Scratch(docs.sparkSession, "repeats"))
-    return keyed.join(spans, "key", "left")
+    """The documents with ``__spans``; these names keep clear of the documents' own columns."""
+    keyed = docs.withColumn("__key", tx.row_key("doc_id", "text"))
+    spans = repeated_spans(keyed.select(F.col("__key").alias("key"), "text"), length, Scratch(docs.sparkSession, "repeats"))
+    return keyed.join(spans.toDF("__key", "__spans"), "__key", "left")
 
 
 def repeat_report(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -223,7 +224,7 @@ def repeat_report(docs: DataFrame, length: int = 400) -> DataFrame:
                             n_spans=[r for _, r in left], kept_sha256=[hashlib.sha256(t).hexdigest() for t, _ in left])
 
     rows = _with_spans(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), length)
-    return rows.select("doc_id", F.col("text").cast("binary").alias("text"), "spans").mapInArrow(
+    return rows.select("doc_id", F.col("text").cast("binary").alias("text"), F.col("__spans").alias("spans")).mapInArrow(
         one, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
 
 
@@ -235,4 +236,4 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                             _cut(t.encode(), [dict(first=x["first"], last=x["last"]) for x in s], length)[0].decode("utf-8", "ignore"))
 
     rows = _with_spans(docs, length)
-    return rows.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut("text", "spans"))).select(*docs.columns)
+    return rows.withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(cut("text", "__spans"))).select(*docs.columns)

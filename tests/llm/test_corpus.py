@@ -239,6 +239,31 @@ def test_base_score_and_counts_of_the_language_model(spark, docs, none, rows):
     assert language_model.text_scores(none, VOCABULARY).count() == 0
 
 
+def test_chances_of_all_next_tokens_add_up_to_one():
+    """At the start of a text and after 9,000 words of it."""
+    rng = np.random.default_rng(9)
+    count = rng.integers(0, 30, (2, 40))
+    count[:, -1] = 0  # stands for all words that no text has
+    texts = np.array([5, 9])
+    total = language_model.Totals(int(count.sum() + texts.sum()), int((count.sum(axis=0) > 0).sum()), int(texts.sum()),
+                                  count.sum(axis=1) + texts, (count > 0).sum(axis=1), texts)
+    subword = np.log(rng.dirichlet(np.ones(40)))
+    log_p, end, share = language_model._log_words(count, subword, total), language_model._end(total), np.array([.3, .7])
+
+    def ending(words):  # the chance of a text, with its end
+        return np.exp(language_model._text_log_probability(np.array(words, np.int64), np.array([0, len(words)]), log_p, end, share)[0])
+
+    assert ending([]) + sum(ending([w]) for w in range(40)) + sum(
+        ending([v, w]) for v in range(40) for w in range(40)) == pytest.approx(
+        sum(s * (1 - (1 - e) ** 3) for s, e in zip(share, end)))
+    said = rng.integers(0, 39, 9000)
+    one = np.array([1.0, 0.0]) + 1e-300  # in one class; each longer text relative to the same text that ends
+    text = np.concatenate([np.append(said, w) for w in range(40)] + [said])
+    edge = np.append(np.arange(41) * 9001, 40 * 9001 + 9000)
+    logs = language_model._text_log_probability(text, edge, log_p, end, one)
+    assert end[0] + np.exp(logs[:-1] - logs[-1]).sum() == pytest.approx(1)
+
+
 def test_classes_learn_from_texts_outside_the_sample(spark, monkeypatch):
     rng = np.random.default_rng(8)
     languages = [[f"{mark}{i}" for i in range(40)] for mark in ("ab", "cd", "ef")]
