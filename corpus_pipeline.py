@@ -3,6 +3,10 @@
 Each stage takes the documents its predecessor kept and returns the documents it keeps, with the same columns; the last returns
 packed sequences. ``run`` writes every stage's result as Parquet in the session's shared folder and reads it again, so a lost
 executor costs the running stage only.
+
+Texts may be null, empty or very long, and rows may repeat: a null text passes every stage and is packed as an empty one, and of
+repeated rows one stays. Columns other than doc_id and text are kept as they are, whatever their names. Without documents, labels or
+benchmark items the stages that need them change nothing.
 """
 
 from __future__ import annotations
@@ -25,8 +29,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Passages that occur more than once are cut out of the texts."""
-    return repeats.remove_repeats(docs, length=400)
+    """Passages that occur more than once are cut out of the texts.
+
+    250 bytes are less than 50 words of nearly any prose, so a passage of that many words always holds a string to cut.
+    """
+    return repeats.remove_repeats(docs, length=250)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
