@@ -31,8 +31,8 @@ CONDITION_COLS = ["patient_id", "encounter_id", "condition_start_date", "conditi
                   "icd10_code_raw", "icd10_code", "condition_description", "is_active"]
 
 
-def latest_condition_rows(conditions: DataFrame) -> DataFrame:
-    """Latest staged row per (patient_id, icd10_code) plus that pair's row count ``_rows``.
+def latest_condition_rows(conditions: DataFrame, *also: F.Column) -> DataFrame:
+    """Latest staged row per (patient_id, icd10_code) plus that pair's row count ``_rows`` and the aggregates in ``also``.
 
     Latest means greatest start date with NULL ranked as latest; ties go to the greater encounter id
     (NULL first), later end date (NULL first), then greater raw code and description.
@@ -46,7 +46,7 @@ def latest_condition_rows(conditions: DataFrame) -> DataFrame:
         F.col("is_active"),
     )
     return (conditions.groupBy("patient_id", "icd10_code")
-            .agg(F.max(key).alias("k"), F.count(F.lit(1)).alias("_rows")))
+            .agg(F.max(key).alias("k"), F.count(F.lit(1)).alias("_rows"), *also))
 
 
 def patient_conditions(conditions: DataFrame, patients: DataFrame, as_of: dt.date) -> DataFrame:

@@ -253,23 +253,58 @@ def runner_registry(lenient: dict[str, DataFrame], as_of: dt.date, run_ts: dt.da
     return out.orderBy(F.col("has_care_gap").desc(), F.col("patient_id").asc_nulls_last()) if sort else out
 
 
-def gap_definition_comparison(verdicts: dict[str, DataFrame]) -> DataFrame:
-    """Side-by-side verdicts of several registries per patient.
+def gap_definition_comparison(specs: DataFrame, patients: DataFrame, conditions: DataFrame, medications: DataFrame,
+                              encounters: DataFrame, as_of: dt.date, measure_name: str = HF_MEASURE,
+                              small: bool | None = None) -> DataFrame:
+    """The verdicts of all five definitions side by side per patient, NULL where a definition has no row for the patient.
 
-    ``verdicts`` maps an output column name to a frame of (patient_id, verdict). The frames are stacked
-    and pivoted with one aggregate per patient instead of a chain of full outer joins.
+    Every fact table is read and reduced to one row per patient once, with the rules of all definitions in the same aggregate.
+    ``conditions`` and ``medications`` are strict stages that also keep the raw ``stop`` and ``code``, which the dashboard tests.
     """
-    names = list(verdicts)
-    stacked = None
-    for name, df in verdicts.items():
-        part = df.select("patient_id", F.lit(name).alias("_def"), F.col("verdict").alias("_v"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    stacked = stacked.filter(F.col("patient_id").isNotNull())
-    wide = stacked.groupBy("patient_id").agg(
-        *[F.max(F.when(F.col("_def") == n, F.col("_v"))).alias(n) for n in names])
-    n_def = sum((F.coalesce(F.col(n).isNotNull().cast("int"), F.lit(0)) for n in names), F.lit(0))
-    n_gap = sum((F.coalesce(F.col(n).cast("int"), F.lit(0)) for n in names), F.lit(0))
-    return wide.select(
-        "patient_id", *names, n_def.cast("int").alias("n_definitions"), n_gap.cast("int").alias("n_gap"),
-        ((n_gap > 0) & (n_gap < n_def)).alias("disagree"),
-    )
+    spec = one_measure(specs, measure_name)
+    small = cohorts.specs_small(spec) if small is None else small
+    codes = measure_code_sets(spec)
+
+    def listed(rows: DataFrame, kind: str, code: str) -> DataFrame:
+        side = cohorts.kind_codes(codes, kind).select(F.col("code").alias(code), "measure_name").dropDuplicates([code])
+        side = side.join(measure_params(spec).select("measure_name", "lookback_days"), "measure_name").withColumn("in_spec", F.lit(True))
+        return rows.join(cohorts.code_side(side, small), code, "left").withColumn("in_spec", F.coalesce("in_spec", F.lit(False)))
+
+    def any_row(rule, name: str):
+        return F.coalesce(F.bool_or(rule), F.lit(False)).alias(name)
+
+    is_hf = F.col("icd10_code").isin(*HF_ICD10_CODES)
+    coded = listed(conditions, "diagnosis", "icd10_code").filter(is_hf | F.col("in_spec"))
+    per_code = latest_condition_rows(coded, any_row("is_active", "active"), any_row(F.col("raw_stop").isNull(), "open"),
+                                     any_row("in_spec", "in_spec"))
+    diagnosed = per_code.groupBy("patient_id").agg(
+        any_row(is_hf & F.col("k.is_active"), "mart_dx"), any_row(F.col("in_spec") & F.col("active"), "config_dx"),
+        any_row(is_hf & F.col("active"), "macro_dx"), any_row(is_hf & F.col("open"), "runner_dx"))
+
+    days, drug = F.col("days_since_start"), F.col("rxnorm_code")
+    in_spec = F.col("in_spec") & (days <= F.col("lookback_days"))
+    classes = [any_row(column.isin(*of) & (days <= 365), f"{who}_{name}") for who, column in (("mart", drug), ("runner", F.col("raw_code")))
+               for name, of in HF_CLASSES.items()]
+    every = sorted({c for of in HF_CLASSES.values() for c in of} | set(HF_SPEC_RXNORM_CODES))
+    treated = (listed(medications, "medication", "rxnorm_code").filter(days.isNotNull() & (F.col("in_spec") | drug.isin(*every)))
+               .groupBy("patient_id").agg(*classes, any_row(in_spec, "config_rx"), any_row(in_spec & F.col("is_active"), "active_rx"),
+                                          any_row(drug.isin(*HF_SPEC_RXNORM_CODES) & (days <= 365), "macro_rx")))
+    seen = (encounters.filter(F.col("encounter_date") >= F.add_months(F.lit(as_of), -12)).groupBy("patient_id")
+            .agg(F.lit(True).alias("seen")))
+    known = patients.select("patient_id", F.lit(True).alias("known"))
+    flags = [c for c in treated.columns if c != "patient_id"] + ["seen", "known"]
+    r = diagnosed.join(treated, "patient_id", "left").join(seen, "patient_id", "left").join(known, "patient_id", "left").na.fill(False, flags)
+
+    def on_both(who: str):
+        return F.col(f"{who}_beta_blocker") & F.col(f"{who}_ace_arb")
+
+    verdicts = {"mart_gap": F.when(F.col("mart_dx") & F.col("seen") & F.col("known"), ~on_both("mart")),
+                "config_gap": F.when(F.col("config_dx"), ~F.col("config_rx")),
+                "macro_gap": F.when(F.col("macro_dx"), ~(F.col("macro_rx") & F.col("known"))),
+                "runner_gap": F.when(F.col("runner_dx"), ~on_both("runner")),
+                "active_gap": F.when(F.col("config_dx"), ~F.col("active_rx"))}
+    wide = r.select("patient_id", *[v.alias(n) for n, v in verdicts.items()])
+    n_def = sum((F.col(n).isNotNull().cast("int") for n in verdicts), F.lit(0))
+    n_gap = sum((F.coalesce(F.col(n).cast("int"), F.lit(0)) for n in verdicts), F.lit(0))
+    return wide.filter(n_def > 0).select("*", n_def.cast("int").alias("n_definitions"), n_gap.cast("int").alias("n_gap"),
+                                         ((n_gap > 0) & (n_gap < n_def)).alias("disagree"))

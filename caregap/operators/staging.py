@@ -59,7 +59,12 @@ def stage_patients(raw: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def stage_conditions(raw: DataFrame, as_of: dt.date) -> DataFrame:
+def _as_exported(columns: tuple[str, ...]):
+    return [F.col(c).alias(f"raw_{c}") for c in columns]
+
+
+def stage_conditions(raw: DataFrame, as_of: dt.date, exported: tuple[str, ...] = ()) -> DataFrame:
+    """``exported`` names columns to keep as ``raw_<name>`` too, with only their NA tokens replaced."""
     c = _na(raw, "start", "stop", "patient", "encounter", "code", "description", required=("patient", "code"))
     code_raw = F.upper(trim_ws("code"))
     end = strict_date("stop")
@@ -72,10 +77,12 @@ def stage_conditions(raw: DataFrame, as_of: dt.date) -> DataFrame:
         F.regexp_replace(code_raw, r"\.", "").alias("icd10_code"),
         F.col("description").alias("condition_description"),
         (end.isNull() | (end > F.lit(as_of))).alias("is_active"),
+        *_as_exported(exported),
     )
 
 
-def stage_medications(raw: DataFrame, as_of: dt.date) -> DataFrame:
+def stage_medications(raw: DataFrame, as_of: dt.date, exported: tuple[str, ...] = ()) -> DataFrame:
+    """``exported`` as for ``stage_conditions``."""
     m = _na(raw, "start", "stop", "patient", "encounter", "code", "description", required=("patient", "code"))
     start = strict_date("start")
     end = strict_date("stop")
@@ -88,6 +95,7 @@ def stage_medications(raw: DataFrame, as_of: dt.date) -> DataFrame:
         F.lower(trim_ws("description")).alias("medication_name"),
         (end.isNull() | (end > F.lit(as_of))).alias("is_active"),
         days_between(as_of, start).alias("days_since_start"),
+        *_as_exported(exported),
     )
 
 

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregap.operators import cohorts, registry
+from caregap.operators import cohorts, registry, staging
 from caregap.operators.specs import (
     HF_MEASURE, measure_code_sets, measure_params, validate_measure_specs,
 )
@@ -196,20 +196,8 @@ def runner_registry(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
     return hf_runner_registry(Staged(spark, folder, as_of), run_ts)
 
 
-def gap_definition_comparison(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
-                              run_ts: dt.datetime = RUN_TS) -> DataFrame:
+def gap_definition_comparison(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     s = Staged(spark, folder, as_of)
-
-    def v(df, col):
-        return df.select("patient_id", F.col(col).alias("verdict"))
-
-    return registry.gap_definition_comparison({
-        "mart_gap": v(hf_gap_registry(s, run_ts), "has_care_gap"),
-        "config_gap": v(registry.config_registry(registry.one_measure(s.specs, HF_MEASURE), s.patients,
-                                                 s.conditions, s.medications, None, s.as_of, run_ts,
-                                                 with_labs=False, small=s.codes_small), "has_gap"),
-        "macro_gap": v(registry.detect_gaps(s.conditions, s.known_medications, run_ts), "has_gap"),
-        "runner_gap": v(registry.runner_registry(s.lenient, s.as_of, run_ts, sort=False), "has_care_gap"),
-        "active_gap": v(registry.active_therapy_registry(s.specs, s.patients, s.conditions, s.medications,
-                                                         HF_MEASURE, run_ts, small=s.codes_small), "has_care_gap"),
-    })
+    return registry.gap_definition_comparison(
+        s.specs, s.patients, staging.stage_conditions(s.raw.conditions, as_of, exported=("stop",)),
+        staging.stage_medications(s.raw.medications, as_of, exported=("code",)), s.encounters, as_of, small=s.codes_small)

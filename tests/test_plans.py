@@ -25,6 +25,12 @@ def test_no_python_and_no_pairing_joins(spark, sf001, fn):
     assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
 
 
+def test_all_gap_definitions_share_one_scan_of_each_table(spark, sf001):
+    text = plan_text(registries.gap_definition_comparison(spark, sf001)).split("== Initial Plan ==")[0]
+    for table in ("patients", "conditions", "medications", "encounters"):
+        assert sum("Scan parquet" in line and f"{table}.parquet" in line for line in text.splitlines()) == 1, table
+
+
 def test_medication_ranks_sort_single_days_only(spark, sf001):
     text = plan_text(registries.medication_recency(spark, sf001))
     windows = [line for line in text.splitlines() if "windowspecdefinition" in line]
