@@ -30,8 +30,8 @@ def _na(df: DataFrame, *cols: str, required: tuple[str, ...] = ()) -> DataFrame:
     return out
 
 
-def stage_patients(raw: DataFrame, as_of: dt.date) -> DataFrame:
-    """One row per non-NULL id, keeping the row with the latest valid birth date.
+def stage_patients(raw: DataFrame, as_of: dt.date, contact: bool = False) -> DataFrame:
+    """One row per non-NULL id, keeping the row with the latest valid birth date; ``contact`` adds its names and address.
 
     Ties go to the greatest address, first and last name (NULL lowest). The choice is a ``max`` over a
     struct, so it runs as a hash aggregate with map-side partial aggregation: a patient with very many
@@ -56,6 +56,7 @@ def stage_patients(raw: DataFrame, as_of: dt.date) -> DataFrame:
         F.col("r.birth_date").alias("birth_date"),
         year_boundaries(as_of, F.col("r.birth_date")).alias("age"),
         "r.gender", "r.race", "r.ethnicity", "r.city", "r.state", "r.zip",
+        *([F.col("r.first").alias("first_name"), F.col("r.last").alias("last_name"), "r.address"] if contact else []),
     )
 
 
@@ -99,10 +100,11 @@ def stage_medications(raw: DataFrame, as_of: dt.date, exported: tuple[str, ...]
     )
 
 
-def stage_encounters(raw: DataFrame) -> DataFrame:
+def stage_encounters(raw: DataFrame, exported: tuple[str, ...] = ()) -> DataFrame:
+    """``exported`` as for ``stage_conditions``; here it names columns that are not staged otherwise."""
     e = _na(raw, "id", "start", "stop", "patient", "payer", "encounterclass", "description",
             "base_encounter_cost", "total_claim_cost", "payer_coverage", "reasoncode",
-            "reasondescription", required=("id", "patient"))
+            "reasondescription", *exported, required=("id", "patient"))
     start_ts = utc_instant("start")
     return e.select(
         F.col("id").alias("encounter_id"),
@@ -119,6 +121,7 @@ def stage_encounters(raw: DataFrame) -> DataFrame:
         money("base_encounter_cost").alias("base_encounter_cost"),
         money("total_claim_cost").alias("total_claim_cost"),
         money("payer_coverage").alias("payer_coverage"),
+        *_as_exported(exported),
     )
 
 

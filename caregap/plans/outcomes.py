@@ -10,10 +10,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caregap.operators import abstraction, declared, episodes, reconcile, registry, reports, trend
+from caregap.operators import (abstraction, continuity, declared, episodes, outreach, quarantine, reconcile, registry, reports,
+                               staging, trend)
 from caregap.plans.defaults import AS_OF, RUN_TS, SNAPSHOT_DATES, Staged
 from caregap.plans.jobs import snapshot_history
 from caregap.session import checkpoint_root, new_run_dir
+from caregap.sources.tables import RAW_TABLES
 
 
 @dataclass
@@ -59,3 +61,34 @@ def dashboard_kpi_cube(spark: SparkSession, folder: str, age_range: tuple[int, i
 def reconcile_note_medications(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     s = Staged(spark, folder, as_of)
     return reconcile.reconcile_note_medications(abstraction.read_audit(s.raw.audit_lines), s.medications, s.specs, s.codes_small)
+
+
+def therapy_continuity(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    s = Staged(spark, folder, as_of)
+    return continuity.therapy_continuity(s.specs, s.conditions, s.medications, as_of, s.codes_small)
+
+
+def _all_measures(s: Staged, run_ts: dt.datetime) -> DataFrame:
+    return registry.all_measures_registry(s.specs, s.patients, s.conditions, s.medications, s.observations, s.as_of, run_ts,
+                                          small=s.codes_small)
+
+
+def _organizations(s: Staged) -> DataFrame:
+    return outreach.patient_organizations(staging.stage_encounters(s.raw.encounters, exported=("organization",)), s.as_of)
+
+
+def organization_scorecards(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    s = Staged(spark, folder, as_of)
+    return outreach.organization_scorecards(_all_measures(s, run_ts), _organizations(s))
+
+
+def outreach_worklist(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    s = Staged(spark, folder, as_of)
+    return outreach.outreach_worklist(_all_measures(s, run_ts), staging.stage_patients(s.raw.patients, as_of, contact=True),
+                                      outreach.deceased(s.raw.patients, as_of), _organizations(s))
+
+
+def quarantine_raw_rows(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the affected rows of every raw table to ``<out_dir>/<table>`` and count their problems."""
+    raw = Staged(spark, folder).raw
+    return quarantine.quarantine_raw_rows({t: getattr(raw, t) for t in RAW_TABLES}, out_dir or new_run_dir(spark, "quarantine"))
