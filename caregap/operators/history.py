@@ -8,8 +8,8 @@ into the dates it belongs to:
   ``max(start)`` per patient and class decides every date;
 * the heart-failure cohort at d holds patients whose latest row for some listed code is still open at d,
   i.e. whose greatest end date among those latest rows (NULL as open) is after d;
-* visits are counted per (patient, date) and each count is expanded into the snapshot dates whose
-  twelve-month window contains it (at most one row per snapshot date), then summed.
+* a visit counts for all dates up to twelve months after it, so visits are counted per patient and number of
+  dates they count for, and the count at a date adds up those that reach it. No visit is copied.
 
 The result equals ``gap_registry`` evaluated at each date, plus an ``as_of_date`` column.
 """
@@ -48,11 +48,10 @@ def gap_registry_at_dates(patients: DataFrame, conditions: DataFrame, medication
     enc_static = encounters.groupBy("patient_id").agg(
         F.max("encounter_date").alias("last_encounter_date"),
         F.sum("total_claim_cost").cast("decimal(28,2)").alias("total_cost"))
-    per_day = (encounters.filter(F.col("encounter_date").isNotNull())
-               .groupBy("patient_id", "encounter_date").agg(F.count(F.lit(1)).alias("_n")))
-    visits = (per_day.select("patient_id", "_n", F.explode(F.filter(
-        all_dates, lambda d: F.col("encounter_date") >= F.add_months(d, -12))).alias("as_of_date"))
-              .groupBy("patient_id", "as_of_date").agg(F.sum("_n").alias("encounters_last_12m")))
+    opens = F.array(*[F.add_months(F.lit(d), -12) for d in sorted(set(dates))])
+    reach = F.size(F.filter(opens, lambda d: F.col("encounter_date") >= d))
+    visits = (encounters.groupBy("patient_id", reach.alias("_reach")).agg(F.count(F.lit(1)).alias("_n")).filter("_reach > 0")
+              .groupBy("patient_id").agg(F.collect_list(F.struct("_reach", "_n")).alias("_visits")))
 
     codes = sorted({c for cs in HF_CLASSES.values() for c in cs})
     starts = (medications.filter(F.col("rxnorm_code").isin(*codes) & F.col("med_start_date").isNotNull())
@@ -62,7 +61,10 @@ def gap_registry_at_dates(patients: DataFrame, conditions: DataFrame, medication
 
     cohort = (patients.join(open_until, "patient_id", "inner")
               .select("*", F.explode(F.filter(all_dates, lambda d: F.col("_open_until") > d)).alias("as_of_date")))
-    seen = cohort.join(visits, ["patient_id", "as_of_date"], "inner")
+    place = F.array_position(all_dates, F.col("as_of_date"))
+    counted = F.aggregate(F.filter("_visits", lambda v: v["_reach"] >= F.col("_place")), F.lit(0).cast("long"), lambda n, v: n + v["_n"])
+    seen = (cohort.join(visits, "patient_id").withColumn("_place", place)
+            .withColumn("encounters_last_12m", counted).filter("encounters_last_12m > 0"))
     j = seen.join(enc_static, "patient_id", "left").join(starts, "patient_id", "left")
 
     def on(name):

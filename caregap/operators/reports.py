@@ -237,11 +237,15 @@ def spot_check_gaps(registry: DataFrame, medications: DataFrame, target_codes: t
 
     The sample is the ``n`` smallest seeded hashes of patient_id (a top-k, not a shuffle sort), so the
     same seed and data always give the same patients. The counts are one aggregate over the sampled
-    patients' rows, reached by a broadcast semi join when ``n`` is small.
+    patients' rows, reached by a broadcast semi join when ``n`` is small. The sample is stored first, so that
+    the registry is built once.
     """
+    from caregap.session import checkpoint_root
+
+    checkpoint_root(registry.sparkSession)
     gaps = registry.filter(F.col("has_care_gap")).select("patient_id", "gap_reason")
     sample = (gaps.withColumn("_h", F.xxhash64(F.lit(seed), F.col("patient_id")))
-              .orderBy("_h", "patient_id").limit(n).drop("_h"))
+              .orderBy("_h", "patient_id").limit(n).drop("_h").checkpoint())
     side = F.broadcast(sample) if n <= max_broadcast else sample
     meds = medications.join(side.select("patient_id"), "patient_id", "left_semi")
     counts = meds.groupBy("patient_id").agg(
