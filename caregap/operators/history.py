@@ -48,9 +48,10 @@ def gap_registry_at_dates(patients: DataFrame, conditions: DataFrame, medication
     enc_static = encounters.groupBy("patient_id").agg(
         F.max("encounter_date").alias("last_encounter_date"),
         F.sum("total_claim_cost").cast("decimal(28,2)").alias("total_cost"))
-    opens = F.array(*[F.add_months(F.lit(d), -12) for d in sorted(set(dates))])
-    reach = F.size(F.filter(opens, lambda d: F.col("encounter_date") >= d))
-    visits = (encounters.groupBy("patient_id", reach.alias("_reach")).agg(F.count(F.lit(1)).alias("_n")).filter("_reach > 0")
+    reach = F.expr(" + ".join(f"int(encounter_date >= add_months(DATE'{d}', -12))" for d in sorted(set(dates))))
+    per_day = (encounters.filter(F.col("encounter_date") >= F.add_months(F.lit(min(dates)), -12))
+               .groupBy("patient_id", "encounter_date").agg(F.count(F.lit(1)).alias("_n")))
+    visits = (per_day.groupBy("patient_id", reach.alias("_reach")).agg(F.sum("_n").alias("_n"))
               .groupBy("patient_id").agg(F.collect_list(F.struct("_reach", "_n")).alias("_visits")))
 
     codes = sorted({c for cs in HF_CLASSES.values() for c in cs})
