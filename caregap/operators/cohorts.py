@@ -132,13 +132,20 @@ def for_measure(pairs: DataFrame, measure_name: str) -> DataFrame:
     return pairs.filter(F.col("measure_name") == measure_name).drop("measure_name")
 
 
+def listed_drugs(medications: DataFrame, classes: dict[str, tuple[str, ...]], within: Column) -> DataFrame:
+    """Medication rows with a code of any class that satisfy ``within``."""
+    return medications.filter(F.col("rxnorm_code").isin(*sorted({c for codes in classes.values() for c in codes})) & within)
+
+
+def on_class(classes: dict[str, tuple[str, ...]]) -> list[Column]:
+    """Aggregates ``on_<class>``: whether any row has a code of the class."""
+    return [F.bool_or(F.col("rxnorm_code").isin(*codes)).alias(f"on_{name}") for name, codes in classes.items()]
+
+
 def class_flags(medications: DataFrame, classes: dict[str, tuple[str, ...]], within: Column) -> DataFrame:
     """Per patient, ``on_<class>`` = a row with a listed code satisfying ``within``.
 
     One aggregate for all classes: the medication table is scanned and shuffled once, already filtered
     to the listed codes and reduced map-side to one row per patient.
     """
-    all_codes = sorted({c for codes in classes.values() for c in codes})
-    rows = medications.filter(F.col("rxnorm_code").isin(*all_codes) & within)
-    return rows.groupBy("patient_id").agg(
-        *[F.bool_or(F.col("rxnorm_code").isin(*codes)).alias(f"on_{name}") for name, codes in classes.items()])
+    return listed_drugs(medications, classes, within).groupBy("patient_id").agg(*on_class(classes))

@@ -31,13 +31,13 @@ CONDITION_COLS = ["patient_id", "encounter_id", "condition_start_date", "conditi
                   "icd10_code_raw", "icd10_code", "condition_description", "is_active"]
 
 
-def latest_condition_rows(conditions: DataFrame, *also: F.Column) -> DataFrame:
-    """Latest staged row per (patient_id, icd10_code) plus that pair's row count ``_rows`` and the aggregates in ``also``.
+def condition_order() -> F.Column:
+    """A struct of a staged condition whose greatest value is the latest row of its (patient_id, icd10_code).
 
     Latest means greatest start date with NULL ranked as latest; ties go to the greater encounter id
     (NULL first), later end date (NULL first), then greater raw code and description.
     """
-    key = F.struct(
+    return F.struct(
         *_latest_first("condition_start_date"),
         *_latest_first("encounter_id"),
         *_latest_first("condition_end_date"),
@@ -45,8 +45,12 @@ def latest_condition_rows(conditions: DataFrame, *also: F.Column) -> DataFrame:
         *_latest_first("condition_description"),
         F.col("is_active"),
     )
+
+
+def latest_condition_rows(conditions: DataFrame, *also: F.Column) -> DataFrame:
+    """Latest staged row per (patient_id, icd10_code) plus that pair's row count ``_rows`` and the aggregates in ``also``."""
     return (conditions.groupBy("patient_id", "icd10_code")
-            .agg(F.max(key).alias("k"), F.count(F.lit(1)).alias("_rows"), *also))
+            .agg(F.max(condition_order()).alias("k"), F.count(F.lit(1)).alias("_rows"), *also))
 
 
 def patient_conditions(conditions: DataFrame, patients: DataFrame, as_of: dt.date) -> DataFrame:
@@ -93,19 +97,24 @@ def medication_recency(medications: DataFrame, patients: DataFrame) -> DataFrame
     return number_by_day(meds, ["patient_id", "rxnorm_code"], "med_start_date", order, "med_recency_rank")
 
 
+def visit_totals(as_of: dt.date) -> list[F.Column]:
+    """Aggregates over staged visits: the last one, those of the last calendar year, and the cost of all."""
+    since = F.add_months(F.lit(as_of), -12)
+    return [F.max("encounter_date").alias("last_encounter_date"),
+            F.count_if(F.col("encounter_date") >= since).alias("encounters_last_12m"),
+            F.sum("total_claim_cost").alias("total_cost")]
+
+
 def encounter_summary(encounters: DataFrame, patients: DataFrame, as_of: dt.date) -> DataFrame:
     """Visit totals per known patient; every staged row counts, repeats and reused ids included."""
-    since = F.add_months(F.lit(as_of), -12)
     cls = F.col("encounter_class")
     agg = encounters.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("total_encounters"),
         F.min("encounter_date").alias("first_encounter_date"),
-        F.max("encounter_date").alias("last_encounter_date"),
         F.count_if(cls == "outpatient").alias("outpatient_count"),
         F.count_if(cls == "inpatient").alias("inpatient_count"),
         F.count_if(cls == "emergency").alias("ed_count"),
-        F.count_if(F.col("encounter_date") >= since).alias("encounters_last_12m"),
-        F.sum("total_claim_cost").alias("total_cost"),
+        *visit_totals(as_of),
     )
     return _known(agg, patients).select(
         "patient_id", "total_encounters", "first_encounter_date", "last_encounter_date",

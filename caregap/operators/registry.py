@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregap.operators import cohorts
@@ -71,13 +71,23 @@ def gap_registry(cohort: DataFrame, medications: DataFrame, run_ts: dt.datetime,
     before as_of (stopped and future-dated drugs count). The class flags are one aggregate per patient.
     """
     seen = cohort.filter(F.col("has_qualifying_encounter"))
-    within = F.coalesce(F.col("days_since_start") <= lookback_days, F.lit(False))
     # Reduced to one row per patient on a listed drug before the join; no second pass over the cohort.
-    flags = cohorts.class_flags(medications, HF_CLASSES, within)
-    j = seen.join(flags, "patient_id", "left")
+    flags = cohorts.class_flags(medications, HF_CLASSES, started_within(lookback_days))
+    return gap_rows(seen.join(flags, "patient_id", "left"), run_ts)
+
+
+def started_within(lookback_days: int) -> Column:
+    return F.coalesce(F.col("days_since_start") <= lookback_days, F.lit(False))
+
+
+def gap_rows(patients: DataFrame, run_ts: dt.datetime, *also: str) -> DataFrame:
+    """The flagship registry's verdicts for patients with their visit totals and ``on_<class>`` flags (NULL: not on it).
+
+    ``also`` names further columns to keep, last.
+    """
     on_bb = F.coalesce(F.col("on_beta_blocker"), F.lit(False))
     on_ace = F.coalesce(F.col("on_ace_arb"), F.lit(False))
-    return j.select(
+    return patients.select(
         "patient_id", "birth_date", "age", "gender", "race", "ethnicity", "state", "zip",
         "encounters_last_12m", "last_encounter_date", "total_cost",
         on_bb.alias("on_beta_blocker"), on_ace.alias("on_ace_arb"),
@@ -85,7 +95,7 @@ def gap_registry(cohort: DataFrame, medications: DataFrame, run_ts: dt.datetime,
         (~on_bb).alias("missing_beta_blocker"), (~on_ace).alias("missing_ace_arb"),
         (~on_bb | ~on_ace).alias("has_care_gap"),
         _two_class_reason(on_bb, on_ace, MART_REASONS).alias("gap_reason"),
-        F.lit(run_ts).alias("gap_identified_at"),
+        F.lit(run_ts).alias("gap_identified_at"), *also,
     )
 
 

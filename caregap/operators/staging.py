@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregap.functions.columns import (
@@ -30,16 +30,14 @@ def _na(df: DataFrame, *cols: str, required: tuple[str, ...] = ()) -> DataFrame:
     return out
 
 
-def stage_patients(raw: DataFrame, as_of: dt.date, contact: bool = False) -> DataFrame:
-    """One row per non-NULL id, keeping the row with the latest valid birth date; ``contact`` adds its names and address.
+def patient_registrations(raw: DataFrame) -> DataFrame:
+    """Every registration as (patient_id, r); a patient's valid one is the greatest ``r``.
 
-    Ties go to the greatest address, first and last name (NULL lowest). The choice is a ``max`` over a
-    struct, so it runs as a hash aggregate with map-side partial aggregation: a patient with very many
-    registrations is reduced before the shuffle instead of being sorted in one task.
+    That is the one with the latest valid birth date; ties go to the greatest address, first and last name (NULL lowest).
     """
     p = _na(raw, "id", "birthdate", "address", "first", "last", "gender", "race", "ethnicity",
             "city", "state", "zip", required=("id",))
-    ranked = p.select(
+    return p.select(
         F.col("id").alias("patient_id"),
         F.struct(
             strict_date("birthdate").alias("birth_date"),
@@ -50,12 +48,23 @@ def stage_patients(raw: DataFrame, as_of: dt.date, contact: bool = False) -> Dat
             F.col("city"), F.col("state"), F.col("zip"),
         ).alias("r"),
     )
-    best = ranked.groupBy("patient_id").agg(F.max("r").alias("r"))
+
+
+def registration_columns(as_of: dt.date) -> list[Column]:
+    """The staged demographics out of a registration ``r``."""
+    return [F.col("r.birth_date").alias("birth_date"), year_boundaries(as_of, F.col("r.birth_date")).alias("age"),
+            *(F.col(f"r.{c}").alias(c) for c in ("gender", "race", "ethnicity", "city", "state", "zip"))]
+
+
+def stage_patients(raw: DataFrame, as_of: dt.date, contact: bool = False) -> DataFrame:
+    """One row per non-NULL id, keeping the row with the latest valid birth date; ``contact`` adds its names and address.
+
+    The choice is a ``max`` over a struct, so it runs as an aggregate with map-side partial aggregation: a patient with very
+    many registrations is reduced before the shuffle instead of being sorted in one task.
+    """
+    best = patient_registrations(raw).groupBy("patient_id").agg(F.max("r").alias("r"))
     return best.select(
-        "patient_id",
-        F.col("r.birth_date").alias("birth_date"),
-        year_boundaries(as_of, F.col("r.birth_date")).alias("age"),
-        "r.gender", "r.race", "r.ethnicity", "r.city", "r.state", "r.zip",
+        "patient_id", *registration_columns(as_of),
         *([F.col("r.first").alias("first_name"), F.col("r.last").alias("last_name"), "r.address"] if contact else []),
     )
 
