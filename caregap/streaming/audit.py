@@ -1,12 +1,12 @@
 """Streaming ingestion of the audit log into a parsed, deduplicated events table with per-measure stats.
 
-Lines arrive in (log_file, line_no) order in any batching. Each micro-batch is parsed, reduced to the
-first line per audit_id, and anti-joined with the events stored by earlier batches, so a retried write
-that arrives in a later batch is never stored twice. New events and their per-measure partial
-statistics are written to partitions named by the batch id with dynamic partition overwrite: a batch
-replayed after a failure rewrites exactly its own partitions and sees only earlier batches in the
-anti-join, so the final tables are the same however often batches are retried. No event is dropped for
-lateness, because no watermark bounds the deduplication; the stored events table is the state.
+Lines arrive in (log_file, line_no) order in any batching. A streaming aggregation keeps the first event of each audit_id in
+Spark's state store, so a batch looks up the ids of its own lines only, however long the log has grown, and a retried write
+is recognized whenever it arrives. No event is dropped for lateness, because no watermark bounds the state.
+
+An event is new in the batch that saw its id first. Each batch writes its new events and their per-measure partial
+statistics to partitions of its own with dynamic partition overwrite. A batch replayed after a failure has the same state
+and time, and rewrites exactly these partitions.
 """
 
 from __future__ import annotations
@@ -19,16 +19,21 @@ from pyspark.sql import functions as F
 from caregap.functions.columns import pct
 from caregap.operators import abstraction
 from caregap.session import checkpoint_root
+from caregap.sources.tables import SCHEMAS
 
 BATCH = "_batch"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+def first_events(lines: DataFrame) -> DataFrame:
+    """Streamed log lines to (audit_id, event, new): the first event of each id so far, and whether this batch saw the id first.
+
+    ``current_timestamp`` is the start of the batch on a stream, the same for all its rows and when it is replayed.
+    """
+    events = abstraction.read_audit(lines).filter(F.col("audit_id").isNotNull())
+    event = F.struct(*(c for c in events.columns if c != "audit_id"))
+    seen = events.select("audit_id", event.alias("event"), F.current_timestamp().alias("at")).groupBy("audit_id").agg(
+        F.min("event").alias("event"), F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+    return seen.select("audit_id", "event", (F.col("first_at") == F.col("last_at")).alias("new"))
 
 
 def partial_stats(events: DataFrame) -> DataFrame:
@@ -64,29 +69,31 @@ class AuditIngest:
         self.partials_dir = os.path.join(root, "stats_partials")
         self.checkpoint_dir = os.path.join(root, "checkpoint")
 
-    def process_batch(self, lines: DataFrame, batch_id: int) -> None:
-        spark = lines.sparkSession
-        parsed = abstraction.read_audit(lines).filter(F.col("audit_id").isNotNull())
-        first = abstraction.first_per_audit_id(parsed)
-        earlier = _read_or_empty(spark, self.events_dir, f"audit_id string, {BATCH} bigint")
-        earlier_ids = earlier.filter(F.col(BATCH) < batch_id).select("audit_id")
-        new = first.join(earlier_ids, "audit_id", "left_anti").withColumn(BATCH, F.lit(batch_id).cast("long"))
-        new = new.select(*[c for c in parsed.columns], BATCH).checkpoint()
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(self.events_dir))
-        (partial_stats(new).withColumn(BATCH, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(self.partials_dir))
+    def store(self, firsts: DataFrame, batch_id: int) -> None:
+        """Store the events that are new in a batch, and their statistics."""
+        spark = firsts.sparkSession
+        self._write(firsts.filter("new").select("audit_id", "event.*"), self.events_dir, batch_id)
+        written = self._events(spark).filter(F.col(BATCH) == batch_id)
+        self._write(partial_stats(written), self.partials_dir, batch_id)
 
     def start(self, lines_stream: DataFrame, available_now: bool = True):
         checkpoint_root(lines_stream.sparkSession)
-        w = (lines_stream.writeStream.foreachBatch(self.process_batch)
+        w = (first_events(lines_stream).writeStream.outputMode("update").foreachBatch(self.store)
              .option("checkpointLocation", self.checkpoint_dir))
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
         return w.start()
 
+    def _write(self, rows: DataFrame, path: str, batch_id: int) -> None:
+        (rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
+
+    def _events(self, spark: SparkSession) -> DataFrame:
+        columns = abstraction.read_audit(spark.createDataFrame([], SCHEMAS["audit_lines"])).schema
+        return spark.read.schema(columns.add(BATCH, "long")).parquet(self.events_dir)
+
     def events(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.events_dir).drop(BATCH)
+        return self._events(spark).drop(BATCH)
 
     def stats(self, spark: SparkSession) -> DataFrame:
-        return stats_from_partials(spark.read.parquet(self.partials_dir).drop(BATCH))
+        columns = partial_stats(self.events(spark)).schema
+        return stats_from_partials(spark.read.schema(columns).parquet(self.partials_dir))
