@@ -7,7 +7,8 @@ shingle; a text without words, null included, has the fingerprint zero, linked l
 Two fingerprints that differ in at most ``radius`` bits agree on two of ``radius + 2`` bit ranges, so only
 fingerprints that share two ranges are compared, and every link is found. Comparison is bit-sliced: bit j of many
 fingerprints lies in one array, and carry-save counters add up the differing bits of 64 pairs per machine word.
-Equal fingerprints are compared once, however many documents have them.
+Equal fingerprints are compared once, however many documents have them. Where very many different ones share two ranges, they
+are dealt into tiles, and each pair of tiles is compared as a group of its own, so no task holds them all.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from caregap.llm.tables import Scratch
 
 #: Bit planes added between two looks at which pairs are still within the radius.
 PLANES_A_LOOK = 8
+#: Fingerprints of one tile of a crowded group; at most two tiles are compared in one place.
+TILE = 16_384
 
 
 def fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
@@ -144,7 +147,18 @@ def _whole_groups(batches, key: str):
         yield rest
 
 
-def near_links(prints: DataFrame, radius: int) -> DataFrame:
+def tiled(keyed: DataFrame, tile: int) -> DataFrame:
+    """(fingerprint, key) with each key of more than ``tile`` rows replaced by keys for pairs of tiles of about that size."""
+    crowded = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > tile).select(
+        "key", F.ceil(F.col("n") / tile).cast("int").alias("tiles"))
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: t != F.col("own"))
+    pairs = F.transform(others, lambda t: F.xxhash64("key", F.least("own", t), F.greatest("own", t)))
+    return keyed.join(crowded, "key", "left").withColumn("own", own).select(
+        "fingerprint", F.explode(F.when(F.col("tiles").isNull(), F.array("key")).otherwise(pairs)).alias("key"))
+
+
+def near_links(prints: DataFrame, radius: int, tile: int = TILE) -> DataFrame:
     """``prints`` holds distinct fingerprints; returns enough links (a, b) to connect all within the radius."""
     edges = np.linspace(0, 64, radius + 3).round().astype(int).tolist()
     ranges = list(zip(edges, edges[1:]))
@@ -161,7 +175,7 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
             a, b = spanning_links(table.column("fingerprint").to_numpy().view(np.uint64), table.column("key").to_numpy(), radius)
             yield tx.record(a=a.view(np.int64), b=b.view(np.int64))
 
-    return (prints.select("fingerprint", F.explode(F.array(*keys)).alias("key")).repartition("key")
+    return (tiled(prints.select("fingerprint", F.explode(F.array(*keys)).alias("key")), tile).repartition("key")
             .sortWithinPartitions("key", "fingerprint").mapInArrow(link, "a bigint, b bigint"))
 
 

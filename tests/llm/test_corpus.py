@@ -128,6 +128,19 @@ def test_links_within_the_radius_connect_a_crowded_bucket():
     assert len(a) == len(values) - 3 and all(int(x ^ y).bit_count() <= 4 for x, y in zip(a, b))
 
 
+def test_a_crowded_group_is_compared_in_tiles(spark):
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1 << 62, 2)
+    values = sorted({int(base[i % 2]) ^ (1 << int(j)) ^ (1 << int(k)) for i, (j, k) in enumerate(rng.integers(0, 62, (400, 2)))})
+    prints = spark.createDataFrame([(v,) for v in values], "fingerprint bigint")
+    groups = simhash.tiled(prints.withColumn("key", F.lit(5).cast("bigint")), 50).groupBy("key").count().collect()
+    assert len(groups) == 28 and max(r["count"] for r in groups) < 200  # pairs of 8 tiles
+    roots = components.connected_components(simhash.near_links(prints, 4, tile=50), tables.Scratch(spark, "test"))
+    got = dict(map(tuple, roots.collect()))
+    sides = [{got.get(v, v) for v in values if (v ^ int(b)).bit_count() <= 2} for b in base]
+    assert len(sides[0]) == len(sides[1]) == 1 and sides[0] != sides[1]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(99, 98), (7, 7)], "a long, b long"))
     got = dict(map(tuple, components.connected_components(links, tables.Scratch(spark, "test")).collect()))
