@@ -314,6 +314,20 @@ def test_lattice_adds_up_all_segmentations():
     assert np.exp(model.log_probability(pa.array(words, pa.large_binary()))) == pytest.approx([brute(w) for w in words])
 
 
+def test_words_with_accents_are_encoded_apart():
+    from caregap.llm import text, tokenization
+
+    cut = lambda t: [p.decode() for p in tokenization.pieces(*text.flat(pa.array([t])))[0].to_pylist()]
+    assert cut("déjà été là, où l'été") == ["déjà", " été", " là", ",", " où", " l", "'été"]
+    assert cut("мы 漢字 ok") == ["мы", " 漢字", " ok"]
+    # No cut after a space, sign or combining mark that is not ASCII.
+    assert cut("a\u00a0 b\u00d7 c e\u0301 f") == ["a\u00a0 b\u00d7 c", " e\u0301 f"]
+    texts = ["Déjà été là, où l'été's", "ÉÀ 12é é12 (é) é' 's", "мы 漢字 ok", "a\u00a0 b\u00d7 c e\u0301 f", "ΣΑΣ ς", "x  été\n été", "😀 é 😀", "각 가\u11a8 ", "İ, İ. \u0958, ok", "the  the\x85 the"]
+    for path in (VOCABULARY, BYTES):
+        ids, at = tokenization.Encoder(path).encode_with_end(pa.array(texts), 0)
+        assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [ids_of(path, t, 0) for t in texts]
+
+
 def test_long_pieces_and_long_words_count_in_full():
     from tokenizers import Tokenizer
 
