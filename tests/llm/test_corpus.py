@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from math import log10
@@ -298,6 +299,22 @@ def test_classes_learn_from_texts_outside_the_sample(spark, monkeypatch):
     assert model._evidence(x).max(axis=0).mean() / 60 > -6
 
 
+def test_memory_for_text_probabilities_does_not_grow_with_their_words():
+    random, each = np.random.default_rng(5), 1_000
+    log_p, end, share = np.log(random.dirichlet(np.ones(50), 2)), np.array([.01, .02]), np.array([.4, .6])
+
+    def scored(texts):
+        word, before = random.integers(0, 50, texts * each), np.arange(0, texts * each + 1, each)
+        tracemalloc.start()
+        out = language_model._log_probabilities(word, before, log_p, end, share)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert out == pytest.approx(language_model._text_log_probability(word, before, log_p, end, share))
+        return peak
+
+    assert scored(2_000) < 1.5 * scored(250)
+
+
 def test_lattice_adds_up_all_segmentations():
     model = language_model.lattice(VOCABULARY)
 
