@@ -331,6 +331,22 @@ def test_lattice_adds_up_all_segmentations():
     assert np.exp(model.log_probability(pa.array(words, pa.large_binary()))) == pytest.approx([brute(w) for w in words])
 
 
+def test_new_words_go_straight_to_the_model():
+    """With accents and after a line break too; only other text needs the tokenizer's own, slower way."""
+    from caregap.llm import tokenization
+
+    e = tokenization.Encoder(BYTES)
+    words = ["stone", " gr\u00fcn", "\n\u00e9t\u00e9", "\nLight", " \u6c34\u77f3"]
+    want = [e.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+
+    class ModelOnly:
+        model = e.tokenizer.model
+
+    e.tokenizer = ModelOnly()
+    e._learn([w.encode() for w in words])
+    assert [np.frombuffer(e.known[w.encode()], "<u4").tolist() for w in words] == want
+
+
 def test_words_with_accents_are_encoded_apart():
     from caregap.llm import text, tokenization
 
